@@ -1,0 +1,22 @@
+"""Fixed-term helpers and distinct unions."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def remaining_term(df: DataFrame, term: str, used: str, name: str = "remaining") -> DataFrame:
+    """Rows whose term still has boxes left after ``used``, with the count left."""
+    left: Column = (F.col(term) - F.col(used)).cast("bigint")
+    return df.where(left > 0).withColumn(name, left)
+
+
+def union_distinct(*frames: DataFrame) -> DataFrame:
+    """SQL ``UNION``: the rows of all frames, each distinct row once."""
+    if not frames:
+        raise ValueError("nothing to union")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.distinct()
