@@ -1 +1,21 @@
-"""Metric and report plans: DataFrame in, DataFrame out, nothing collected."""
+"""Metric and report plans: DataFrame in, DataFrame out, nothing collected.
+
+Beside the plan modules, ``<query>.sql`` files state what several queries
+return as plain SQL over the source tables (at as_of 2027-01-10 12:00:00); the
+test suite runs them in DuckDB and compares with the Spark plans.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).resolve().parent
+
+
+def reference_sql(name: str) -> str:
+    """The SQL statement that states what query ``name`` returns."""
+    return (_HERE / f"{name}.sql").read_text()
+
+
+def reference_sql_names() -> list[str]:
+    return sorted(p.stem for p in _HERE.glob("*.sql"))

@@ -39,7 +39,7 @@ def build_session(app_name: str = "boxpulse", master: str | None = None,
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     for key, value in conf.items():
-        if not key.startswith("spark.ui"):
+        if key.startswith("spark.sql.") and not key.startswith("spark.sql.warehouse"):
             spark.conf.set(key, value)
     return spark
 
@@ -60,7 +60,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="boxpulse-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
