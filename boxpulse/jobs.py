@@ -221,3 +221,39 @@ def period_counts(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_A
     else:
         tagged = p.tag(df, ts, offset)
     return tally(tagged, ["period"], p.spine(spark))
+
+
+# -- dashboard views ----------------------------------------------------------------------------
+
+def market_board(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                 markets: tuple[str, ...] = ("us", "es", "uk", "fr")) -> DataFrame:
+    """The metric by period grid of the chosen markets (one market for one dashboard page)."""
+    from boxpulse.plans import report
+    return report.market_board(kpi.kpi_rows(_src(spark, root), as_of, markets=markets))
+
+
+def us_summary_board(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    from boxpulse.plans import report
+    return report.us_summary_board(kpi.kpi_rows(_src(spark, root), as_of, markets=("us",)))
+
+
+def all_markets_live(spark: SparkSession, root: str) -> DataFrame:
+    from boxpulse.plans import report
+    return report.all_markets_live(kpi.live_rows(_src(spark, root)).withColumn("period", F.lit("now")))
+
+
+def target_attainment(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    from boxpulse.plans import report
+    rows = kpi.kpi_rows(_src(spark, root), as_of, periods=("this_month",), metrics=("orders",))
+    return report.target_attainment(rows, report.targets_frame(spark))
+
+
+def period_change(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    from boxpulse.plans import report
+    rows = kpi.kpi_rows(_src(spark, root), as_of, periods=Periods(as_of).labels)
+    return report.period_change(rows)
+
+
+def tile_payloads(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    from boxpulse.plans import report
+    return report.tile_payloads(kpi.kpi_rows(_src(spark, root), as_of), report.targets_frame(spark))

@@ -12,7 +12,7 @@ dashboard periods (``Periods``) and daily or monthly series (``Grain``).
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -52,63 +52,80 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 # -- period metrics, per bucketing ------------------------------------------------------------
 
-def us_period_rows(src: SourceSet, buckets, rules: ProfileRules = ProfileRules()) -> DataFrame:
-    b = buckets.column
-    m = rules.market
-    return _union([
-        _long(us.new_subs_by_type(src.subscriptions, buckets, rules), b, m, ("segment",), "new_subscriptions",
-              ("measure",)),
-        _long(us.orders_by_store_mix(src.shop_orders, src.shop_items, buckets, rules), b, m, ("segment",), "orders"),
-        _long(us.cancellations_by_reason(src.sub_cancellations, src.subscriptions, buckets, rules), b, m,
-              ("segment",), "cancellations"),
-        _long(us.waitlist_joins(src.invitations, buckets, rules), b, m, ("segment",), "waitlist_joins"),
-    ])
+PERIOD_METRICS = ("new_subscriptions", "orders", "cancellations", "waitlist_joins")
 
 
-def esuk_period_rows(src: SourceSet, buckets, rules: LedgerRules = LedgerRules()) -> DataFrame:
+def us_period_rows(src: SourceSet, buckets, rules: ProfileRules = ProfileRules(),
+                   metrics: tuple[str, ...] = PERIOD_METRICS) -> DataFrame | None:
+    b = buckets.column
+    m = rules.market
+    parts = []
+    if "new_subscriptions" in metrics:
+        parts.append(_long(us.new_subs_by_type(src.subscriptions, buckets, rules), b, m, ("segment",),
+                           "new_subscriptions", ("measure",)))
+    if "orders" in metrics:
+        parts.append(_long(us.orders_by_store_mix(src.shop_orders, src.shop_items, buckets, rules), b, m,
+                           ("segment",), "orders"))
+    if "cancellations" in metrics:
+        parts.append(_long(us.cancellations_by_reason(src.sub_cancellations, src.subscriptions, buckets, rules),
+                           b, m, ("segment",), "cancellations"))
+    if "waitlist_joins" in metrics:
+        parts.append(_long(us.waitlist_joins(src.invitations, buckets, rules), b, m, ("segment",), "waitlist_joins"))
+    return _union(parts) if parts else None
+
+
+def esuk_period_rows(src: SourceSet, buckets, rules: LedgerRules = LedgerRules(),
+                     metrics: tuple[str, ...] = PERIOD_METRICS) -> DataFrame | None:
     b = buckets.column
     seg = rules.segment
-    return _union([
-        _long(esuk.new_subs_by_giftcard(src.ledger_subs, src.giftcards, buckets, rules), b, ("market",), seg,
-              "new_subscriptions", ("measure",)),
-        _long(esuk.orders_excluding_skus(src.shop_orders, src.shop_items, buckets, rules), b, ("market",), seg,
-              "orders"),
-        _long(esuk.net_suspensions(src.ledger_history, buckets, rules), b, ("market",), seg, "cancellations"),
-    ])
-
-
-def fr_period_rows(src: SourceSet, buckets, rules: LineRules = LineRules()) -> DataFrame:
+    parts = []
+    if "new_subscriptions" in metrics:
+        parts.append(_long(esuk.new_subs_by_giftcard(src.ledger_subs, src.giftcards, buckets, rules), b,
+                           ("market",), seg, "new_subscriptions", ("measure",)))
+    if "orders" in metrics:
+        parts.append(_long(esuk.orders_excluding_skus(src.shop_orders, src.shop_items, buckets, rules), b,
+                           ("market",), seg, "orders"))
+    if "cancellations" in metrics:
+        parts.append(_long(esuk.net_suspensions(src.ledger_history, buckets, rules), b, ("market",), seg,
+                           "cancellations"))
+    return _union(parts) if parts else None
+
+
+def fr_period_rows(src: SourceSet, buckets, rules: LineRules = LineRules(),
+                   metrics: tuple[str, ...] = PERIOD_METRICS) -> DataFrame | None:
     b = buckets.column
     m, seg = rules.market, rules.segment
-    new = (fr.new_subs_by_term(src.fr_lines, buckets, rules)
-           .groupBy(b, "measure").agg(F.sum("value").alias("value")))
-    return _union([
-        _long(new, b, m, seg, "new_subscriptions", ("measure",)),
-        _long(fr.orders_with_product(src.fr_lines, buckets, rules), b, m, seg, "orders"),
-        _long(fr.net_cancellations(src.fr_history, src.fr_lines, buckets), b, m, seg, "cancellations"),
-    ])
+    parts = []
+    if "new_subscriptions" in metrics:
+        new = (fr.new_subs_by_term(src.fr_lines, buckets, rules)
+               .groupBy(b, "measure").agg(F.sum("value").alias("value")))
+        parts.append(_long(new, b, m, seg, "new_subscriptions", ("measure",)))
+    if "orders" in metrics:
+        parts.append(_long(fr.orders_with_product(src.fr_lines, buckets, rules), b, m, seg, "orders"))
+    if "cancellations" in metrics:
+        parts.append(_long(fr.net_cancellations(src.fr_history, src.fr_lines, buckets), b, m, seg, "cancellations"))
+    return _union(parts) if parts else None
 
 
 def period_rows(src: SourceSet, buckets, rules: KpiRules = KpiRules(),
-                markets: tuple[str, ...] = ("us", "es", "uk", "fr")) -> DataFrame:
-    """Every period metric of the chosen markets, per bucket: ``bucket, market, segment, metric, measure, value``."""
+                markets: tuple[str, ...] = ("us", "es", "uk", "fr"),
+                metrics: tuple[str, ...] = PERIOD_METRICS) -> DataFrame:
+    """Period metrics of the chosen markets, per bucket: ``bucket, market, segment, metric, measure, value``."""
     parts = []
     if "us" in markets:
-        parts.append(us_period_rows(src, buckets, rules.profile))
+        parts.append(us_period_rows(src, buckets, rules.profile, metrics))
     ledger = [m for m in markets if m in rules.ledger.markets]
     if ledger:
-        lr = rules.ledger if tuple(ledger) == rules.ledger.markets else _with_markets(rules.ledger, ledger)
-        parts.append(esuk_period_rows(src, buckets, lr))
+        lr = rules.ledger if tuple(ledger) == rules.ledger.markets else replace(rules.ledger, markets=tuple(ledger))
+        parts.append(esuk_period_rows(src, buckets, lr, metrics))
     if "fr" in markets:
-        parts.append(fr_period_rows(src, buckets, rules.lines))
+        parts.append(fr_period_rows(src, buckets, rules.lines, metrics))
+    parts = [p for p in parts if p is not None]
+    if not parts:
+        raise ValueError("no period metric for the chosen markets and metrics")
     return _union(parts)
 
 
-def _with_markets(rules: LedgerRules, markets) -> LedgerRules:
-    from dataclasses import replace
-    return replace(rules, markets=tuple(markets))
-
-
 # -- live counts ------------------------------------------------------------------------------
 
 def us_live_rows(src: SourceSet, rules: ProfileRules = ProfileRules()) -> DataFrame:
@@ -127,10 +144,19 @@ def fr_live_rows(src: SourceSet, rules: LineRules = LineRules()) -> DataFrame:
     return _long(live, None, rules.market, rules.segment, "live_subscribers")
 
 
-def live_rows(src: SourceSet, rules: KpiRules = KpiRules()) -> DataFrame:
+def live_rows(src: SourceSet, rules: KpiRules = KpiRules(),
+              markets: tuple[str, ...] = ("us", "es", "uk", "fr")) -> DataFrame:
     """Live subscribers now per market and segment: ``market, segment, metric, measure, value``."""
-    return _union([us_live_rows(src, rules.profile), esuk_live_rows(src, rules.ledger),
-                   fr_live_rows(src, rules.lines)])
+    parts = []
+    if "us" in markets:
+        parts.append(us_live_rows(src, rules.profile))
+    ledger = [m for m in markets if m in rules.ledger.markets]
+    if ledger:
+        lr = rules.ledger if tuple(ledger) == rules.ledger.markets else replace(rules.ledger, markets=tuple(ledger))
+        parts.append(esuk_live_rows(src, lr))
+    if "fr" in markets:
+        parts.append(fr_live_rows(src, rules.lines))
+    return _union(parts)
 
 
 # -- market jobs and the full table -----------------------------------------------------------
@@ -155,17 +181,23 @@ def fr_market_kpis(src: SourceSet, as_of: dt.datetime, rules: LineRules = LineRu
 
 
 def kpi_rows(src: SourceSet, as_of: dt.datetime, rules: KpiRules = KpiRules(),
-             periods: tuple[str, ...] | None = None) -> DataFrame:
-    """KPI rows without the as_of column, limited to the given periods (``now`` = live counts)."""
-    wanted = set(periods or ("now",) + Periods(as_of).labels)
+             periods: tuple[str, ...] | None = None, markets: tuple[str, ...] = ("us", "es", "uk", "fr"),
+             metrics: tuple[str, ...] | None = None) -> DataFrame:
+    """KPI rows without the as_of column, for the chosen periods (``now`` = live counts), markets and metrics."""
+    labels = Periods(as_of).labels
+    wanted = set(periods or ("now",) + labels)
+    metrics = tuple(metrics or ("live_subscribers",) + PERIOD_METRICS)
     parts = []
-    if "now" in wanted:
-        parts.append(live_rows(src, rules).select(F.lit("now").alias("period"), *LONG_COLUMNS))
-    if wanted - {"now"}:
-        rows = period_rows(src, Periods(as_of), rules)
-        if not wanted.issuperset(Periods(as_of).labels):
+    if "now" in wanted and "live_subscribers" in metrics:
+        parts.append(live_rows(src, rules, markets).select(F.lit("now").alias("period"), *LONG_COLUMNS))
+    period_metrics = tuple(m for m in metrics if m in PERIOD_METRICS)
+    if wanted - {"now"} and period_metrics:
+        rows = period_rows(src, Periods(as_of), rules, markets, period_metrics)
+        if not wanted.issuperset(labels):
             rows = rows.where(F.col("period").isin(*sorted(wanted - {"now"})))
         parts.append(rows)
+    if not parts:
+        raise ValueError("nothing to compute for the chosen periods, markets and metrics")
     return _union(parts).select(*KPI_COLUMNS)
 
 
