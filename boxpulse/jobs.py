@@ -257,3 +257,127 @@ def period_change(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_A
 def tile_payloads(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     from boxpulse.plans import report
     return report.tile_payloads(kpi.kpi_rows(_src(spark, root), as_of), report.targets_frame(spark))
+
+
+# -- series and backfill ------------------------------------------------------------------------
+
+SERIES_FIRST = dt.date(2025, 1, 1)
+SERIES_LAST = dt.date(2027, 1, 10)
+
+
+def daily_series(spark: SparkSession, root: str, first: dt.date = SERIES_FIRST,
+                 last: dt.date = SERIES_LAST) -> DataFrame:
+    from boxpulse.plans import series
+    return series.daily_series(_src(spark, root), first, last)
+
+
+def monthly_series(spark: SparkSession, root: str, first: dt.date = SERIES_FIRST,
+                   last: dt.date = SERIES_LAST) -> DataFrame:
+    from boxpulse.plans import series
+    return series.monthly_series(_src(spark, root), first, last)
+
+
+def kpi_history_backfill(spark: SparkSession, root: str, first: dt.date = SERIES_FIRST,
+                         last: dt.date = SERIES_LAST) -> DataFrame:
+    """Rebuild the period KPIs at the end of every day and store them as one snapshot per day.
+
+    The snapshots are a Parquet folder partitioned by day under the shared
+    checkpoint folder; the returned rows are read back from it.
+    """
+    from boxpulse.plans import series
+    from boxpulse.plans.snapshots import write_partitioned
+    from boxpulse.session import path_key, work_path
+    rows = series.history_backfill(_src(spark, root), first, last)
+    path = work_path(spark, "kpi_history", path_key(root))
+    write_partitioned(rows, path, ["day"], dynamic=True)
+    return (spark.read.parquet(path)
+            .select(F.col("day").cast("date").alias("day"), "market", "segment", "metric", "period", "measure",
+                    "value")
+            .where(F.col("day").between(F.lit(first), F.lit(last))))
+
+
+# -- snapshots and refresh tiers ----------------------------------------------------------------
+
+def snapshot_path(spark: SparkSession, root: str) -> str:
+    """Where the KPI snapshot of the tables under ``root`` is kept (in the shared checkpoint folder)."""
+    from boxpulse.session import path_key, work_path
+    return work_path(spark, "kpi_snapshot", path_key(root))
+
+
+def snapshot_sink(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Write the KPI table into the snapshot, replacing only its (market, period) partitions."""
+    from boxpulse.plans import snapshots
+    path = snapshot_path(spark, root)
+    rows = kpi.kpi_table(_src(spark, root), as_of)
+    with snapshots.exclusive_run(spark, path + "_claims"):
+        snapshots.write_snapshot(rows, path)
+    return snapshots.read_snapshot(spark, path).select(*kpi.KPI_COLUMNS)
+
+
+def refresh_tick(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    from boxpulse.plans import snapshots
+    return snapshots.refresh(_src(spark, root), as_of, "tick", snapshot_path(spark, root))
+
+
+def refresh_daily(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    from boxpulse.plans import snapshots
+    return snapshots.refresh(_src(spark, root), as_of, "daily", snapshot_path(spark, root))
+
+
+def refresh_monthly(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    from boxpulse.plans import snapshots
+    return snapshots.refresh(_src(spark, root), as_of, "monthly", snapshot_path(spark, root))
+
+
+def boot_recompute(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    from boxpulse.plans import snapshots
+    return snapshots.refresh(_src(spark, root), as_of, "boot", snapshot_path(spark, root))
+
+
+def kpi_snapshot_upsert(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Merge the KPI table at ``as_of`` into the stored KPI table by key."""
+    from boxpulse.plans import snapshots
+    from boxpulse.session import path_key, work_path
+    path = work_path(spark, "kpi_store", path_key(root))
+    return snapshots.upsert_kpi(spark, kpi.kpi_table(_src(spark, root), as_of), path)
+
+
+# -- sources and data quality -------------------------------------------------------------------
+
+def source_scan(spark: SparkSession, root: str) -> DataFrame:
+    from boxpulse.sources import quality
+    return quality.source_scan(_src(spark, root))
+
+
+def multi_market_scan(spark: SparkSession, root: str, markets: tuple[str, ...] | None = None) -> DataFrame:
+    from boxpulse.sources import markets as market_sources
+    return market_sources.multi_market_scan(_src(spark, root), markets)
+
+
+def validate_sources(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Count rule failures per table and rule; failing rows go to a quarantine folder by table."""
+    from boxpulse.plans.snapshots import write_partitioned
+    from boxpulse.session import path_key, work_path
+    from boxpulse.sources import quality
+    result = quality.validate(_src(spark, root), as_of)
+    write_partitioned(result.quarantine, work_path(spark, "quarantine", path_key(root)), ["table", "rule"],
+                      dynamic=False)
+    return result.summary
+
+
+def dedupe_source_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Write each duplicate-prone table without its exact repeats and report the copies removed."""
+    from boxpulse.session import path_key, work_path
+    from boxpulse.sources import quality
+    s = _src(spark, root)
+    parts = []
+    for table in quality.DUPLICATE_PRONE:
+        path = work_path(spark, "deduplicated", path_key(root), table)
+        quality.deduplicate(s.table(table)).write.mode("overwrite").parquet(path)
+        kept = spark.read.parquet(path)
+        counts = (s.table(table).select(F.lit(1).alias("stored"), F.lit(0).alias("kept"))
+                  .unionByName(kept.select(F.lit(0).alias("stored"), F.lit(1).alias("kept")))
+                  .agg(F.sum("stored").cast("bigint").alias("rows"), F.sum("kept").cast("bigint").alias("distinct_rows")))
+        parts.append(counts.select(F.lit(table).alias("table"), "rows", "distinct_rows",
+                                   (F.col("rows") - F.col("distinct_rows")).alias("removed")))
+    return _union(parts)
