@@ -44,7 +44,22 @@ def _col(ts: str | Column) -> Column:
     return F.col(ts) if isinstance(ts, str) else ts
 
 
-def _between(ts: Column, start: dt.datetime, end: dt.datetime) -> Column:
+def _sql_ts(value: dt.datetime) -> str:
+    return f"TIMESTAMP_NTZ'{value:%Y-%m-%d %H:%M:%S}'"
+
+
+def _sql_between(ts: str, start: dt.datetime, end: dt.datetime) -> str:
+    return f"(`{ts}` >= {_sql_ts(start)} AND `{ts}` < {_sql_ts(end)})"
+
+
+def _between(ts: str | Column, start: dt.datetime, end: dt.datetime) -> Column:
+    """``start <= ts < end`` on zone-less timestamps.
+
+    For a column name the predicate is built as one SQL expression (one call
+    into the JVM instead of one per literal and operator).
+    """
+    if isinstance(ts, str):
+        return F.expr(_sql_between(ts, start, end))
     return (ts >= F.lit(start)) & (ts < F.lit(end))
 
 
@@ -82,12 +97,16 @@ class Periods:
     def within(self, ts: str | Column, offset_hours: int = 0) -> Column:
         """Range predicate covering all four periods, on the stored column."""
         b = self.bounds()
-        return _between(_col(ts), _at(b["last_month"][0], offset_hours), _at(b["this_month"][1], offset_hours))
+        return _between(ts, _at(b["last_month"][0], offset_hours), _at(b["this_month"][1], offset_hours))
 
     def tags(self, ts: str | Column, offset_hours: int = 0) -> Column:
         """``array<string>`` of the periods holding ``ts`` (empty outside all of them)."""
-        c = _col(ts)
-        flags = [F.when(_between(c, _at(s, offset_hours), _at(e, offset_hours)), F.lit(name))
+        if isinstance(ts, str):
+            cases = ", ".join(
+                f"CASE WHEN {_sql_between(ts, _at(s, offset_hours), _at(e, offset_hours))} THEN '{name}' END"
+                for name, (s, e) in self.bounds().items())
+            return F.expr(f"array_compact(array({cases}))")
+        flags = [F.when(_between(ts, _at(s, offset_hours), _at(e, offset_hours)), F.lit(name))
                  for name, (s, e) in self.bounds().items()]
         return F.array_compact(F.array(*flags))
 
@@ -125,7 +144,7 @@ class Grain:
 
     def within(self, ts: str | Column, offset_hours: int = 0) -> Column:
         lo, hi = self._range()
-        return _between(_col(ts), _at(lo, offset_hours), _at(hi, offset_hours))
+        return _between(ts, _at(lo, offset_hours), _at(hi, offset_hours))
 
     def bucket(self, ts: str | Column, offset_hours: int = 0) -> Column:
         day = shifted_date(ts, offset_hours)

@@ -37,15 +37,38 @@ def check_schema(table: str, actual: StructType, declared: StructType) -> None:
         raise SchemaMismatch(f"{table}: " + "; ".join(problems))
 
 
+# (location, modification time, declared schema) of stores already checked in this process
+_CHECKED: set[tuple[str, int, str]] = set()
+
+
+def _modified(spark: SparkSession, path: str) -> int | None:
+    """Modification time of a file or folder (a folder changes when files are added), or None."""
+    try:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return int(fs.getFileStatus(p).getModificationTime())
+    except Exception:
+        return None
+
+
 def read_table(spark: SparkSession, table: str, path: str, declared: StructType | None = None) -> DataFrame:
     """Read one table, check it against its declared schema and keep only declared columns.
 
     The stored schema comes from the Parquet footers, so the check costs no
     data scan; a mismatch fails before any job runs instead of casting silently.
+    A store whose location has not changed since it passed the check in this
+    process is read with the declared schema directly, skipping inference.
     """
     declared = declared or schema_of(table)
+    modified = _modified(spark, path)
+    key = (path, modified, declared.simpleString())
+    if modified is not None and key in _CHECKED:
+        return spark.read.schema(declared).parquet(path)
     df = spark.read.parquet(path)
     check_schema(table, df.schema, declared)
+    if modified is not None:
+        _CHECKED.add(key)
     return df.select(*[F.col(f.name) for f in declared.fields])
 
 
