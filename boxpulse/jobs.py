@@ -381,3 +381,75 @@ def dedupe_source_rows(spark: SparkSession, root: str) -> DataFrame:
         parts.append(counts.select(F.lit(table).alias("table"), "rows", "distinct_rows",
                                    (F.col("rows") - F.col("distinct_rows")).alias("removed")))
     return _union(parts)
+
+
+# -- streams ------------------------------------------------------------------------------------
+
+def _stream_paths(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
+    from boxpulse.session import path_key, work_path
+    return (work_path(spark, "stream_state", name, path_key(root)),
+            work_path(spark, "stream_checkpoints", name, path_key(root)))
+
+
+def _drain(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_daily_counts(spark: SparkSession, root: str, lateness: str = "30 days") -> DataFrame:
+    """Run the new-subscription day counter over all available rows and return its stored counts."""
+    from boxpulse.streaming import queries
+    state, checkpoint = _stream_paths(spark, "daily_counts", root)
+    _drain(queries.start_daily_counts(spark, _src(spark, root).locations["subscriptions"], state, checkpoint,
+                                      lateness))
+    return queries.daily_counts_result(spark, state)
+
+
+def stream_waitlist_joins(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                          lateness: str = "30 days") -> DataFrame:
+    from boxpulse.streaming import queries
+    state, checkpoint = _stream_paths(spark, "waitlist_joins", root)
+    _drain(queries.start_waitlist_joins(spark, _src(spark, root).locations["invitations"], state, checkpoint,
+                                        lateness))
+    return queries.distinct_result(spark, state, "email", as_of)
+
+
+def stream_cancellations(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                         lateness: str = "30 days") -> DataFrame:
+    from boxpulse.streaming import queries
+    s = _src(spark, root)
+    state, checkpoint = _stream_paths(spark, "cancellations", root)
+    _drain(queries.start_cancellations(spark, s.locations["sub_cancellations"], s.subscriptions, state, checkpoint,
+                                       lateness))
+    return queries.distinct_result(spark, state, "subscription_id", as_of, key_type="bigint")
+
+
+def stream_net_suspensions(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                           lateness: str = "30 days") -> DataFrame:
+    from boxpulse.streaming import queries
+    state, checkpoint = _stream_paths(spark, "net_suspensions", root)
+    _drain(queries.start_net_suspensions(spark, _src(spark, root).locations["ledger_history"], state, checkpoint,
+                                         lateness))
+    return queries.net_result(spark, state, "profile_id", as_of, markets=LedgerRules().markets)
+
+
+def stream_net_cancellations(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                             lateness: str = "30 days") -> DataFrame:
+    from boxpulse.streaming import queries
+    s = _src(spark, root)
+    state, checkpoint = _stream_paths(spark, "net_cancellations", root)
+    _drain(queries.start_net_cancellations(spark, s.locations["fr_history"], s.fr_lines, state, checkpoint,
+                                           lateness))
+    return queries.net_result(spark, state, "order_id", as_of)
+
+
+def stream_kpi_refresh(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Run the tick as a stream over all available source files; return the snapshot's tick rows."""
+    from boxpulse.plans import snapshots
+    from boxpulse.streaming import queries
+    _, checkpoint = _stream_paths(spark, "kpi_refresh", root)
+    path = snapshot_path(spark, root)
+    _drain(queries.start_kpi_refresh(_src(spark, root), root, path, checkpoint, as_of, trigger=None))
+    return (snapshots.read_snapshot(spark, path).where(F.col("period").isin(*snapshots.TIERS["tick"]))
+            .select(*kpi.KPI_COLUMNS))
