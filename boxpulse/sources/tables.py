@@ -87,6 +87,14 @@ class SourceSet:
         folder = folder.rstrip("/")
         return cls(spark, {t: f"{folder}/{t}{suffix}" for t in tables})
 
+    @classmethod
+    def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> SourceSet:
+        """A set over DataFrames already at hand (tables built in memory, stream batches)."""
+        out = cls(spark, {})
+        out._frames = {name: df.select(*[F.col(f.name) for f in schema_of(name).fields])
+                       for name, df in frames.items()}
+        return out
+
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
             if name not in self.locations:
