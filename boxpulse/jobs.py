@@ -296,6 +296,13 @@ def kpi_history_backfill(spark: SparkSession, root: str, first: dt.date = SERIES
             .where(F.col("day").between(F.lit(first), F.lit(last))))
 
 
+def late_row_audit(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                   first: dt.date = SERIES_FIRST) -> DataFrame:
+    """Closed days and months that received rows after their refresh, with the values stored and now."""
+    from boxpulse.plans import lateness
+    return lateness.late_row_audit(_src(spark, root), as_of, first)
+
+
 # -- snapshots and refresh tiers ----------------------------------------------------------------
 
 def snapshot_path(spark: SparkSession, root: str) -> str:

@@ -1,5 +1,6 @@
 """Reusable table operators the metrics are built from."""
 
+from boxpulse.operators.arrival import prior_max
 from boxpulse.operators.balance import count_negative, net_balance, signed
 from boxpulse.operators.fill import key_spine, tally
 from boxpulse.operators.ranking import first_per_group, rank_key
@@ -7,6 +8,6 @@ from boxpulse.operators.signature import set_signature
 from boxpulse.operators.terms import remaining_term, union_distinct
 
 __all__ = [
-    "count_negative", "first_per_group", "key_spine", "net_balance", "rank_key", "remaining_term",
+    "count_negative", "first_per_group", "key_spine", "net_balance", "prior_max", "rank_key", "remaining_term",
     "set_signature", "signed", "tally", "union_distinct",
 ]
