@@ -45,15 +45,19 @@ def history_backfill(src: SourceSet, first: dt.date, last: dt.date, rules: KpiRu
     keys = ["market", "segment", "metric", "measure"]
     daily = daily_series(src, first - dt.timedelta(days=1), last, rules)
     monthly = monthly_series(src, add_months(first, -1), last, rules)
+    # each daily value is today's value on its day and yesterday's value on the next day
+    by_day = (daily.select(F.inline(F.array(
+                  F.struct(F.col("day").alias("at"), F.lit("today").alias("period")),
+                  F.struct(F.date_add("day", 1).alias("at"), F.lit("yesterday").alias("period")))),
+                  *keys, "value")
+              .where(F.col("at").between(F.lit(first), F.lit(last)))
+              .withColumnRenamed("at", "day"))
+    # each day reads this month's and last month's value: one join of the day-month pairs with the series
     days = Grain("day", first, last).spine(daily.sparkSession)
-    today = daily.where(F.col("day") >= F.lit(first)).select("day", *keys, F.lit("today").alias("period"), "value")
-    yesterday = (daily.where(F.col("day") < F.lit(last))
-                 .select(F.date_add("day", 1).alias("day"), *keys, F.lit("yesterday").alias("period"), "value"))
-    by_month = days.select("day", F.trunc("day", "month").alias("this_month"),
-                           F.add_months(F.trunc("day", "month"), -1).alias("last_month"))
-    this_month = by_month.join(monthly.withColumnRenamed("month", "this_month"), "this_month").select(
-        "day", *keys, F.lit("this_month").alias("period"), "value")
-    last_month = by_month.join(monthly.withColumnRenamed("month", "last_month"), "last_month").select(
-        "day", *keys, F.lit("last_month").alias("period"), "value")
-    return (today.unionByName(yesterday).unionByName(this_month).unionByName(last_month)
+    month = F.trunc("day", "month")
+    day_months = days.select("day", F.inline(F.array(
+        F.struct(month.alias("month"), F.lit("this_month").alias("period")),
+        F.struct(F.add_months(month, -1).alias("month"), F.lit("last_month").alias("period")))))
+    by_month = day_months.join(monthly, "month").select("day", *keys, "period", "value")
+    return (by_day.unionByName(by_month)
             .select("day", "market", "segment", "metric", "period", "measure", "value"))
