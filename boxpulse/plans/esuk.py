@@ -177,6 +177,18 @@ def giftcard_fanout_audit(ledger_subs: DataFrame, giftcards: DataFrame, rules: L
         (F.col("subscriptions") * (F.col("cards") - 1)).cast("bigint").alias("extra"))
 
 
+def order_head(rules: LedgerRules) -> Column:
+    """An ES or UK order with a status that counts."""
+    return F.col("market").isin(*rules.markets) & code_in("status", rules.order_statuses)
+
+
+def product_item(rules: LedgerRules) -> Column:
+    """An ES or UK order line that is neither the market's own subscription box nor a gift card."""
+    own_box = F.concat(F.col("market"), F.lit(rules.box_sku_suffix))
+    return (F.col("market").isin(*rules.markets) & F.col("sku").isNotNull() & ~code_starts("sku", own_box)
+            & ~code_starts("sku", rules.giftcard_prefix))
+
+
 def orders_excluding_skus(shop_orders: DataFrame, shop_items: DataFrame, buckets,
                           rules: LedgerRules = LedgerRules()) -> DataFrame:
     """Orders per bucket holding an item that is neither the market's own box nor a gift card.
@@ -185,14 +197,9 @@ def orders_excluding_skus(shop_orders: DataFrame, shop_items: DataFrame, buckets
     the item filter runs before the join and only qualifying (market,
     order_id) keys are shuffled into a semi join.
     """
-    orders = (_markets(shop_orders, rules)
-              .where(code_in("status", rules.order_statuses) & buckets.within("created_at"))
+    orders = (shop_orders.where(order_head(rules) & buckets.within("created_at"))
               .select("market", "order_id", "created_at"))
-    own_box = F.concat(F.col("market"), F.lit(rules.box_sku_suffix))
-    items = (_markets(shop_items, rules)
-             .where(F.col("sku").isNotNull() & ~code_starts("sku", own_box)
-                    & ~code_starts("sku", rules.giftcard_prefix))
-             .select("market", "order_id"))
+    items = shop_items.where(product_item(rules)).select("market", "order_id")
     per_order = (orders.join(items, ["market", "order_id"], "left_semi")
                  .groupBy("market", "order_id").agg(F.max("created_at").alias("created_at")))
     rows = buckets.tag(per_order, "created_at")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxpulse.functions.periods import Periods
-from boxpulse.plans import esuk, fr, us
+from boxpulse.plans import esuk, fr, shop, us
 from boxpulse.rules import LedgerRules, LineRules, ProfileRules
 from boxpulse.sources import SourceSet
 
@@ -112,12 +112,18 @@ def period_rows(src: SourceSet, buckets, rules: KpiRules = KpiRules(),
                 metrics: tuple[str, ...] = PERIOD_METRICS) -> DataFrame:
     """Period metrics of the chosen markets, per bucket: ``bucket, market, segment, metric, measure, value``."""
     parts = []
-    if "us" in markets:
-        parts.append(us_period_rows(src, buckets, rules.profile, metrics))
     ledger = [m for m in markets if m in rules.ledger.markets]
+    lr = rules.ledger if tuple(ledger) == rules.ledger.markets else replace(rules.ledger, markets=tuple(ledger))
+    shop_metrics = metrics
+    if "orders" in metrics and "us" in markets and ledger:
+        # both web-shop models: one pass over the order tables for all their markets
+        orders = shop.orders_all_markets(src.shop_orders, src.shop_items, buckets, rules.profile, lr)
+        parts.append(_long(orders, buckets.column, ("market",), ("segment",), "orders"))
+        shop_metrics = tuple(m for m in metrics if m != "orders")
+    if "us" in markets:
+        parts.append(us_period_rows(src, buckets, rules.profile, shop_metrics))
     if ledger:
-        lr = rules.ledger if tuple(ledger) == rules.ledger.markets else replace(rules.ledger, markets=tuple(ledger))
-        parts.append(esuk_period_rows(src, buckets, lr, metrics))
+        parts.append(esuk_period_rows(src, buckets, lr, shop_metrics))
     if "fr" in markets:
         parts.append(fr_period_rows(src, buckets, rules.lines, metrics))
     parts = [p for p in parts if p is not None]

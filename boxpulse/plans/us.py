@@ -138,15 +138,48 @@ def new_subs_by_type(subscriptions: DataFrame, buckets, rules: ProfileRules = Pr
     return tally(rows.where(F.col("segment").isNotNull()), keys, spine)
 
 
+def us_order_head(rules: ProfileRules) -> Column:
+    """A US order with a status that counts."""
+    return (F.col("market") == rules.market) & code_in("status", rules.order_statuses)
+
+
 def _us_orders(shop_orders: DataFrame, rules: ProfileRules) -> DataFrame:
-    return (shop_orders.where((F.col("market") == rules.market) & code_in("status", rules.order_statuses))
-            .select("market", "order_id", "created_at"))
+    return shop_orders.where(us_order_head(rules)).select("market", "order_id", "created_at")
+
+
+def us_item(rules: ProfileRules) -> Column:
+    """A US order line that counts for the store mix: a paid simple or configurable product with a store."""
+    return ((F.col("market") == rules.market) & code_in("product_type", rules.product_types)
+            & (F.col("price") > 0) & F.col("store_id").isNotNull())
 
 
 def _us_items(shop_items: DataFrame, rules: ProfileRules) -> DataFrame:
-    return (shop_items.where((F.col("market") == rules.market) & code_in("product_type", rules.product_types)
-                             & (F.col("price") > 0) & F.col("store_id").isNotNull())
-            .select("market", "order_id", "store_id"))
+    return shop_items.where(us_item(rules)).select("market", "order_id", "store_id")
+
+
+def _named_stores(rules: ProfileRules) -> list[int]:
+    return sorted(set().union(*[{int(s) for s in sig.split(",")} for sig in rules.stores]))
+
+
+def store_flags(rules: ProfileRules) -> list[Column]:
+    """Per-order aggregates: one "has store" flag per store named in the rules, and one for any other store."""
+    named = _named_stores(rules)
+    store = F.col("store_id")
+    return [*[F.max(store == F.lit(s)).alias(f"has_{s}") for s in named],
+            F.max(~store.isin(*named)).alias("has_other")]
+
+
+def store_mix_segment(rules: ProfileRules) -> Column:
+    """The segment whose store signature is exactly the order's flagged stores (NULL when none is)."""
+    named = _named_stores(rules)
+    segment = None
+    for sig, name in rules.stores.items():
+        stores = {int(s) for s in sig.split(",")}
+        match = ~F.col("has_other")
+        for s in named:
+            match = match & (F.col(f"has_{s}") if s in stores else ~F.col(f"has_{s}"))
+        segment = F.when(match, F.lit(name)) if segment is None else segment.when(match, F.lit(name))
+    return segment
 
 
 def order_store_signature(shop_orders: DataFrame, shop_items: DataFrame,
@@ -169,21 +202,10 @@ def orders_by_store_mix(shop_orders: DataFrame, shop_items: DataFrame, buckets,
     """
     orders = _us_orders(shop_orders, rules).where(buckets.within("created_at", rules.offset_hours))
     items = _us_items(shop_items, rules)
-    wanted = {sig: frozenset(int(s) for s in sig.split(",")) for sig in rules.stores}
-    named = sorted(set().union(*wanted.values()))
-    store = F.col("store_id")
     per_order = (orders.join(items, ["market", "order_id"])
                  .groupBy("market", "order_id")
-                 .agg(F.max("created_at").alias("created_at"),
-                      *[F.max(store == F.lit(s)).alias(f"has_{s}") for s in named],
-                      F.max(~store.isin(*named)).alias("has_other")))
-    segment = None
-    for sig, stores in wanted.items():
-        match = ~F.col("has_other")
-        for s in named:
-            match = match & (F.col(f"has_{s}") if s in stores else ~F.col(f"has_{s}"))
-        segment = (F.when(match, F.lit(rules.stores[sig])) if segment is None
-                   else segment.when(match, F.lit(rules.stores[sig])))
+                 .agg(F.max("created_at").alias("created_at"), *store_flags(rules)))
+    segment = store_mix_segment(rules)
     rows = buckets.tag(per_order.select("created_at", segment.alias("segment")), "created_at", rules.offset_hours)
     segments = list(dict.fromkeys(rules.stores.values()))
     spine = key_spine(rows.sparkSession, {"segment": segments}, buckets)
