@@ -88,9 +88,12 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], dyn
 
     ``dynamic`` replaces only the partitions present in ``df`` and keeps the
     rest; otherwise the folder is replaced as a whole.  Rows are first
-    clustered by the partition columns so each partition gets one file.
+    clustered by the partition columns so each partition gets one file.  The
+    number of clusters is stated, so adaptive execution does not merge a small
+    result into one task that then writes every partition folder in turn.
     """
-    (df.repartition(*partition_by).write.mode("overwrite")
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(tasks, *partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
      .partitionBy(*partition_by).parquet(path))
 
