@@ -105,8 +105,9 @@ def test_last_closed_periods_respect_the_refresh_delay_and_shift():
     assert lateness.last_closed("month", AS_OF, 0) == dt.date(2026, 12, 1)
 
 
-def test_audit_late_counts_and_current_values_agree_with_brute_force(spark):
-    root = data_dir("sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_audit_late_counts_and_current_values_agree_with_brute_force(spark, scale):
+    root = data_dir(scale)
     src = SourceSet.from_folder(spark, root)
     first = dt.date(2025, 1, 1)
     out = lateness.late_row_audit(src, AS_OF, first)
