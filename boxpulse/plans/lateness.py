@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxpulse.functions.periods import Grain, add_months, month_start
-from boxpulse.operators.arrival import prior_max
+from boxpulse.operators.arrival import chunk_width, prior_max
 from boxpulse.plans.kpi import KpiRules, period_rows
 from boxpulse.schemas import TIME_COLUMNS
 from boxpulse.sources import SourceSet
@@ -89,7 +89,9 @@ def arrival_bounds(events: DataFrame, audited: Audited, as_of: dt.datetime) -> D
     per_key = events.groupBy(audited.key).agg(
         F.max(ts).alias("event_time"), F.max(market).alias("market"), F.count(F.lit(1)).alias("copies"))
     clock = F.when(F.col("event_time") <= F.lit(as_of).cast("timestamp_ntz"), F.col("event_time"))
-    return prior_max(per_key.withColumn("_clock", clock), audited.key, "_clock", out="seen").drop("_clock")
+    width = chunk_width(events, audited.key)  # from the stored rows, so the per-key aggregate runs only once
+    return prior_max(per_key.withColumn("_clock", clock), audited.key, "_clock", out="seen",
+                     width=width).drop("_clock")
 
 
 def late_keys(bounds: DataFrame, audited: Audited, grain: Grain, delay: dt.timedelta = REFRESH_DELAY) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from boxpulse.operators import prior_max
 from boxpulse.plans import lateness
@@ -26,13 +27,13 @@ def brute_prior_max(pdf: pd.DataFrame, key: str, value: str) -> dict:
     return out
 
 
-@pytest.mark.parametrize("chunk_rows,chunks_per_group", [(1, 1), (3, 2), (7, 3), (1 << 14, 1 << 10)])
-def test_prior_max_equals_a_running_maximum(spark, chunk_rows, chunks_per_group):
+@pytest.mark.parametrize("width,chunks_per_group", [(1, 1), (3, 2), (7, 3), (1 << 14, 1 << 10), (None, 2)])
+def test_prior_max_equals_a_running_maximum(spark, width, chunks_per_group):
     # keys with gaps, negative keys, repeated keys and NULL values
     rows = [(-9, 5), (-3, None), (-1, 2), (0, 1), (0, 7), (2, 3), (3, None), (8, 4), (9, 11), (10, 0),
             (11, 6), (25, 2), (26, 30), (40, 1), (41, None)]
     df = spark.createDataFrame(rows, "k bigint, v int")
-    got = {r["k"]: r["prior"] for r in prior_max(df, "k", "v", out="prior", chunk_rows=chunk_rows,
+    got = {r["k"]: r["prior"] for r in prior_max(df, "k", "v", out="prior", width=width, rows_per_chunk=2,
                                                   chunks_per_group=chunks_per_group).collect()}
     expected = brute_prior_max(pd.DataFrame(rows, columns=["k", "v"]), "k", "v")
     assert got == expected
@@ -42,13 +43,27 @@ def test_prior_max_on_a_sample_event_table(spark):
     src = SourceSet.from_folder(spark, data_dir("sf0.01"))
     hist = src.ledger_history.select("history_id", "created_at")
     got = {r["history_id"]: r["seen"] for r in
-           prior_max(hist, "history_id", "created_at", out="seen", chunk_rows=64, chunks_per_group=4).collect()}
+           prior_max(hist, "history_id", "created_at", out="seen", width=64, chunks_per_group=4).collect()}
     assert got == brute_prior_max(hist.toPandas(), "history_id", "created_at")
 
 
+def test_prior_max_with_sparse_keys_sizes_chunks_by_count(spark):
+    import random
+    rng = random.Random(7)
+    keys = sorted({rng.randint(-(1 << 62), 1 << 62) for _ in range(400)})
+    rows = [(k, rng.randint(0, 1000)) for k in keys]
+    df = spark.createDataFrame(rows, "k bigint, v int")
+    from boxpulse.operators.arrival import chunk_width
+    width = chunk_width(df, "k", rows_per_chunk=20)
+    chunks = df.select(F.expr(f"k div {width}").alias("c")).distinct().count()
+    assert 5 <= chunks <= 80
+    got = {r["k"]: r["p"] for r in prior_max(df, "k", "v", out="p", rows_per_chunk=20, chunks_per_group=3).collect()}
+    assert got == brute_prior_max(pd.DataFrame(rows, columns=["k", "v"]), "k", "v")
+
+
 def test_prior_max_keeps_every_row(spark):
     df = spark.createDataFrame([(1, 1), (1, 1), (2, 5), (2, 5), (3, 0)], "k bigint, v int")
-    out = prior_max(df, "k", "v", chunk_rows=2, chunks_per_group=2)
+    out = prior_max(df, "k", "v", width=2, chunks_per_group=2)
     assert rows_of(out, ["k", "v", "prior_max"]) == [(1, 1, None), (1, 1, None), (2, 5, 1), (2, 5, 1), (3, 0, 5)]
 
 
