@@ -27,3 +27,20 @@ def test_all_markets_in_one_pass_equal_the_model_plans(spark, scale, buckets):
         b, "market", F.lit("women").alias("segment"), "value")
     cols = [b, "market", "segment", "value"]
     assert rows_of(together, cols) == rows_of(us_part.unionByName(esuk_part), cols)
+
+
+@pytest.mark.parametrize("prune", [True, False])
+def test_order_id_ranges_keep_every_joining_line(spark, prune):
+    src = SourceSet.from_folder(spark, data_dir("odd"))
+    grain = Grain("day", dt.date(2026, 12, 20), dt.date(2027, 1, 10))
+    pruned = shop.orders_all_markets(src.shop_orders, src.shop_items, grain, prune_lines=prune)
+    full = shop.orders_all_markets(src.shop_orders, src.shop_items, grain, prune_lines=False)
+    assert rows_of(pruned) == rows_of(full)
+
+
+def test_order_id_ranges_reach_the_scan(spark):
+    src = SourceSet.from_folder(spark, data_dir("sf0.001"))
+    df = shop.orders_all_markets(src.shop_orders, src.shop_items, Periods(AS_OF))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    scan = [line for line in plan.splitlines() if "shop_items" in line and "PushedFilters" in line]
+    assert scan and "GreaterThanOrEqual(order_id" in scan[0]
