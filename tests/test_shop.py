@@ -11,7 +11,7 @@ from boxpulse.functions.periods import Grain, Periods
 from boxpulse.plans import esuk, shop, us
 from boxpulse.sources import SourceSet
 from tests.conftest import data_dir, rows_of
-from tests.helpers import AS_OF
+from tests.helpers import AS_OF, sources, ts
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -44,3 +44,29 @@ def test_order_id_ranges_reach_the_scan(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.splitlines() if "shop_items" in line and "PushedFilters" in line]
     assert scan and "GreaterThanOrEqual(order_id" in scan[0]
+
+
+def test_a_market_without_orders_in_the_periods_keeps_its_zero_rows(spark):
+    orders = [
+        {"order_id": 5, "market": "us", "status": "complete", "created_at": ts("2027-01-09 12:00:00")},
+        {"order_id": 5, "market": "us", "status": "complete", "created_at": ts("2027-01-09 12:00:00")},
+        # an ES order long before the periods, and a UK order with a status that does not count
+        {"order_id": 5, "market": "es", "status": "complete", "created_at": ts("2025-03-01 12:00:00")},
+        {"order_id": 9, "market": "uk", "status": "canceled", "created_at": ts("2027-01-09 12:00:00")},
+    ]
+    items = [
+        {"item_id": 1, "market": "us", "order_id": 5, "store_id": 1, "product_type": "SIMPLE", "price": 10,
+         "sku": "SKU-1"},
+        {"item_id": 2, "market": "us", "order_id": 5, "store_id": None, "product_type": "simple", "price": 10,
+         "sku": "SKU-2"},
+        {"item_id": 1, "market": "es", "order_id": 5, "store_id": None, "product_type": None, "price": None,
+         "sku": "SKU-3"},
+        {"item_id": 1, "market": "uk", "order_id": 9, "store_id": None, "product_type": None, "price": None,
+         "sku": "SKU-4"},
+    ]
+    src = sources(spark, shop_orders=orders, shop_items=items)
+    out = shop.orders_all_markets(src.shop_orders, src.shop_items, Periods(AS_OF))
+    got = {(r["period"], r["market"], r["segment"]): r["value"] for r in out.collect()}
+    assert len(got) == 4 * 5
+    assert got[("yesterday", "us", "women")] == 1 and got[("this_month", "us", "women")] == 1
+    assert sum(got.values()) == 2
