@@ -83,7 +83,8 @@ def exclusive_run(spark: SparkSession, folder: str, stale_after: dt.timedelta =
         fs.delete(mine, False)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], dynamic: bool = True) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], dynamic: bool = True,
+                      cluster: bool = True) -> None:
     """Write Parquet partitioned by ``partition_by``.
 
     ``dynamic`` replaces only the partitions present in ``df`` and keeps the
@@ -91,9 +92,14 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], dyn
     clustered by the partition columns so each partition gets one file.  The
     number of clusters is stated, so adaptive execution does not merge a small
     result into one task that then writes every partition folder in turn.
+    Clustering sends each partition value to one task, which suits small
+    results (snapshots, series); for large outputs where one value may hold
+    much of the data, pass ``cluster=False`` and every task writes its own
+    rows of each value.
     """
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartition(tasks, *partition_by).write.mode("overwrite")
+    if cluster:
+        df = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *partition_by)
+    (df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
      .partitionBy(*partition_by).parquet(path))
 

@@ -35,7 +35,8 @@ def upsert_partitioned(batch: DataFrame, path: str, keys: Sequence[str], partiti
             merged = kept.unionByName(batch).checkpoint(eager=True)
         else:
             merged = batch
-        write_partitioned(merged, path, [partition], dynamic=True)
+        # one day may hold much of the state: each task writes its own rows of every day it holds
+        write_partitioned(merged, path, [partition], dynamic=True, cluster=False)
     finally:
         batch.unpersist()
 
