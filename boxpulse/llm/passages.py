@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxpulse.llm.columns import replaced
-from boxpulse.llm.storage import small_side, stored
+from boxpulse.llm.storage import stored
 from boxpulse.llm.words import SPACED, Words, mix, run_codes, small_batches, text_bytes, word_codes
 
 ROLLING_WORDS = 3
@@ -56,8 +56,8 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             codes = mix(run_codes(words.codes, starts)).view(np.int64) if len(starts) else np.zeros(0, dtype=np.int64)
             first = np.searchsorted(starts, words.first)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text_code"], pa.ListArray.from_arrays(first.astype(np.int32), codes)],
-                names=["doc_id", "text_code", "chunks"])
+                [batch["document"], pa.ListArray.from_arrays(first.astype(np.int32), codes)],
+                names=["document", "chunks"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,19 +88,26 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              names=batch.schema.names)
 
 
+def _document_code():
+    return F.xxhash64("doc_id", "text")
+
+
 def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``(doc_id, text_code, repeats)``: the chunks of each document that stand elsewhere too, in it or in others.
+    """``(document, repeats)``: the chunks of each document that stand elsewhere too, in it or in others.
 
-    The first copy is that of the smallest ``doc_id``.
+    A document is named by a hash of its row.  The copy in the document with the smallest name counts as the first, so
+    the chunks of one passage agree on where it stays.  Places are only looked at for digests that occur twice.
     """
-    chunks = stored(docs.select("doc_id", F.xxhash64("text").alias("text_code"), "text").mapInArrow(
-        _digests, "doc_id bigint, text_code bigint, chunks array<bigint>"))
-    place = F.struct("doc_id", "text_code", "at")
-    placed = chunks.select("doc_id", "text_code", F.posexplode("chunks").alias("at", "digest"))
-    shared = placed.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")) \
-        .where("first <> last").select("digest", "first")
-    mark = 2 * F.col("at") + (place != F.col("first")).cast("int")
-    return placed.join(shared, "digest").groupBy("doc_id", "text_code").agg(F.collect_set(mark).alias("repeats"))
+    chunks = stored(docs.select(_document_code().alias("document"), "text").mapInArrow(
+        _digests, "document bigint, chunks array<bigint>"))
+    placed = chunks.select("document", F.posexplode("chunks").alias("at", "digest"))
+    shared = placed.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
+    copies = stored(placed.join(shared, "digest"))
+    owners = copies.groupBy("digest").agg(F.min("document").alias("owner"))
+    places = copies.join(owners, "digest").where("document = owner").groupBy("digest").agg(F.min("at").alias("first_at"))
+    later = (F.col("document") != F.col("owner")) | (F.col("at") != F.col("first_at"))
+    return copies.join(owners, "digest").join(places, "digest").groupBy("document").agg(
+        F.collect_set(2 * F.col("at") + later.cast("int")).alias("repeats"))
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -110,12 +117,10 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     A copy of a whole document keeps no words.  Letter case and white space don't tell passages apart.  Rows that repeat
     both ``doc_id`` and text are one document, so they lose nothing to each other.  A NULL text stays NULL.
     """
-    repeats = stored(repeated_chunks(docs)).select(
-        F.col("doc_id").alias("of_id"), F.col("text_code").alias("of_code"), "repeats")
-    marked = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "text").join(
-        small_side(repeats, 100_000), F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.xxhash64("text") == F.col("of_code")),
-        "left").select("document", "text", "repeats", F.lit(0).cast("long").alias("n_repeated"),
-                       F.lit(0).cast("long").alias("n_removed"))
+    repeats = repeated_chunks(docs).withColumnRenamed("document", "code")
+    marked = docs.select(F.struct(*docs.columns).alias("document"), "text", _document_code().alias("code")).join(
+        repeats, "code", "left").select("document", "text", "repeats", F.lit(0).cast("long").alias("n_repeated"),
+                                        F.lit(0).cast("long").alias("n_removed"))
     cut = marked.mapInArrow(_cut, marked.schema)
     own = ("n_repeated", "n_removed")
     kept = [c for c in docs.columns if c not in own]
