@@ -120,11 +120,11 @@ def run_codes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.add.reduceat(values * powers[:len(values)], starts) * inverses[starts]
 
 
-def small_batches(batch: pa.RecordBatch, column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about ``limit`` bytes of text, so that temporary arrays stay small."""
+def small_batches(batch: pa.RecordBatch, column: str, limit: int = 1 << 20, rows: int = 2000) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of at most ``rows`` rows with about ``limit`` bytes of text: temporary arrays stay small."""
     _, offsets = text_bytes(batch[column])
     at = 0
     while at < batch.num_rows:
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, side="right")) - 1)
+        to = max(at + 1, min(at + rows, int(np.searchsorted(offsets, offsets[at] + limit, side="right")) - 1))
         yield batch.slice(at, to - at)
         at = to
