@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = r"[ \t-\r]+"
@@ -25,7 +25,9 @@ def unit_interval(code: Column) -> Column:
     return (F.shiftrightunsigned(code, 12) + F.lit(0.5)) / F.lit(float(1 << 52))
 
 
-def replaced(docs: DataFrame, text: Column) -> DataFrame:
-    """``docs`` with another ``text``, and ``n_chars`` to match where there is that column."""
-    changed = docs.withColumn("text", text)
-    return changed.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else changed
+def rewritten(columns: list[str], text: Column) -> list[Column]:
+    """The ``columns`` of the row in ``document`` with another ``text``, and ``n_chars`` to match where that changes."""
+    old = {c: F.col(f"document.`{c}`") for c in columns}
+    length = F.char_length(text).cast("long")
+    new = {"text": text, "n_chars": F.when(text.eqNullSafe(old["text"]), old.get("n_chars")).otherwise(length)}
+    return [new.get(c, old[c]).alias(c) for c in columns]

@@ -14,14 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxpulse.llm.columns import replaced
+from boxpulse.llm.columns import rewritten
 from boxpulse.llm.suffix_automaton import SuffixAutomaton
 from boxpulse.llm.words import ALPHANUMERIC, mix, small_batches, text_bytes, word_codes
 
 WINDOW = 10
 PART_WORDS = 500_000
 MOST_COVERED = 0.5
-_HITS = "hits array<struct<start: bigint, stop: bigint>>, items array<string>, n_words bigint, n_hit bigint"
 
 
 def _parts(items: DataFrame) -> Iterator[list[tuple[str, list[int]]]]:
@@ -146,5 +145,4 @@ def remove_benchmark_passages(docs: DataFrame, items: DataFrame, most_covered: f
     left = F.transform(F.arrays_zip(starts.alias("a"), stops.alias("b")), lambda gap: F.substring(
         content, gap["a"].cast("int") + 1, (gap["b"] - gap["a"]).cast("int")).cast("string"))
     text = F.when(F.size("hits") > 0, F.array_join(left, "")).otherwise(F.col("text"))
-    rest = found.select("document.*", text.alias("_left"))
-    return replaced(rest, F.col("_left")).select(docs.columns)
+    return found.select("document", text.alias("text")).select(rewritten(docs.columns, F.col("text")))

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxpulse.llm.columns import bound, replaced, spaced_words
+from boxpulse.llm.columns import bound, rewritten, spaced_words
 
 SYMBOLS = r"[#*$%&|<>]"
 # Marks that part the entries of a menu or a trail of links.
@@ -111,5 +111,4 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
 def clean_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, without their failing lines, in the columns of ``docs``."""
-    passed = judged_documents(docs).where("quality.kept").select("document.*", F.col("quality.cleaned").alias("_cleaned"))
-    return replaced(passed, F.col("_cleaned")).select(docs.columns)
+    return judged_documents(docs).where("quality.kept").select(rewritten(docs.columns, F.col("quality.cleaned")))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxpulse.llm.columns import replaced
+from boxpulse.llm.columns import rewritten
 from boxpulse.llm.storage import stored
 from boxpulse.llm.words import SPACED, Words, mix, run_codes, small_batches, text_bytes, word_codes
 
@@ -122,7 +122,5 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
         repeats, "code", "left").select("document", "text", "repeats", F.lit(0).cast("long").alias("n_repeated"),
                                         F.lit(0).cast("long").alias("n_removed"))
     cut = marked.mapInArrow(_cut, marked.schema)
-    own = ("n_repeated", "n_removed")
-    kept = [c for c in docs.columns if c not in own]
-    rest = cut.select("document.*", F.col("text").alias("_left"), *[F.col(c).alias(f"_{c}") for c in own])
-    return replaced(rest, F.col("_left")).select(*kept, *[F.col(f"_{c}").alias(c) for c in own])
+    own = ["n_repeated", "n_removed"]
+    return cut.select(*rewritten([c for c in docs.columns if c not in own], F.col("text")), *own)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxpulse.llm.columns import replaced
+from boxpulse.llm.columns import rewritten
 from boxpulse.llm.words import small_batches
 
 # Letters that stand for each other: a vowel for a vowel, each in its own script.
@@ -183,7 +183,5 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """
     rows = docs.select(F.struct(*docs.columns).alias("document"), "text",
                        F.expr("cast(map() as map<string, int>)").alias("replaced"))
-    done = rows.mapInArrow(_replace(key), rows.schema).select(
-        "document.*", F.col("text").alias("_text"), F.col("replaced").alias("_replaced"))
-    return replaced(done, F.col("_text")).select(*[c for c in docs.columns if c != "replaced"],
-                                                 F.col("_replaced").alias("replaced"))
+    done = rows.mapInArrow(_replace(key), rows.schema)
+    return done.select(*rewritten([c for c in docs.columns if c != "replaced"], F.col("text")), "replaced")
