@@ -36,8 +36,8 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 # -- the flagship and the per-market jobs ------------------------------------------------------
 
 def kpi_table(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Every dashboard value for every market, segment and period at one ``as_of`` (97 rows)."""
-    return kpi.kpi_table(_src(spark, root), as_of)
+    """Every dashboard value for every market, segment and period at one ``as_of`` (97 rows), stored as the snapshot."""
+    return snapshot_sink(spark, root, as_of)
 
 
 def us_market_kpis(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -405,50 +405,41 @@ def _drain(query) -> None:
         raise query.exception()
 
 
-def stream_daily_counts(spark: SparkSession, root: str, lateness: str = "30 days") -> DataFrame:
+def stream_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """Run the new-subscription day counter over all available rows and return its stored counts."""
     from boxpulse.streaming import queries
     state, checkpoint = _stream_paths(spark, "daily_counts", root)
-    _drain(queries.start_daily_counts(spark, _src(spark, root).locations["subscriptions"], state, checkpoint,
-                                      lateness))
+    _drain(queries.start_daily_counts(spark, _src(spark, root).locations["subscriptions"], state, checkpoint))
     return queries.daily_counts_result(spark, state)
 
 
-def stream_waitlist_joins(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                          lateness: str = "30 days") -> DataFrame:
+def stream_waitlist_joins(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     from boxpulse.streaming import queries
     state, checkpoint = _stream_paths(spark, "waitlist_joins", root)
-    _drain(queries.start_waitlist_joins(spark, _src(spark, root).locations["invitations"], state, checkpoint,
-                                        lateness))
+    _drain(queries.start_waitlist_joins(spark, _src(spark, root).locations["invitations"], state, checkpoint))
     return queries.distinct_result(spark, state, "email", as_of)
 
 
-def stream_cancellations(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                         lateness: str = "30 days") -> DataFrame:
+def stream_cancellations(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     from boxpulse.streaming import queries
     s = _src(spark, root)
     state, checkpoint = _stream_paths(spark, "cancellations", root)
-    _drain(queries.start_cancellations(spark, s.locations["sub_cancellations"], s.subscriptions, state, checkpoint,
-                                       lateness))
+    _drain(queries.start_cancellations(spark, s.locations["sub_cancellations"], s.subscriptions, state, checkpoint))
     return queries.distinct_result(spark, state, "subscription_id", as_of, key_type="bigint")
 
 
-def stream_net_suspensions(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                           lateness: str = "30 days") -> DataFrame:
+def stream_net_suspensions(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     from boxpulse.streaming import queries
     state, checkpoint = _stream_paths(spark, "net_suspensions", root)
-    _drain(queries.start_net_suspensions(spark, _src(spark, root).locations["ledger_history"], state, checkpoint,
-                                         lateness))
+    _drain(queries.start_net_suspensions(spark, _src(spark, root).locations["ledger_history"], state, checkpoint))
     return queries.net_result(spark, state, "profile_id", as_of, markets=LedgerRules().markets)
 
 
-def stream_net_cancellations(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                             lateness: str = "30 days") -> DataFrame:
+def stream_net_cancellations(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     from boxpulse.streaming import queries
     s = _src(spark, root)
     state, checkpoint = _stream_paths(spark, "net_cancellations", root)
-    _drain(queries.start_net_cancellations(spark, s.locations["fr_history"], s.fr_lines, state, checkpoint,
-                                           lateness))
+    _drain(queries.start_net_cancellations(spark, s.locations["fr_history"], s.fr_lines, state, checkpoint))
     return queries.net_result(spark, state, "order_id", as_of)
 
 

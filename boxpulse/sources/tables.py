@@ -102,6 +102,10 @@ class SourceSet:
             self._frames[name] = read_table(self.spark, name, self.locations[name])
         return self._frames[name]
 
+    def reread(self) -> SourceSet:
+        """A set over the same locations that sees files added since this one first read them."""
+        return SourceSet(self.spark, self.locations) if self.locations else self
+
     def with_table(self, name: str, df: DataFrame) -> SourceSet:
         """A copy of this set with one table replaced by a given DataFrame (e.g. a stream batch)."""
         other = SourceSet(self.spark, self.locations)

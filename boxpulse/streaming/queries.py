@@ -3,8 +3,14 @@
 Each ``start_*`` function starts a streaming query and returns it; the
 trigger is a processing-time interval (``"300 seconds"``) or ``None`` for
 "all available rows, then stop".  Each ``*_result`` function reads the stored
-state and turns it into the metric at an ``as_of``; with a lateness at least
-as long as the longest delay of a stored row, it equals the batch metric.
+state and turns it into the metric at an ``as_of``; it equals the batch metric
+over the rows read so far.
+
+The event streams use no watermark: a single row dated into the future by a
+clock error would move it, and every ordinary row after would be too late.
+Instead each batch stores its own partial result under its batch number, and
+partial results are combined on read.  No row is ever too late, nothing is held
+in memory between batches, and a batch that runs again replaces its own part.
 """
 
 from __future__ import annotations
@@ -23,24 +29,13 @@ from boxpulse.plans.snapshots import refresh
 from boxpulse.rules import LedgerRules, ProfileRules
 from boxpulse.sources import SourceSet
 from boxpulse.streaming.sources import event_time, table_stream
-from boxpulse.streaming.state import read_state, upsert_partitioned
+from boxpulse.streaming.state import read_state, store_batch
 
-DEFAULT_LATENESS = "30 days"
 
-
-def _start(df: DataFrame, checkpoint: str, trigger: str | None, mode: str = "update",
-           batch_fn=None, sink_path: str | None = None, partition_by: str | None = None) -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+def _start(df: DataFrame, checkpoint: str, trigger: str | None, batch_fn) -> StreamingQuery:
+    writer = df.writeStream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
-    if batch_fn is not None:
-        return writer.foreachBatch(batch_fn).start()
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    return writer.format("parquet").option("path", sink_path).start()
-
-
-def _day(window_col: str = "window") -> F.Column:
-    return F.to_date(F.col(f"{window_col}.start"))
+    return writer.foreachBatch(batch_fn).start()
 
 
 def _tag_days(df: DataFrame, periods: Periods) -> DataFrame:
@@ -51,12 +46,11 @@ def _tag_days(df: DataFrame, periods: Periods) -> DataFrame:
 # -- new active subscriptions per day ------------------------------------------------------------
 
 def start_daily_counts(spark: SparkSession, location: str, state: str, checkpoint: str,
-                       lateness: str = DEFAULT_LATENESS, trigger: str | None = None,
+                         trigger: str | None = None,
                        rules: ProfileRules = ProfileRules()) -> StreamingQuery:
     """Count new active recurring (self) and gift subscriptions per shifted day, segment and measure.
 
-    Counts are kept in watermarked state and each batch's changed days are
-    upserted into ``state``; a day closes once the watermark passes it.
+    Each batch's counts go to ``state``; a day's count is their sum.
     """
     subs = table_stream(spark, "subscriptions", location)
     rows = (subs.where(F.col("subscription_type").isin(rules.recurring_type, rules.gift_type)
@@ -64,16 +58,12 @@ def start_daily_counts(spark: SparkSession, location: str, state: str, checkpoin
             .select(label("vertical_id", rules.verticals).alias("segment"),
                     F.when(F.col("subscription_type") == rules.gift_type, F.lit("gift")).otherwise(F.lit("self"))
                     .alias("measure"),
-                    event_time("created_at", rules.offset_hours).alias("et"))
-            .where(F.col("segment").isNotNull())
-            .withWatermark("et", lateness)
-            .groupBy(F.window("et", "1 day"), "segment", "measure").count())
+                    F.to_date(event_time("created_at", rules.offset_hours)).alias("day"))
+            .where(F.col("segment").isNotNull()))
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        upsert_partitioned(batch.select(_day().alias("day"), "segment", "measure",
-                                        F.col("count").cast("bigint").alias("value")),
-                           state, ["day", "segment", "measure"], "day")
-    return _start(rows, checkpoint, trigger, batch_fn=upsert)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        store_batch(batch.groupBy("day", "segment", "measure").agg(F.count("*").alias("value")), state, batch_id)
+    return _start(rows, checkpoint, trigger, store)
 
 
 def daily_counts_result(spark: SparkSession, state: str) -> DataFrame:
@@ -81,19 +71,17 @@ def daily_counts_result(spark: SparkSession, state: str) -> DataFrame:
     if stored is None:
         return spark.range(0).select(F.lit(None).cast("date").alias("day"), F.lit("").alias("segment"),
                                      F.lit("").alias("measure"), F.lit(0).cast("bigint").alias("value"))
-    return stored.select(F.col("day").cast("date").alias("day"), "segment", "measure",
-                         F.col("value").cast("bigint").alias("value"))
+    return stored.groupBy("day", "segment", "measure").agg(F.sum("value").alias("value"))
 
 
 # -- distinct keys per day: waitlist emails, cancelled subscriptions --------------------------------
 
 def start_waitlist_joins(spark: SparkSession, location: str, state: str, checkpoint: str,
-                         lateness: str = DEFAULT_LATENESS, trigger: str | None = None,
+                         trigger: str | None = None,
                          rules: ProfileRules = ProfileRules()) -> StreamingQuery:
     """Keep the distinct (day, segment, lower-cased email) joins of the women's and men's waitlists.
 
-    Repeats within the watermark are dropped in the stream; the exactly-once
-    file sink appends the rest, and the period count takes distinct emails.
+    Repeats within a batch are dropped before they are stored, and the period count takes distinct emails.
     """
     inv = table_stream(spark, "invitations", location)
     rows = (inv.where(F.col("waitlist_id").isin(*rules.waitlists) & F.col("email").isNotNull()
@@ -101,14 +89,12 @@ def start_waitlist_joins(spark: SparkSession, location: str, state: str, checkpo
             .select(label("waitlist_id", rules.waitlists).alias("segment"), F.lower("email").alias("email"),
                     event_time("created_at", rules.offset_hours).alias("et"))
             .withColumn("day", F.to_date("et"))
-            .withWatermark("et", lateness)
-            .dropDuplicatesWithinWatermark(["day", "segment", "email"])
             .select("day", "segment", "email"))
-    return _start(rows, checkpoint, trigger, mode="append", sink_path=state, partition_by="day")
+    return _start(rows, checkpoint, trigger, lambda batch, batch_id: store_batch(batch.distinct(), state, batch_id))
 
 
 def start_cancellations(spark: SparkSession, location: str, subscriptions: DataFrame, state: str,
-                        checkpoint: str, lateness: str = DEFAULT_LATENESS, trigger: str | None = None,
+                        checkpoint: str, trigger: str | None = None,
                         rules: ProfileRules = ProfileRules()) -> StreamingQuery:
     """Keep the distinct (day, segment, subscription) cancellations, joined to subscriptions as a table."""
     canc = table_stream(spark, "sub_cancellations", location)
@@ -119,11 +105,9 @@ def start_cancellations(spark: SparkSession, location: str, subscriptions: DataF
                        & F.col("created_at").isNotNull())
             .select("subscription_id", event_time("created_at", rules.offset_hours).alias("et"))
             .withColumn("day", F.to_date("et"))
-            .withWatermark("et", lateness)
             .join(segments, "subscription_id")
-            .dropDuplicatesWithinWatermark(["day", "segment", "subscription_id"])
             .select("day", "segment", "subscription_id"))
-    return _start(rows, checkpoint, trigger, mode="append", sink_path=state, partition_by="day")
+    return _start(rows, checkpoint, trigger, lambda batch, batch_id: store_batch(batch.distinct(), state, batch_id))
 
 
 def distinct_result(spark: SparkSession, state: str, key: str, as_of: dt.datetime,
@@ -142,43 +126,33 @@ def distinct_result(spark: SparkSession, state: str, key: str, as_of: dt.datetim
 # -- signed sums per day and entity ------------------------------------------------------------------
 
 def start_net_suspensions(spark: SparkSession, location: str, state: str, checkpoint: str,
-                          lateness: str = DEFAULT_LATENESS, trigger: str | None = None,
+                         trigger: str | None = None,
                           rules: LedgerRules = LedgerRules()) -> StreamingQuery:
-    """Keep each profile's per-day suspension sum (exact repeated rows once), upserted by batch.
+    """Keep the signed suspension events of each profile and day.
 
-    The state holds the distinct (history id, sign) rows of each profile and
-    day within the watermark, so a redelivered row changes nothing.
+    Events are told apart by their history id on read, so a redelivered row changes nothing, and a profile that is
+    toggled very often is many small rows, never one growing one.
     """
     hist = table_stream(spark, "ledger_history", location)
     rows = (hist.where(F.col("market").isin(*rules.markets) & F.col("created_at").isNotNull())
             .withColumn("sign", signed("action", rules.action_signs))
             .where(F.col("sign").isNotNull())
-            .select("market", "profile_id", "history_id", "sign", event_time("created_at").alias("et"))
-            .withWatermark("et", lateness)
-            .groupBy(F.window("et", "1 day"), "market", "profile_id")
-            .agg(F.collect_set(F.struct("history_id", "sign")).alias("rows")))
-
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        net = F.aggregate("rows", F.lit(0).cast("bigint"), lambda acc, r: acc + r["sign"])
-        upsert_partitioned(batch.select(_day().alias("day"), "market", "profile_id", net.alias("net")),
-                           state, ["day", "market", "profile_id"], "day")
-    return _start(rows, checkpoint, trigger, batch_fn=upsert)
+            .select(F.to_date(event_time("created_at")).alias("day"), "market", "profile_id", "history_id",
+                    F.col("sign").cast("bigint").alias("net")))
+    return _start(rows, checkpoint, trigger, lambda batch, batch_id: store_batch(batch.distinct(), state, batch_id))
 
 
 def start_net_cancellations(spark: SparkSession, location: str, fr_lines: DataFrame, state: str, checkpoint: str,
-                            lateness: str = DEFAULT_LATENESS, trigger: str | None = None) -> StreamingQuery:
+                         trigger: str | None = None) -> StreamingQuery:
     """Keep each order's per-day sum of signed line history, joined to lines as a table."""
     hist = table_stream(spark, "fr_history", location)
     rows = (hist.where(F.col("action").isNotNull() & F.col("created_at").isNotNull())
-            .select("line_id", "action", event_time("created_at").alias("et"))
-            .withWatermark("et", lateness)
-            .join(fr_lines.select("line_id", "order_id"), "line_id")
-            .groupBy(F.window("et", "1 day"), "order_id")
-            .agg(F.sum("action").cast("bigint").alias("net")))
+            .select("line_id", "action", F.to_date(event_time("created_at")).alias("day"))
+            .join(fr_lines.select("line_id", "order_id"), "line_id"))
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        upsert_partitioned(batch.select(_day().alias("day"), "order_id", "net"), state, ["day", "order_id"], "day")
-    return _start(rows, checkpoint, trigger, batch_fn=upsert)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        store_batch(batch.groupBy("day", "order_id").agg(F.sum("action").cast("bigint").alias("net")), state, batch_id)
+    return _start(rows, checkpoint, trigger, store)
 
 
 def net_result(spark: SparkSession, state: str, entity: str, as_of: dt.datetime,
@@ -193,6 +167,8 @@ def net_result(spark: SparkSession, state: str, entity: str, as_of: dt.datetime,
         if markets:
             cols.append(F.lit("").alias("market"))
         stored = spark.range(0).select(*cols)
+    if "history_id" in stored.columns:
+        stored = stored.drop("batch").distinct()
     rows = _tag_days(stored.withColumn("day", F.col("day").cast("date")), periods)
     per = rows.groupBy(*keys, entity).agg(F.sum("net").cast("bigint").alias("net"))
     spine = key_spine(spark, {"market": markets} if markets else None, periods) if markets else periods.spine(spark)
@@ -219,8 +195,8 @@ def start_kpi_refresh(src: SourceSet, folder: str, snapshot: str, checkpoint: st
                 .option("recursiveFileLookup", "true").load(folder).select("path"))
 
     def tick(_batch: DataFrame, _batch_id: int) -> None:
-        refresh(src, as_of or dt.datetime.now().replace(microsecond=0), "tick", snapshot)
-    return _start(arrivals, checkpoint, trigger, mode="append", batch_fn=tick)
+        refresh(src.reread(), as_of or dt.datetime.now().replace(microsecond=0), "tick", snapshot)
+    return _start(arrivals, checkpoint, trigger, tick)
 
 
 __all__ = [

@@ -1,44 +1,16 @@
-"""Keyed tables that stream batches upsert into."""
+"""Partial results that stream batches store."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxpulse.plans.snapshots import path_exists, write_partitioned
 
 
-def upsert_partitioned(batch: DataFrame, path: str, keys: Sequence[str], partition: str) -> None:
-    """Upsert ``batch`` rows into the Parquet table at ``path`` by ``keys`` (NULL keys match NULL).
-
-    Only the ``partition`` values present in the batch are rewritten: their
-    stored rows whose key the batch does not carry are kept, the batch rows
-    replace the rest, and dynamic partition overwrite swaps in just those
-    partitions.  The merge is checkpointed (shared folder) before the write
-    because it reads the partitions it replaces.  Replaying the same batch
-    gives the same table, so a batch retried after a failure is harmless.
-    """
-    spark = batch.sparkSession
-    batch = batch.persist()
-    try:
-        if path_exists(spark, path):
-            stored = spark.read.parquet(path).withColumn(partition, F.col(partition).cast(
-                batch.schema[partition].dataType))
-            touched = batch.select(partition).distinct()
-            in_touched = stored.join(touched, partition, "left_semi")
-            incoming = batch.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
-            match = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys])
-            kept = in_touched.join(incoming, match, "left_anti")
-            merged = kept.unionByName(batch).checkpoint(eager=True)
-        else:
-            merged = batch
-        # one day may hold much of the state: each task writes its own rows of every day it holds
-        write_partitioned(merged, path, [partition], dynamic=True, cluster=False)
-    finally:
-        batch.unpersist()
+def store_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store a batch's ``rows`` under its number, in place of what an earlier try of the batch stored."""
+    write_partitioned(rows.withColumn("batch", F.lit(batch_id)), path, ["batch"], dynamic=True, cluster=False)
 
 
 def read_state(spark, path: str) -> DataFrame | None:

@@ -6,8 +6,10 @@ import os
 import shutil
 import tempfile
 
+from pyspark.sql import functions as F
+
 from boxpulse.functions.periods import Periods
-from boxpulse.plans import esuk, fr, us
+from boxpulse.plans import esuk, fr, kpi, snapshots, us
 from boxpulse.sources import SourceSet
 from boxpulse.streaming import queries
 from tests.conftest import data_dir, rows_of
@@ -97,3 +99,42 @@ def test_net_cancellation_stream_equals_batch(spark):
                                           checkpoint))
     got = queries.net_result(spark, state, "order_id", AS_OF)
     assert rows_of(got) == rows_of(fr.net_cancellations(s.fr_history, s.fr_lines, P).select("period", "value"))
+
+
+def test_rows_after_a_future_dated_one_still_count(spark, tmp_path):
+    """Three files with a restart after each; a clock error in the first file must not silence the others."""
+    folder, staged = split_copy(spark, "subscriptions", tmp_path)
+    state, checkpoint = scratch(spark, "future")
+    rows = spark.read.parquet(str(staged[0]))
+    future = rows.where("is_active = 1 and subscription_type = 3 and vertical_id = 1").limit(1) \
+        .withColumn("created_at", F.expr("timestamp_ntz'2029-01-01 12:00:00'"))
+    future.coalesce(1).write.parquet(str(tmp_path / "future"))
+    for i, part in enumerate([tmp_path / "future", *staged]):
+        move_in(folder, part, i)
+        drain(queries.start_daily_counts(spark, str(folder), state, checkpoint))
+    whole, again = scratch(spark, "whole")
+    drain(queries.start_daily_counts(spark, str(folder), whole, again))
+    counted = spark.read.parquet(str(folder)).where(
+        "is_active = 1 and subscription_type in (3, 4) and vertical_id in (1, 2) and created_at is not null").count()
+    got = queries.daily_counts_result(spark, state)
+    assert sum(r["value"] for r in got.collect()) == counted
+    assert rows_of(got) == rows_of(queries.daily_counts_result(spark, whole))
+
+
+def test_tick_stream_sees_files_added_after_its_first_batch(spark, tmp_path):
+    source = SourceSet.from_folder(spark, data_dir("sf0.001"))
+    for table in source.locations:
+        rows = source.table(table)
+        first = rows.where(F.xxhash64(*rows.columns) % 2 == 0) if table in ("invitations", "subscriptions") else rows
+        first.coalesce(1).write.parquet(str(tmp_path / "shop" / f"{table}.parquet"))
+    live = SourceSet.from_folder(spark, str(tmp_path / "shop"))
+    state, checkpoint = scratch(spark, "tick")
+    drain(queries.start_kpi_refresh(live, str(tmp_path / "shop"), state, checkpoint, AS_OF, trigger=None))
+    for table in ("invitations", "subscriptions"):
+        rows = source.table(table)
+        rows.where(F.xxhash64(*rows.columns) % 2 != 0).coalesce(1).write.mode("append").parquet(
+            str(tmp_path / "shop" / f"{table}.parquet"))
+    drain(queries.start_kpi_refresh(live, str(tmp_path / "shop"), state, checkpoint, AS_OF, trigger=None))
+    want = kpi.kpi_table(source, AS_OF).where(F.col("period").isin(*snapshots.TIERS["tick"]))
+    columns = ["market", "segment", "metric", "period", "measure", "value"]
+    assert rows_of(snapshots.read_snapshot(spark, state), columns) == rows_of(want, columns)
