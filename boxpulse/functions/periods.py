@@ -73,31 +73,29 @@ def shifted_date(ts: str | Column, offset_hours: int) -> Column:
 
 @dataclass(frozen=True)
 class Periods:
-    """The four overlapping reporting periods around ``as_of`` (market wall-clock time)."""
+    """The overlapping reporting periods around ``as_of`` (market wall-clock time): all four, or those in ``labels``."""
 
     as_of: dt.datetime
     column: str = "period"
-
-    @property
-    def labels(self) -> tuple[str, ...]:
-        return PERIODS
+    labels: tuple[str, ...] = PERIODS
 
     def bounds(self) -> dict[str, tuple[dt.date, dt.date]]:
         """Half-open ``[start, end)`` calendar bounds of each period."""
         today = self.as_of.date()
         month = month_start(today)
         one = dt.timedelta(days=1)
-        return {
+        every = {
             "today": (today, today + one),
             "yesterday": (today - one, today),
             "this_month": (month, add_months(month, 1)),
             "last_month": (add_months(month, -1), month),
         }
+        return {label: every[label] for label in self.labels}
 
     def within(self, ts: str | Column, offset_hours: int = 0) -> Column:
-        """Range predicate covering all four periods, on the stored column."""
-        b = self.bounds()
-        return _between(ts, _at(b["last_month"][0], offset_hours), _at(b["this_month"][1], offset_hours))
+        """Range predicate from the first period's start to the last one's end, on the stored column."""
+        starts, ends = zip(*self.bounds().values())
+        return _between(ts, _at(min(starts), offset_hours), _at(max(ends), offset_hours))
 
     def tags(self, ts: str | Column, offset_hours: int = 0) -> Column:
         """``array<string>`` of the periods holding ``ts`` (empty outside all of them)."""
@@ -116,7 +114,7 @@ class Periods:
                 .withColumn(self.column, F.explode(self.tags(ts, offset_hours))))
 
     def spine(self, spark: SparkSession) -> DataFrame:
-        return spark.range(1).select(F.explode(F.array(*[F.lit(p) for p in PERIODS])).alias(self.column))
+        return spark.range(1).select(F.explode(F.array(*[F.lit(p) for p in self.labels])).alias(self.column))
 
 
 @dataclass(frozen=True)

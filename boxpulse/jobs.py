@@ -36,8 +36,8 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 # -- the flagship and the per-market jobs ------------------------------------------------------
 
 def kpi_table(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Every dashboard value for every market, segment and period at one ``as_of`` (97 rows)."""
-    return kpi.kpi_table(_src(spark, root), as_of)
+    """Every dashboard value for every market, segment and period at one ``as_of`` (97 rows), as stored in the snapshot."""
+    return _stored_kpis(spark, root, as_of)
 
 
 def us_market_kpis(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -313,12 +313,16 @@ def snapshot_path(spark: SparkSession, root: str) -> str:
 
 def snapshot_sink(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Write the KPI table into the snapshot, replacing only its (market, period) partitions."""
+    return _stored_kpis(spark, root, as_of).select(*kpi.KPI_COLUMNS)
+
+
+def _stored_kpis(spark: SparkSession, root: str, as_of: dt.datetime) -> DataFrame:
     from boxpulse.plans import snapshots
     path = snapshot_path(spark, root)
     rows = kpi.kpi_table(_src(spark, root), as_of)
     with snapshots.exclusive_run(spark, path + "_claims"):
         snapshots.write_snapshot(rows, path)
-    return snapshots.read_snapshot(spark, path).select(*kpi.KPI_COLUMNS)
+    return snapshots.read_snapshot(spark, path)
 
 
 def refresh_tick(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

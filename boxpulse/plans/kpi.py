@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxpulse.functions.periods import Periods
+from boxpulse.functions.periods import PERIODS, Periods
 from boxpulse.plans import esuk, fr, shop, us
 from boxpulse.rules import LedgerRules, LineRules, ProfileRules
 from boxpulse.sources import SourceSet
@@ -190,18 +190,15 @@ def kpi_rows(src: SourceSet, as_of: dt.datetime, rules: KpiRules = KpiRules(),
              periods: tuple[str, ...] | None = None, markets: tuple[str, ...] = ("us", "es", "uk", "fr"),
              metrics: tuple[str, ...] | None = None) -> DataFrame:
     """KPI rows without the as_of column, for the chosen periods (``now`` = live counts), markets and metrics."""
-    labels = Periods(as_of).labels
-    wanted = set(periods or ("now",) + labels)
+    wanted = set(periods or ("now",) + PERIODS)
+    labels = tuple(p for p in PERIODS if p in wanted)
     metrics = tuple(metrics or ("live_subscribers",) + PERIOD_METRICS)
     parts = []
     if "now" in wanted and "live_subscribers" in metrics:
         parts.append(live_rows(src, rules, markets).select(F.lit("now").alias("period"), *LONG_COLUMNS))
     period_metrics = tuple(m for m in metrics if m in PERIOD_METRICS)
-    if wanted - {"now"} and period_metrics:
-        rows = period_rows(src, Periods(as_of), rules, markets, period_metrics)
-        if not wanted.issuperset(labels):
-            rows = rows.where(F.col("period").isin(*sorted(wanted - {"now"})))
-        parts.append(rows)
+    if labels and period_metrics:
+        parts.append(period_rows(src, Periods(as_of, labels=labels), rules, markets, period_metrics))
     if not parts:
         raise ValueError("nothing to compute for the chosen periods, markets and metrics")
     return _union(parts).select(*KPI_COLUMNS)

@@ -11,13 +11,13 @@ Refreshes recompute one tier of periods and replace exactly those partitions
   which also re-counts late rows that closed periods missed.
 
 Runs of one snapshot never overlap: each run holds a claim in a folder beside
-it for its duration, and a run that finds an earlier live claim stops.
+it for its duration, and a run that finds another live claim stops.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import time
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from boxpulse.functions.periods import PERIODS
 from boxpulse.plans.kpi import KPI_COLUMNS, KpiRules, kpi_rows
 from boxpulse.schemas import KPI_KEY, kpi_schema
+from boxpulse.session import checkpoint_root
 from boxpulse.sources import SourceSet
 
 TIERS: dict[str, tuple[str, ...]] = {
@@ -58,28 +59,41 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 @contextmanager
-def exclusive_run(spark: SparkSession, folder: str, stale_after: dt.timedelta = dt.timedelta(hours=1)) -> Iterator[None]:
+def exclusive_run(spark: SparkSession, folder: str, stale_after: dt.timedelta = dt.timedelta(minutes=10)) -> Iterator[None]:
     """Hold a claim in ``folder`` for the duration of a run, or raise ``RunInProgress``.
 
-    Each run creates its own claim file named by start time; the earliest claim
-    younger than ``stale_after`` wins.  Claims of crashed runs simply age out.
-    A run removes only its own claim.
+    Each run creates a claim file of its own and goes on only if no other live
+    claim is there, so of two runs at least one sees the other; two that start
+    in the same instant may both stop.  A run touches its claim again
+    throughout, however long it takes, and claims of crashed runs age out after
+    ``stale_after``.  Ages are differences of the file system's own times, so
+    the clocks of the machines do not matter.  A run removes only its own claim.
     """
     fs, base = _hadoop_path(spark, folder)
-    jvm = spark.sparkContext._jvm
     fs.mkdirs(base)
-    name = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex}"
-    mine = jvm.org.apache.hadoop.fs.Path(base, name)
-    fs.createNewFile(mine)
+    mine = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base, uuid.uuid4().hex)
+    done = threading.Event()
+
+    def touch() -> None:
+        fs.create(mine, True).close()
+
+    def keep_alive() -> None:
+        while not done.wait(stale_after.total_seconds() / 10):
+            touch()
+
+    renewal = threading.Thread(target=keep_alive, daemon=True)
+    touch()
     try:
-        now_ms = time.time() * 1000
-        live = sorted(s.getPath().getName() for s in fs.listStatus(base)
-                      if s.getPath().getName() == name
-                      or now_ms - s.getModificationTime() < stale_after.total_seconds() * 1000)
-        if live[0] != name:
-            raise RunInProgress(f"a run on {folder} started earlier and has not finished")
+        now = fs.getFileStatus(mine).getModificationTime()
+        if any(s.getPath().getName() != mine.getName()
+               and now - s.getModificationTime() < stale_after.total_seconds() * 1000 for s in fs.listStatus(base)):
+            raise RunInProgress(f"another run on {folder} has not finished")
+        renewal.start()
         yield
     finally:
+        done.set()
+        if renewal.is_alive():
+            renewal.join()
         fs.delete(mine, False)
 
 
@@ -144,11 +158,12 @@ def upsert_kpi(spark: SparkSession, updates: DataFrame, path: str) -> DataFrame:
 
     New keys are inserted, existing keys take the new value and as_of, keys
     only stored are kept.  An update holding a key twice fails the job before
-    anything is written.  The merge is materialised in the shared checkpoint
+    anything is written.  The updates are computed once; the merge is materialised in the shared checkpoint
     folder first, so the table can be replaced while the merge read it.
     """
     key = list(KPI_KEY)
-    updates = updates.select(*kpi_schema().names)
+    checkpoint_root(spark)
+    updates = updates.select(*kpi_schema().names).checkpoint()
     repeated = updates.groupBy(*key).count().where(F.col("count") > 1)
     if not repeated.isEmpty():
         raise RepeatedKeys("the update holds some KPI keys more than once")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -72,5 +73,6 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 
 def path_key(path: str) -> str:
     """A folder-name-safe key for an input location, so runs over different inputs keep apart."""
-    cleaned = os.path.normpath(path).strip("/").replace("/", "_").replace(".", "_")
-    return cleaned or "root"
+    location = os.path.normpath(path)
+    name = "".join(c if c.isalnum() else "_" for c in os.path.basename(location))
+    return f"{name}_{hashlib.sha256(location.encode()).hexdigest()[:16]}"

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +63,49 @@ def test_overlapping_runs_are_refused(spark, src):
     snapshots.refresh(src, AS_OF, "tick", path)
 
 
+def test_a_long_run_keeps_its_claim(spark):
+    folder, limit = fresh_path(spark, "claims"), dt.timedelta(seconds=2)
+    with snapshots.exclusive_run(spark, folder, limit):
+        time.sleep(3)
+        with pytest.raises(snapshots.RunInProgress):
+            with snapshots.exclusive_run(spark, folder, limit):
+                pass
+
+
+def test_the_claim_of_a_crashed_run_ages_out(spark):
+    folder = fresh_path(spark, "claims")
+    fs, left = snapshots._hadoop_path(spark, folder + "/left-by-a-crash")
+    fs.create(left).close()
+    with pytest.raises(snapshots.RunInProgress):
+        with snapshots.exclusive_run(spark, folder):
+            pass
+    time.sleep(1.5)
+    with snapshots.exclusive_run(spark, folder, dt.timedelta(seconds=1)):
+        pass
+
+
+@pytest.mark.parametrize("tier", ["tick", "daily", "monthly"])
+def test_a_tier_computes_only_its_periods(spark, tier):
+    periods = snapshots.TIERS[tier]
+    every = kpi.kpi_rows(sources(spark), AS_OF)
+    assert rows_of(kpi.kpi_rows(sources(spark), AS_OF, periods=periods)) == rows_of(
+        every.where(F.col("period").isin(*periods)))
+
+
+def test_the_daily_refresh_reads_one_day(spark, src):
+    plan = kpi.kpi_rows(src, AS_OF, periods=("yesterday",))._jdf.queryExecution().optimizedPlan().toString()
+    assert set(re.findall(r"(?:created_at|ordered_at)#\d+ >= (\d{4}-\d\d-\d\d)", plan)) == {"2027-01-09"}
+
+
+def test_the_flagship_job_stores_what_it_returns(spark):
+    from boxpulse import jobs
+    root = data_dir("sf0.001")
+    first = rows_of(jobs.kpi_table(spark, root))
+    assert len(first) == 97
+    assert rows_of(snapshots.read_snapshot(spark, jobs.snapshot_path(spark, root))) == first
+    assert rows_of(jobs.kpi_table(spark, root)) == first
+
+
 def test_upsert_inserts_updates_keeps_and_rejects_repeats(spark):
     path = fresh_path(spark, "store")
     base = kpi.kpi_table(sources(spark), AS_OF)
