@@ -17,12 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxpulse.functions.periods import Periods
-from boxpulse.plans import esuk, fr, kpi, terms, us
+from boxpulse.plans import cohorts, esuk, fr, instant, kpi, monitoring, terms, us
+from boxpulse.plans.kpi import KpiRules
 from boxpulse.rules import LedgerRules, LineRules, ProfileRules
 from boxpulse.schemas import TIME_COLUMNS
 from boxpulse.sources import SourceSet
 
 DEFAULT_AS_OF = dt.datetime(2027, 1, 10, 12, 0, 0)
+# The box cycle at that instant: parameters of every job that counts live subscribers.
+CURRENT_SKU, NEXT_SKU, CURRENT_BOX = LedgerRules().current_sku, LedgerRules().next_sku, LineRules().current_box
 
 
 def _src(spark: SparkSession, root: str) -> SourceSet:
@@ -35,21 +38,24 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 # -- the flagship and the per-market jobs ------------------------------------------------------
 
-def kpi_table(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def kpi_table(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
+              rules: KpiRules = KpiRules()) -> DataFrame:
     """Every dashboard value for every market, segment and period at one ``as_of`` (97 rows), as stored in the snapshot."""
-    return _stored_kpis(spark, root, as_of)
+    return _stored_kpis(spark, root, as_of, rules)
 
 
 def us_market_kpis(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     return kpi.us_market_kpis(_src(spark, root), as_of)
 
 
-def esuk_market_kpis(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return kpi.esuk_market_kpis(_src(spark, root), as_of)
+def esuk_market_kpis(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                     current_sku: str = CURRENT_SKU, next_sku: str = NEXT_SKU) -> DataFrame:
+    return kpi.esuk_market_kpis(_src(spark, root), as_of, LedgerRules(current_sku=current_sku, next_sku=next_sku))
 
 
-def fr_market_kpis(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return kpi.fr_market_kpis(_src(spark, root), as_of)
+def fr_market_kpis(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                   current_box: int = CURRENT_BOX) -> DataFrame:
+    return kpi.fr_market_kpis(_src(spark, root), as_of, LineRules(current_box=current_box))
 
 
 # -- US profile model ---------------------------------------------------------------------------
@@ -106,14 +112,18 @@ def approx_cancelled_subscriptions(spark: SparkSession, root: str, as_of: dt.dat
 
 # -- ES and UK ledger ---------------------------------------------------------------------------
 
-def live_subs_ledger(spark: SparkSession, root: str) -> DataFrame:
+def live_subs_ledger(spark: SparkSession, root: str, current_sku: str = CURRENT_SKU,
+                     next_sku: str = NEXT_SKU) -> DataFrame:
     s = _src(spark, root)
-    return esuk.live_subs_ledger(s.ledger_subs, s.ledger_boxes, s.ledger_history)
+    return esuk.live_subs_ledger(s.ledger_subs, s.ledger_boxes, s.ledger_history,
+                                 LedgerRules(current_sku=current_sku, next_sku=next_sku))
 
 
-def live_cohort_union(spark: SparkSession, root: str) -> DataFrame:
+def live_cohort_union(spark: SparkSession, root: str, current_sku: str = CURRENT_SKU,
+                      next_sku: str = NEXT_SKU) -> DataFrame:
     s = _src(spark, root)
-    return esuk.live_cohort(s.ledger_subs, s.ledger_boxes, s.ledger_history)
+    return esuk.live_cohort(s.ledger_subs, s.ledger_boxes, s.ledger_history,
+                            LedgerRules(current_sku=current_sku, next_sku=next_sku))
 
 
 def new_subs_by_giftcard(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -158,14 +168,14 @@ def giftcard_fanout_audit(spark: SparkSession, root: str) -> DataFrame:
 
 # -- FR order lines -----------------------------------------------------------------------------
 
-def live_subs_order_lines(spark: SparkSession, root: str) -> DataFrame:
+def live_subs_order_lines(spark: SparkSession, root: str, current_box: int = CURRENT_BOX) -> DataFrame:
     s = _src(spark, root)
-    return fr.live_subs_order_lines(s.fr_lines, s.fr_line_boxes)
+    return fr.live_subs_order_lines(s.fr_lines, s.fr_line_boxes, LineRules(current_box=current_box))
 
 
-def fr_live_cohort(spark: SparkSession, root: str) -> DataFrame:
+def fr_live_cohort(spark: SparkSession, root: str, current_box: int = CURRENT_BOX) -> DataFrame:
     s = _src(spark, root)
-    return fr.live_cohort(s.fr_lines, s.fr_line_boxes)
+    return fr.live_cohort(s.fr_lines, s.fr_line_boxes, LineRules(current_box=current_box))
 
 
 def new_subs_by_term(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -193,9 +203,11 @@ def net_balance(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_
     return ledger.unionByName(lines)
 
 
-def current_cycle_boxes(spark: SparkSession, root: str) -> DataFrame:
+def current_cycle_boxes(spark: SparkSession, root: str, current_sku: str = CURRENT_SKU, next_sku: str = NEXT_SKU,
+                        current_box: int = CURRENT_BOX) -> DataFrame:
     s = _src(spark, root)
-    return esuk.current_cycle_boxes(s.ledger_boxes).unionByName(fr.current_cycle_boxes(s.fr_line_boxes))
+    ledger = esuk.current_cycle_boxes(s.ledger_boxes, LedgerRules(current_sku=current_sku, next_sku=next_sku))
+    return ledger.unionByName(fr.current_cycle_boxes(s.fr_line_boxes, LineRules(current_box=current_box)))
 
 
 def live_subs_by_term(spark: SparkSession, root: str) -> DataFrame:
@@ -208,13 +220,18 @@ def live_subs_by_term(spark: SparkSession, root: str) -> DataFrame:
 
 
 def period_counts(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                  table: str = "subscriptions") -> DataFrame:
-    """Rows of one timed source per reporting period, repeated rows each time (default: subscriptions)."""
+                  table: str = "subscriptions", time_column: str | None = None,
+                  offset_hours: int | None = None) -> DataFrame:
+    """Rows of one timed source per reporting period, repeated rows each time (default: subscriptions).
+
+    ``time_column`` and ``offset_hours``, the shift of its reporting day, are the table's own unless given.
+    """
     from boxpulse.operators import tally
     df = _src(spark, root).table(table)
-    ts, offset = TIME_COLUMNS[table]
+    ts, offset = TIME_COLUMNS.get(table, (None, 0))
+    ts, offset = time_column or ts, offset if offset_hours is None else offset_hours
     p = Periods(as_of)
-    if table == "shop_orders":
+    if table == "shop_orders" and offset_hours is None:
         us_rows = p.tag(df.where(F.col("market") == ProfileRules().market), ts, ProfileRules().offset_hours)
         other = p.tag(df.where(F.col("market") != ProfileRules().market), ts, 0)
         tagged = us_rows.unionByName(other)
@@ -303,6 +320,45 @@ def late_row_audit(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_
     return lateness.late_row_audit(_src(spark, root), as_of, first)
 
 
+def kpi_alerts(spark: SparkSession, root: str, first: dt.date = SERIES_FIRST, last: dt.date = SERIES_LAST,
+               limit: float = 5) -> DataFrame:
+    """Days on which a KPI lies far from its usual level for that weekday."""
+    return monitoring.kpi_alerts(daily_series(spark, root, first, last), limit)
+
+
+# -- subscribers over time, and the dashboard's own health --------------------------------------
+
+def kpi_at_instant(spark: SparkSession, root: str, at: dt.datetime = dt.datetime(2026, 12, 1, 2)) -> DataFrame:
+    """The KPI table at a UTC time, with each market on its own clock and with the box cycle set there then."""
+    return instant.kpis_at(_src(spark, root), at)
+
+
+def gift_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """How many US profiles that began with a gift later subscribed."""
+    return cohorts.gift_conversion(_src(spark, root).subscriptions)
+
+
+def subscription_retention(spark: SparkSession, root: str, last_month: dt.date = dt.date(2027, 1, 1)) -> DataFrame:
+    """How many recurring subscribers of each signup month still pay in every later month."""
+    s = _src(spark, root)
+    return cohorts.subscription_retention(s.ledger_subs, s.ledger_boxes, s.fr_lines, s.fr_line_boxes, last_month)
+
+
+def suspension_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """How many suspended subscribers came back, and after how long."""
+    return cohorts.suspension_recovery(_src(spark, root).ledger_history)
+
+
+def event_arrival_delay(spark: SparkSession, root: str) -> DataFrame:
+    """How many days after they happen events arrive."""
+    return monitoring.event_arrival_delay(_src(spark, root))
+
+
+def refresh_schedule_audit(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """When each refresh tier ran, and for how long its stored periods were overdue."""
+    return monitoring.refresh_schedule_audit(_src(spark, root).refresh_runs, as_of)
+
+
 # -- snapshots and refresh tiers ----------------------------------------------------------------
 
 def snapshot_path(spark: SparkSession, root: str) -> str:
@@ -311,38 +367,43 @@ def snapshot_path(spark: SparkSession, root: str) -> str:
     return work_path(spark, "kpi_snapshot", path_key(root))
 
 
-def snapshot_sink(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def snapshot_sink(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                  rules: KpiRules = KpiRules()) -> DataFrame:
     """Write the KPI table into the snapshot, replacing only its (market, period) partitions."""
-    return _stored_kpis(spark, root, as_of).select(*kpi.KPI_COLUMNS)
+    return _stored_kpis(spark, root, as_of, rules).select(*kpi.KPI_COLUMNS)
 
 
-def _stored_kpis(spark: SparkSession, root: str, as_of: dt.datetime) -> DataFrame:
+def _stored_kpis(spark: SparkSession, root: str, as_of: dt.datetime, rules: KpiRules) -> DataFrame:
     from boxpulse.plans import snapshots
     path = snapshot_path(spark, root)
-    rows = kpi.kpi_table(_src(spark, root), as_of)
+    rows = kpi.kpi_table(_src(spark, root), as_of, rules)
     with snapshots.exclusive_run(spark, path + "_claims"):
         snapshots.write_snapshot(rows, path)
     return snapshots.read_snapshot(spark, path)
 
 
-def refresh_tick(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def refresh_tick(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                 rules: KpiRules = KpiRules()) -> DataFrame:
     from boxpulse.plans import snapshots
-    return snapshots.refresh(_src(spark, root), as_of, "tick", snapshot_path(spark, root))
+    return snapshots.refresh(_src(spark, root), as_of, "tick", snapshot_path(spark, root), rules)
 
 
-def refresh_daily(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def refresh_daily(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                  rules: KpiRules = KpiRules()) -> DataFrame:
     from boxpulse.plans import snapshots
-    return snapshots.refresh(_src(spark, root), as_of, "daily", snapshot_path(spark, root))
+    return snapshots.refresh(_src(spark, root), as_of, "daily", snapshot_path(spark, root), rules)
 
 
-def refresh_monthly(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def refresh_monthly(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                    rules: KpiRules = KpiRules()) -> DataFrame:
     from boxpulse.plans import snapshots
-    return snapshots.refresh(_src(spark, root), as_of, "monthly", snapshot_path(spark, root))
+    return snapshots.refresh(_src(spark, root), as_of, "monthly", snapshot_path(spark, root), rules)
 
 
-def boot_recompute(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def boot_recompute(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                   rules: KpiRules = KpiRules()) -> DataFrame:
     from boxpulse.plans import snapshots
-    return snapshots.refresh(_src(spark, root), as_of, "boot", snapshot_path(spark, root))
+    return snapshots.refresh(_src(spark, root), as_of, "boot", snapshot_path(spark, root), rules)
 
 
 def kpi_snapshot_upsert(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

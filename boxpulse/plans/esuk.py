@@ -32,8 +32,8 @@ def box_flags(ledger_boxes: DataFrame, rules: LedgerRules = LedgerRules()) -> Da
     settled = code_in("payment_status", rules.settled_payments)
     paid = code_starts("payment_status", rules.paid_prefix)
     shipped = code_in("shipping_status", rules.shipped_statuses)
-    is_current = sku == F.lit(rules.current_sku.lower())
-    is_next = sku == F.lit(rules.next_sku.lower())
+    is_current = sku == F.lower(F.lit(rules.current_sku))
+    is_next = sku == F.lower(F.lit(rules.next_sku))
     return (_markets(ledger_boxes, rules)
             .groupBy("market", "subscription_id")
             .agg(F.coalesce(F.max(settled & is_current), F.lit(False)).alias("settled_current"),

@@ -33,6 +33,11 @@ class KpiRules:
     ledger: LedgerRules = field(default_factory=LedgerRules)
     lines: LineRules = field(default_factory=LineRules)
 
+    @classmethod
+    def for_cycle(cls, as_of: dt.datetime) -> KpiRules:
+        """Rules whose box cycles are those of ``as_of``'s month."""
+        return cls(ledger=LedgerRules.for_cycle(as_of), lines=LineRules.for_cycle(as_of))
+
 
 def _long(df: DataFrame, bucket: str | None, market, segment, metric: str, measure="total") -> DataFrame:
     """Shape a metric result as long KPI rows; arguments are column names or literal values."""

@@ -145,12 +145,17 @@ def refresh(src: SourceSet, as_of: dt.datetime, tier: str, path: str, rules: Kpi
     periods = TIERS[tier]
     spark = src.spark
     rows = kpi_rows(src, as_of, rules, periods=periods).withColumn("as_of", F.lit(as_of).cast("timestamp_ntz"))
+    return store_refresh(spark, rows, tier, path)
+
+
+def store_refresh(spark: SparkSession, rows: DataFrame, tier: str, path: str) -> DataFrame:
+    """Replace a tier's periods in the snapshot at ``path`` by ``rows`` and return them as stored."""
     with exclusive_run(spark, path.rstrip("/") + "_claims"):
         if tier == "boot":
             write_partitioned(rows.select(*kpi_schema().names), path, ["market", "period"], dynamic=False)
         else:
             write_snapshot(rows, path)
-    return read_snapshot(spark, path).where(F.col("period").isin(*periods)).select(*KPI_COLUMNS)
+    return read_snapshot(spark, path).where(F.col("period").isin(*TIERS[tier])).select(*KPI_COLUMNS)
 
 
 def upsert_kpi(spark: SparkSession, updates: DataFrame, path: str) -> DataFrame:

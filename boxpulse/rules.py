@@ -44,8 +44,8 @@ class LedgerRules:
     """ES and UK subscription ledger and web shop."""
 
     markets: tuple = ("es", "uk")
-    current_sku: str = "BOX-2701"
-    next_sku: str = "BOX-2702"
+    current_sku: str | None = "BOX-2701"  # None matches no box
+    next_sku: str | None = "BOX-2702"
     settled_payments: tuple = ("paid_at", "paid_at_time_of_order")
     paid_prefix: str = "paid"
     shipped_statuses: tuple = ("shipping", "shipped")
@@ -69,7 +69,7 @@ class LineRules:
 
     market: str = "fr"
     valid_statuses: tuple = (1, 3)
-    current_box: int = 25  # monthly cycle number: 1 = January 2025
+    current_box: int | None = 25  # monthly cycle number: 1 = January 2025; None matches no box
     failed_payment: int = 7
     shipped_statuses: tuple = (4, 5)
     unsent_statuses: tuple = (1, 2)

@@ -47,6 +47,21 @@ SOURCE_DDL: dict[str, str] = {
 
 SOURCE_TABLES: tuple[str, ...] = tuple(SOURCE_DDL)
 
+# Logs and settings beside the shop's own tables.
+ADMIN_DDL: dict[str, str] = {
+    "event_arrivals": (
+        "arrival_id bigint, cancellation_id bigint, invitation_id bigint, history_id bigint, fr_history_id bigint, "
+        "arrived_at timestamp_ntz"
+    ),
+    "refresh_runs": (
+        "run_id bigint, snapshot_id bigint, market string, tier string, as_of timestamp_ntz, status string"
+    ),
+    "settings_log": "change_id bigint, market string, path string, value string, changed_at timestamp_ntz",
+    "fr_box_stock": "lot_id bigint, box_id int, stock int, shipping_status_id int",
+}
+
+ALL_TABLES: tuple[str, ...] = SOURCE_TABLES + tuple(ADMIN_DDL)
+
 # Tables that carry a market column, with the id numbered within each market.
 MARKET_TABLE_IDS: dict[str, str] = {
     "shop_orders": "order_id",
@@ -94,7 +109,7 @@ def struct_of(ddl: str) -> StructType:
 
 
 def schema_of(table: str) -> StructType:
-    return struct_of(SOURCE_DDL[table])
+    return struct_of((SOURCE_DDL | ADMIN_DDL)[table])
 
 
 def kpi_schema() -> StructType:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxpulse.schemas import SOURCE_TABLES, TIME_COLUMNS
-from boxpulse.sources.tables import SourceSet
+from boxpulse.sources.tables import SourceSet, whole_files
 
 # Tables that may hold exact repeated rows, with the key that names a row.
 DUPLICATE_PRONE = {
@@ -154,9 +154,15 @@ def validate(src: SourceSet, as_of: dt.datetime, tables=SOURCE_TABLES, future_gr
 
 
 def source_scan(src: SourceSet, tables=SOURCE_TABLES) -> DataFrame:
-    """One row per table: rows stored (repeated rows included).  Reading checks each declared schema."""
-    parts = [src.table(t).groupBy().agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-             .select(F.lit(t).alias("table"), "rows") for t in tables]
+    """One row per table: rows stored (repeated rows included).
+
+    Fails if any file lacks a declared column or stores one with another type, so jobs can build on the tables after it.
+    """
+    def rows(table: str) -> DataFrame:
+        df = src.table(table)
+        return whole_files(src.spark, table, src.locations[table]) if table in src.locations else df.select(
+            F.lit(True).alias("present"))
+    parts = [rows(t).agg(F.count("present").alias("rows")).select(F.lit(t).alias("table"), "rows") for t in tables]
     return reduce(DataFrame.unionByName, parts)
 
 

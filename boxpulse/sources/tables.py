@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from boxpulse.schemas import SOURCE_TABLES, schema_of
+from boxpulse.schemas import ALL_TABLES, schema_of
 
 
 class SchemaMismatch(ValueError):
@@ -37,43 +38,42 @@ def check_schema(table: str, actual: StructType, declared: StructType) -> None:
         raise SchemaMismatch(f"{table}: " + "; ".join(problems))
 
 
-# (location, modification time, declared schema) of stores already checked in this process
-_CHECKED: set[tuple[str, int, str]] = set()
-
-
-def _modified(spark: SparkSession, path: str) -> int | None:
-    """Modification time of a file or folder (a folder changes when files are added), or None."""
-    try:
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return int(fs.getFileStatus(p).getModificationTime())
-    except Exception:
-        return None
-
-
 def read_table(spark: SparkSession, table: str, path: str, declared: StructType | None = None) -> DataFrame:
     """Read one table, check it against its declared schema and keep only declared columns.
 
-    The stored schema comes from the Parquet footers, so the check costs no
-    data scan; a mismatch fails before any job runs instead of casting silently.
-    A store whose location has not changed since it passed the check in this
-    process is read with the declared schema directly, skipping inference.
+    The footers of all its files are compared, in executors, so one file with another type fails the read before any
+    job runs.  A column that only some files lack is found by ``whole_files``.
     """
     declared = declared or schema_of(table)
-    modified = _modified(spark, path)
-    key = (path, modified, declared.simpleString())
-    if modified is not None and key in _CHECKED:
-        return spark.read.schema(declared).parquet(path)
-    df = spark.read.parquet(path)
+    try:
+        df = spark.read.option("mergeSchema", "true").parquet(path)
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" in str(error):
+            raise SchemaMismatch(f"{table}: its files store a column with different types") from error
+        raise
     check_schema(table, df.schema, declared)
-    if modified is not None:
-        _CHECKED.add(key)
     return df.select(*[F.col(f.name) for f in declared.fields])
 
 
+# What a column reads as in files that lack it, by type; no row of the shop holds these values.
+_ABSENT = {"bigint": f"{-2 ** 63 + 1}L", "int": str(-2 ** 31 + 1), "string": "'(column absent from file)'",
+           "timestamp_ntz": "TIMESTAMP_NTZ '0001-01-01 00:00:01'", "decimal(12,4)": "-99999999.9999BD"}
+
+
+def whole_files(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """``present``, true for every row of the table; reading a row of a file that lacks a declared column fails."""
+    declared = schema_of(table)
+    absent = {f.name: _ABSENT[f.dataType.simpleString()] for f in declared.fields}
+    marked = StructType([StructField(f.name, f.dataType, True, {"CURRENT_DEFAULT": absent[f.name],
+                                                                "EXISTS_DEFAULT": absent[f.name]})
+                         for f in declared.fields])
+    missing = F.coalesce(*[F.when(F.col(name) == F.expr(value), F.lit(name)) for name, value in absent.items()])
+    return spark.read.schema(marked).parquet(path).select(F.when(missing.isNotNull(), F.raise_error(F.concat(
+        F.lit(f"{table}: a file lacks column "), missing)).cast("boolean")).otherwise(True).alias("present"))
+
+
 class SourceSet:
-    """The twelve source tables of the shop, read lazily with declared schemas."""
+    """The source tables of the shop and its logs, read lazily with declared schemas."""
 
     def __init__(self, spark: SparkSession, locations: Mapping[str, str]):
         self.spark = spark
@@ -82,7 +82,7 @@ class SourceSet:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, suffix: str = ".parquet",
-                    tables: Iterable[str] = SOURCE_TABLES) -> SourceSet:
+                    tables: Iterable[str] = ALL_TABLES) -> SourceSet:
         """Tables stored as ``<folder>/<table><suffix>`` (a file or a folder of files)."""
         folder = folder.rstrip("/")
         return cls(spark, {t: f"{folder}/{t}{suffix}" for t in tables})
@@ -114,6 +114,6 @@ class SourceSet:
         return other
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in SOURCE_TABLES:
+        if name.startswith("_") or name not in ALL_TABLES:
             raise AttributeError(name)
         return self.table(name)

@@ -25,7 +25,9 @@ from boxpulse.functions.codes import label
 from boxpulse.functions.periods import Periods
 from boxpulse.operators import count_negative, key_spine, signed, tally
 from boxpulse.plans import esuk
-from boxpulse.plans.snapshots import refresh
+from boxpulse.plans.instant import kpis_at
+from boxpulse.plans.kpi import KpiRules
+from boxpulse.plans.snapshots import TIERS, refresh, store_refresh
 from boxpulse.rules import LedgerRules, ProfileRules
 from boxpulse.sources import SourceSet
 from boxpulse.streaming.sources import event_time, table_stream
@@ -186,7 +188,8 @@ def start_kpi_refresh(src: SourceSet, folder: str, snapshot: str, checkpoint: st
     contents are not read by the stream); each batch recomputes the tick
     tier from the tables and replaces those snapshot partitions.  Batches run
     one after another, so refreshes never overlap.  ``as_of`` None uses the
-    current wall-clock time of each batch.
+    current time of each batch, on each market's own clock and with the box cycle
+    that its shop has set by then.
     """
     spark = src.spark
     arrivals = (spark.readStream.format("binaryFile")
@@ -195,7 +198,12 @@ def start_kpi_refresh(src: SourceSet, folder: str, snapshot: str, checkpoint: st
                 .option("recursiveFileLookup", "true").load(folder).select("path"))
 
     def tick(_batch: DataFrame, _batch_id: int) -> None:
-        refresh(src.reread(), as_of or dt.datetime.now().replace(microsecond=0), "tick", snapshot)
+        fresh = src.reread()
+        if as_of:
+            refresh(fresh, as_of, "tick", snapshot, KpiRules.for_cycle(as_of))
+        else:
+            now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+            store_refresh(spark, kpis_at(fresh, now, TIERS["tick"]), "tick", snapshot)
     return _start(arrivals, checkpoint, trigger, tick)
 
 

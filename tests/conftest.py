@@ -45,9 +45,9 @@ def rows_of(df, columns=None):
 
 def duckdb_rows(sql: str, root: str, columns):
     import duckdb
-    from boxpulse.schemas import SOURCE_TABLES
+    from boxpulse.schemas import ALL_TABLES
     con = duckdb.connect()
-    for t in SOURCE_TABLES:
+    for t in ALL_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     rel = con.sql(sql)
     names = rel.columns

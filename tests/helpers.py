@@ -28,8 +28,8 @@ def table(spark, name: str, rows: list[dict]):
 
 def sources(spark, **tables) -> SourceSet:
     """A source set where the named tables hold the given rows and every other table is empty."""
-    from boxpulse.schemas import SOURCE_TABLES
-    return SourceSet.from_frames(spark, {t: table(spark, t, tables.get(t, [])) for t in SOURCE_TABLES})
+    from boxpulse.schemas import ALL_TABLES
+    return SourceSet.from_frames(spark, {t: table(spark, t, tables.get(t, [])) for t in ALL_TABLES})
 
 
 def as_dict(df, key_cols, value_col="value") -> dict:
