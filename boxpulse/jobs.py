@@ -433,9 +433,9 @@ def validate_sources(spark: SparkSession, root: str, as_of: dt.datetime = DEFAUL
     from boxpulse.sources import quality
     result = quality.validate(_src(spark, root), as_of)
     # failing rows can be many and one rule may catch most of them: no clustering, each task writes its own rows
-    write_partitioned(result.quarantine, work_path(spark, "quarantine", path_key(root)), ["table", "rule"],
-                      dynamic=False, cluster=False)
-    return result.summary
+    path = work_path(spark, "quarantine", path_key(root))
+    write_partitioned(result.quarantine, path, ["table", "rule"], dynamic=False, cluster=False)
+    return result.summary(spark.read.schema("row string, table string, rule string").parquet(path))
 
 
 def dedupe_source_rows(spark: SparkSession, root: str) -> DataFrame:

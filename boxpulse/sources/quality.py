@@ -1,7 +1,7 @@
 """Data quality of the source tables: row counts, validation with a quarantine, de-duplication.
 
 Validation rules are columns (a row fails a rule when its predicate is true),
-evaluated in one pass per table; key and reference rules are joins against
+all evaluated on one read of the table; key and reference rules join it with
 aggregated keys, so no rule gathers a whole table or group in one task.
 """
 
@@ -54,8 +54,8 @@ def code_rules() -> dict[str, list[tuple[str, Column]]]:
     """Per table, (rule name, predicate of a failing row) for codes outside their known domain."""
     return {
         "subscriptions": [
-            ("unknown_subscription_type", ~F.col("subscription_type").isin(1, 3, 4)),
-            ("unknown_status", ~F.col("status").isin(0, 1, 2)),
+            ("unknown_subscription_type", F.col("subscription_type").isNull() | ~F.col("subscription_type").isin(1, 3, 4)),
+            ("unknown_status", F.col("status").isNull() | ~F.col("status").isin(0, 1, 2)),
             ("unknown_vertical", F.col("vertical_id").isNull() | ~F.col("vertical_id").isin(1, 2)),
             ("missing_profile", F.col("profile_id").isNull()),
         ],
@@ -63,7 +63,7 @@ def code_rules() -> dict[str, list[tuple[str, Column]]]:
                               ("reason_out_of_range", ~F.col("reason").between(201, 215))],
         "invitations": [("missing_email", F.col("email").isNull()),
                         ("email_not_normalised", F.col("email") != F.lower(F.trim(F.col("email")))),
-                        ("unknown_waitlist", ~F.col("waitlist_id").isin(3, 7, 11, 16, 20))],
+                        ("unknown_waitlist", F.col("waitlist_id").isNull() | ~F.col("waitlist_id").isin(3, 7, 11, 16, 20))],
         "shop_orders": [("unknown_status", F.col("status").isNull() | ~_lower_in(
             "status", ["complete", "processing", "pending", "closed", "canceled", "holded", "payment_review"]))],
         "shop_items": [("missing_store", F.col("store_id").isNull()),
@@ -97,60 +97,57 @@ def code_rules() -> dict[str, list[tuple[str, Column]]]:
 
 @dataclass(frozen=True)
 class Validation:
-    summary: DataFrame      # table, rule, failed
-    quarantine: DataFrame   # table, rule, row (JSON of the failing row)
+    quarantine: DataFrame           # table, rule, row (JSON of the failing row)
+    rules: list[tuple[str, str]]    # every (table, rule) checked
 
+    def summary(self, quarantine: DataFrame | None = None) -> DataFrame:
+        """``table, rule, failed`` with 0 for rules nobody broke, from the quarantine or a stored copy of it."""
+        failing = self.quarantine if quarantine is None else quarantine
+        spine = failing.sparkSession.range(1).select(F.inline(F.array(*[
+            F.struct(F.lit(t).alias("table"), F.lit(r).alias("rule")) for t, r in self.rules])), F.lit(0).alias("n"))
+        return (failing.select("table", "rule", F.lit(1).alias("n")).unionByName(spine)
+                .groupBy("table", "rule").agg(F.sum("n").alias("failed")))
 
-def _flagged(df: DataFrame, table: str, rule: str, failing: Column) -> DataFrame:
-    bad = df.where(F.coalesce(failing, F.lit(False)))
-    return bad.select(F.lit(table).alias("table"), F.lit(rule).alias("rule"),
-                      F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row"))
+
+def _failures(table: str, rows: DataFrame, columns: list[str], rule: Column) -> DataFrame:
+    return rows.select(F.lit(table).alias("table"), rule.alias("rule"), F.to_json(F.struct(*columns)).alias("row"))
 
 
 def validate(src: SourceSet, as_of: dt.datetime, tables=SOURCE_TABLES, future_grace_days: int = 1) -> Validation:
     """Check every row against key, code, time and reference rules.
 
-    ``summary`` counts failing rows per table and rule (0 for rules nobody
-    broke); ``quarantine`` holds each failing row with the rule it broke.
-    Rows may fail several rules.
+    A row is judged by all rules of its table at once and stands in the quarantine once for each that it breaks.  Rows
+    that share a unique key are all set aside, as none is known to be right; of exact copies, all but one are.
     """
     limit = as_of + dt.timedelta(days=future_grace_days)
-    parts = []
-    rules_seen = []
+    references = {table: reference for table, *reference in REFERENCES}
+    parts, seen = [], []
     for table in tables:
-        df = src.table(table)
+        df = rows = src.table(table)
         keys, unique = KEYS[table]
-        checks = [("missing_key", reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys]))]
-        checks += code_rules().get(table, [])
+        checks = [("missing_key", reduce(Column.__or__, [F.col(k).isNull() for k in keys])), *code_rules().get(table, [])]
         if table in TIME_COLUMNS:
-            ts = TIME_COLUMNS[table][0]
-            checks.append(("missing_time", F.col(ts).isNull()))
-            checks.append(("future_time", F.col(ts) > F.lit(limit)))
-        for rule, failing in checks:
-            parts.append(_flagged(df, table, rule, failing))
-            rules_seen.append((table, rule))
-        # repeated keys: rows whose key occurs more than once (copies for non-unique tables)
-        repeated = df.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
-        rule = "repeated_key" if unique else "repeated_row"
-        parts.append(_flagged(df.join(repeated, keys, "left_semi"), table, rule, F.lit(True)))
-        rules_seen.append((table, rule))
-    for table, cols, ref, ref_keys in REFERENCES:
-        if table not in tables:
-            continue
-        df = src.table(table)
-        target = src.table(ref).select(*[F.col(k).alias(c) for k, c in zip(ref_keys, cols)]).distinct()
-        orphans = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])).join(
-            target, cols, "left_anti")
-        parts.append(_flagged(orphans, table, f"unknown_{ref}", F.lit(True)))
-        rules_seen.append((table, f"unknown_{ref}"))
-    quarantine = reduce(DataFrame.unionByName, parts)
-    spark = src.spark
-    spine = spark.range(1).select(F.inline(F.array(*[
-        F.struct(F.lit(t).alias("table"), F.lit(r).alias("rule")) for t, r in rules_seen])))
-    summary = (quarantine.select("table", "rule", F.lit(1).alias("n"))
-               .unionByName(spine.select("table", "rule", F.lit(0).alias("n")))
-               .groupBy("table", "rule").agg(F.sum("n").cast("bigint").alias("failed")))
-    return Validation(summary=summary, quarantine=quarantine)
+            time = F.col(TIME_COLUMNS[table][0])
+            checks += [("missing_time", time.isNull()), ("future_time", time > F.lit(limit))]
+        if unique:
+            repeated = df.groupBy(*keys).agg((F.count("*") > 1).alias("_repeated")).where("_repeated")
+            rows = rows.join(repeated, keys, "left")
+            checks.append(("repeated_key", F.col("_repeated")))
+        else:
+            copies = df.groupBy(*df.columns).agg(F.count("*").alias("_copies")).where("_copies > 1")
+            parts.append(_failures(table, copies.withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col("_copies")))),
+                                   df.columns, F.lit("repeated_row")))
+            seen.append((table, "repeated_row"))
+        if table in references:
+            columns, other, other_keys = references[table]
+            known = src.table(other).select(*[F.col(k).alias(c) for k, c in zip(other_keys, columns)]).distinct()
+            rows = rows.join(known.withColumn("_known", F.lit(True)), columns, "left")
+            checks.append((f"unknown_{other}", F.col("_known").isNull() & reduce(
+                Column.__and__, [F.col(c).isNotNull() for c in columns])))
+        broken = F.array_compact(F.array(*[F.when(failing, F.lit(rule)) for rule, failing in checks]))
+        parts.append(_failures(table, rows, df.columns, F.explode(broken)))
+        seen += [(table, rule) for rule, _ in checks]
+    return Validation(reduce(DataFrame.unionByName, parts), seen)
 
 
 def source_scan(src: SourceSet, tables=SOURCE_TABLES) -> DataFrame:
