@@ -5,9 +5,8 @@ from boxpulse.operators.balance import count_negative, net_balance, signed
 from boxpulse.operators.fill import key_spine, tally
 from boxpulse.operators.ranking import first_per_group, rank_key
 from boxpulse.operators.signature import set_signature
-from boxpulse.operators.terms import remaining_term, union_distinct
 
 __all__ = [
-    "count_negative", "first_per_group", "key_spine", "net_balance", "prior_max", "rank_key", "remaining_term",
-    "set_signature", "signed", "tally", "union_distinct",
+    "count_negative", "first_per_group", "key_spine", "net_balance", "prior_max", "rank_key",
+    "set_signature", "signed", "tally",
 ]
