@@ -23,6 +23,8 @@ ANY_MARK = r"[#*$%&|<>»·!?]"
 # Notices that pages repeat whatever they are about, in lower case.
 BOILERPLATE = ("all rights reserved", "cookie policy", "accept cookies", "accept all cookies", "privacy policy",
                "terms of use", "terms of service", "enable javascript", "sign in to", "subscribe to our", "lorem ipsum")
+# A longer line that holds a notice's words speaks of something else too.
+LEAST_NOTICE_SHARE = 0.15
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 LEAST_KEPT_SHARE = 0.6
@@ -37,6 +39,7 @@ def line_fails(line: Column) -> Column:
     """Whether a line with words is a menu, a run of symbols, shouting or a stock notice.
 
     The bounds are shares of the line's spaces, that is, of its gaps between words, so they hold for lines of any length.
+    Notices are measured by their share of the line's characters other than white space.
     """
     gaps = F.char_length(line) - F.char_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
@@ -45,7 +48,9 @@ def line_fails(line: Column) -> Column:
     shouting = _count(line, SHOUTS) > F.greatest(F.lit(2.0), 0.5 * gaps)
 
     def is_notice(lower: Column) -> Column:
-        return reduce(Column.__or__, [lower.contains(notice) for notice in BOILERPLATE])
+        some = reduce(Column.__or__, [lower.contains(notice) for notice in BOILERPLATE])
+        whole, rest = (_count(text, r"[^ \t-\r]") for text in (lower, F.regexp_replace(lower, "|".join(BOILERPLATE), "")))
+        return some & (whole - rest >= LEAST_NOTICE_SHARE * whole)
     return (line.rlike(ANY_MARK) & (symbols | menu | shouting)) | bound(F.lower(line), is_notice)
 
 

@@ -104,6 +104,14 @@ def test_failing_lines_go_and_documents_of_them_are_rejected(spark):
     assert {r.n_chars for r in left.values()} == {len(good)}
 
 
+def test_a_long_line_may_mention_a_notice_but_a_notice_goes(spark):
+    rng = random.Random(12)
+    article = f"{sentence(rng, 60)} changed its privacy policy {sentence(rng, 60)}."
+    notice = "By continuing you accept our Terms of Service and Privacy Policy."
+    left = by_id(line_rules.clean_documents(documents(spark, [article, f"{article}\n{notice}\n  All rights reserved"])))
+    assert {i: r.text for i, r in left.items()} == {0: article, 1: article}
+
+
 def test_mix_comes_near_its_targets_and_repeats_itself(spark):
     rng = random.Random(8)
     short = [text for text in ODD_TEXTS if len(spaced(text)) < 200]
