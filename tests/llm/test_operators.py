@@ -160,6 +160,31 @@ def test_passages_keep_one_copy_even_where_words_are_inserted(spark):
     assert all(found[i].text == texts[i] for i in range(6, 10))
 
 
+def test_phrases_shared_with_different_documents_are_no_passage(spark):
+    rng = random.Random(13)
+    phrases = [sentence(rng, 15) for _ in range(6)]
+    texts = [" ".join(phrases), *(f"{sentence(rng, 30)} {phrase} {sentence(rng, 30)}" for phrase in phrases)]
+    found = by_id(passages.drop_repeated_passages(documents(spark, texts)))
+    assert {i: (r.text, r.n_repeated) for i, r in found.items()} == {i: (text, 0) for i, text in enumerate(texts)}
+
+
+def test_one_document_keeps_a_passage_whole_though_parts_of_it_stand_alone(spark):
+    rng = random.Random(14)
+    passage = sentence(rng, 120)
+    texts = [f"{sentence(rng, 30)} {passage} {sentence(rng, 30)}" for _ in range(3)]
+    texts += [f"{sentence(rng, 30)} {' '.join(passage.split()[k:k + 40])} {sentence(rng, 30)}" for k in range(0, 81, 8)]
+    found = by_id(passages.drop_repeated_passages(documents(spark, texts)))
+    assert sum(passage in r.text for r in found.values()) == 1
+    assert all(found[i].n_removed > 0 for i in range(3, len(texts)))
+
+
+def test_a_passage_said_again_and_again_in_one_text_stays_once(spark):
+    rng = random.Random(15)
+    passage = sentence(rng, 100)
+    found = by_id(passages.drop_repeated_passages(documents(spark, [" ".join([passage] * 4)])))
+    assert " ".join(passage.split()[20:80]) in found[0].text and len(found[0].text.split()) < 150
+
+
 def test_languages_are_told_apart_on_held_out_rows(spark):
     # Made-up languages: words over two alphabets that share most letters.
     rng, letters = random.Random(10), {"xa": "abcdefg", "xb": "defghij"}
