@@ -2,8 +2,9 @@
 
 A logistic regression over word n-grams names the licence family of each paragraph, or ordinary text.  Its training rows
 are public notices, each with words left out in turn, and a bounded sample of the corpus's own paragraphs.  The bound on
-its probability is set so that hardly any held-out ordinary paragraph would pass.  A named family is confirmed by
-comparing the paragraph with that family's notices; one that reads like a licence but matches none is "unknown".
+the probability of any licence is set so that hardly any held-out ordinary paragraph would pass.  A named family is
+confirmed by comparing the paragraph with that family's notices, and by the terms that tell it from its relatives, such
+as its version; one that reads like a licence but matches none is "unknown".
 """
 
 from __future__ import annotations
@@ -48,6 +49,28 @@ NOTICES = {
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
 }
+_NC = ["nc", "noncommercial", "non commercial"]
+_ND = ["nd", "noderivatives", "noderivs", "no derivatives", "no derivs"]
+_SA = ["sa", "sharealike", "share alike"]
+_CC = ["creative commons", "cc"]
+_CC_4 = ["4.0", "by 4", "nc 4", "sa 4", "version 4"]
+# What tells a family from other licences: terms of which it has one, for each list, and terms that it has none of.
+TELLING_TERMS = {
+    "Apache-2.0": ([["apache"], ["2.0", "v2.0", "v2", "version 2", "apache 2", "license 2"]], ["1.0", "1.1"]),
+    "BSD-3-Clause": ([["bsd", "binary forms"], ["3 clause", "three clause", "neither the"]],
+                     ["2 clause", "two clause", "4 clause", "four clause", "advertising materials"]),
+    "CC-BY-4.0": ([_CC, _CC_4], _NC + _ND + _SA),
+    "CC-BY-NC-4.0": ([_CC, _CC_4, _NC], _ND + _SA),
+    "CC-BY-SA-4.0": ([_CC, _CC_4, _SA], _NC + _ND),
+    "GPL-3.0": ([["general public", "gpl", "gplv3"],
+                 ["version 3", "version 3.0", "v3", "v3.0", "gplv3", "gpl 3", "gpl 3.0", "license 3", "license 3.0"]],
+                ["lesser", "library", "affero", "lgpl", "agpl", "version 2", "version 2.0", "version 2.1", "v2"]),
+    "MIT": ([["mit", "granted free"]], ["no attribution", "mit 0", "or organization"]),
+    "MPL-2.0": ([["mozilla", "mpl"], ["2.0", "v2.0", "v2", "version 2", "mpl 2"]], ["1.0", "1.1"]),
+}
+# The BSD licences begin alike and differ in the conditions, which may follow on lines of their own.
+CONDITIONS_FOLLOW = "(?i)redistribution and use in source and binary forms"
+CONDITION_LINES = 20
 ORDINARY = "ordinary"
 SAMPLE_PARAGRAPHS = 20_000
 LEAST_ALIKE = 0.6
@@ -62,8 +85,11 @@ def paragraph_terms(paragraph: Column) -> Column:
 
 
 def _paragraphs(docs: DataFrame) -> DataFrame:
+    """Each line with letters, and in ``conditions`` the lines after it where they tell its licence."""
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("[A-Za-z]"))
-    return docs.select("doc_id", F.posexplode(lines).alias("paragraph", "line"))
+    told = bound(lines, lambda lines: F.transform(lines, lambda line, i: F.struct(line.alias("line"), F.when(
+        line.rlike(CONDITIONS_FOLLOW), F.array_join(F.slice(lines, i + 2, CONDITION_LINES), " ")).alias("conditions"))))
+    return docs.select("doc_id", F.posexplode(told).alias("paragraph", "told")).select("doc_id", "paragraph", "told.*")
 
 
 class LicenceModel:
@@ -73,12 +99,11 @@ class LicenceModel:
         self.terms, self.classes, self.names, self.least = terms, classes, names, least
 
     def scored(self, paragraphs: DataFrame) -> DataFrame:
-        """``paragraphs(terms, ...)`` with the likeliest ``family``, its ``probability``, and that of ordinary text."""
+        """``paragraphs(terms, ...)`` with the likeliest ``family``, and the ``probability`` of any licence at all."""
         out = self.classes.transform(self.terms.transform(paragraphs)).withColumn("p", vector_to_array("probability"))
         best = F.array_max(F.slice("p", 2, len(self.names) - 1))
         family = F.element_at(F.array(*[F.lit(n) for n in self.names]), F.array_position("p", best).cast("int"))
-        return out.select(*paragraphs.columns, family.alias("family"), best.alias("probability"),
-                          F.col("p")[0].alias("ordinary"))
+        return out.select(*paragraphs.columns, family.alias("family"), (1 - F.col("p")[0]).alias("probability"))
 
 
 def fit_licences(docs: DataFrame, sample: int = SAMPLE_PARAGRAPHS) -> LicenceModel:
@@ -116,17 +141,27 @@ def find_licences(docs: DataFrame, model: LicenceModel | None = None) -> DataFra
     """``(doc_id, paragraph, family, probability, alike)`` for every paragraph of ``docs(doc_id, text)`` with a licence.
 
     ``paragraph`` counts the text's lines with letters from 0.  ``alike`` is the share of the nearest notice's terms
-    that the paragraph holds.  Below ``LEAST_ALIKE`` the family is ``unknown``.  A NULL or empty text has no rows.
+    that the paragraph holds.  Below ``LEAST_ALIKE``, or where ``TELLING_TERMS`` speak for another licence, the family is
+    ``unknown``.  ``probability`` is that of any licence.  A NULL or empty text has no rows.
     """
     model = model or fit_licences(docs)
-    rows = _paragraphs(docs).select("doc_id", "paragraph", paragraph_terms(F.col("line")).alias("terms"))
-    found = model.scored(rows).where((F.col("probability") >= model.least) & (F.col("probability") > F.col("ordinary")))
+    rows = _paragraphs(docs).select("doc_id", "paragraph", "conditions", paragraph_terms(F.col("line")).alias("terms"))
+    found = model.scored(rows).where(F.col("probability") >= model.least)
 
     def share(text: str) -> Column:
         notice = paragraph_terms(F.lit(text))
         return F.size(F.array_intersect("terms", notice)) / F.size(notice)
     alike = reduce(lambda rest, family: F.when(F.col("family") == family, F.greatest(
         F.lit(0.0), *[share(text) for text in NOTICES[family]])).otherwise(rest), NOTICES, F.lit(0.0))
-    return found.withColumn("alike", alike).select(
-        "doc_id", "paragraph", F.when(F.col("alike") >= LEAST_ALIKE, F.col("family")).otherwise("unknown").alias("family"),
+    told = F.when(F.col("conditions").isNull(), F.col("terms")).otherwise(
+        F.concat("terms", paragraph_terms(F.col("conditions"))))
+
+    def agrees(family: str) -> Column:
+        needed, barred = TELLING_TERMS[family]
+        return reduce(Column.__and__, [F.arrays_overlap("told", F.lit(terms)) for terms in needed],
+                      ~F.arrays_overlap("told", F.lit(barred)))
+    confirmed = (F.col("alike") >= LEAST_ALIKE) & reduce(
+        Column.__or__, [(F.col("family") == family) & agrees(family) for family in NOTICES])
+    return found.select("*", alike.alias("alike"), told.alias("told")).select(
+        "doc_id", "paragraph", F.when(confirmed, F.col("family")).otherwise("unknown").alias("family"),
         "probability", "alike")

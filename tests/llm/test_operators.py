@@ -206,6 +206,26 @@ def test_licences_are_found_and_ordinary_text_is_not(spark):
     assert found == {(0, 2, "MIT"), (1, 0, "Apache-2.0")}
 
 
+def test_relatives_of_known_licences_are_unknown(spark):
+    rng = random.Random(16)
+    gpl = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General"
+           " Public License as published by the Free Software Foundation, either version {} of the License, or any later"
+           " version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
+           " the following conditions are met:\n1. Keep this notice.\n2. Repeat this notice.")
+    cc = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    notices = {
+        gpl.format("", 3): "GPL-3.0", gpl.format("", 2): "unknown", gpl.format("Lesser ", 3): "unknown",
+        gpl.format("Affero ", 3): "unknown", bsd: "unknown", "Released under the BSD 2-Clause License.": "unknown",
+        f"{bsd}\n3. Neither the name of the holder may be used.": "BSD-3-Clause", cc.format(""): "CC-BY-4.0",
+        cc.format("-NoDerivatives"): "unknown", cc.format("-NonCommercial"): "CC-BY-NC-4.0",
+        "Licensed under CC BY-ND 4.0.": "unknown", "Licensed under the Eclipse Public License, version 2.0.": "unknown",
+        "This work is released under the terms of the Artistic License.": "unknown"}
+    texts = [*notices, *(sentence(rng, 40) + "." for _ in range(200))]
+    found = {r.doc_id: r.family for r in licences.find_licences(documents(spark, texts)).where("paragraph = 0").collect()}
+    assert found == dict(enumerate(notices.values()))
+
+
 def test_surrogates_keep_format_identity_and_distinctness(spark):
     # Personal data made up for the test.
     text = "Mr. John Smith (a.b@mail.example.com) and Mrs Anna Smith, 4111 1111 1111 1111, 10.0.0.1; A.B@mail.example.com"
