@@ -162,7 +162,7 @@ def test_passages_keep_one_copy_even_where_words_are_inserted(spark):
 
 def test_phrases_shared_with_different_documents_are_no_passage(spark):
     rng = random.Random(13)
-    phrases = [sentence(rng, 15) for _ in range(6)]
+    phrases = [sentence(rng, 15) for _ in range(300)]
     texts = [" ".join(phrases), *(f"{sentence(rng, 30)} {phrase} {sentence(rng, 30)}" for phrase in phrases)]
     found = by_id(passages.drop_repeated_passages(documents(spark, texts)))
     assert {i: (r.text, r.n_repeated) for i, r in found.items()} == {i: (text, 0) for i, text in enumerate(texts)}
