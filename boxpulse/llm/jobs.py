@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from boxpulse.llm import (decontamination, languages, licences, line_rules, mixing, near_duplicates, passages, sharding,
-                          site_lines, surrogates)
+from boxpulse.llm import (decontamination, languages, licences, line_rules, mixing, near_duplicates, nearest, passages,
+                          sharding, site_lines, surrogates)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -64,3 +65,9 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
     """The documents without later copies of passages that several documents share."""
     return passages.drop_repeated_passages(_table(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str, every: int = 50) -> DataFrame:
+    """The five vectors with the highest inner products for each vector whose id ``every`` divides, among all vectors."""
+    rows = _table(spark, root, "embeddings").withColumnRenamed("embedding", "vector")
+    return nearest.nearest_rows(rows.where(F.col("vec_id") % every == 0), rows)
