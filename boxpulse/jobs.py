@@ -298,19 +298,19 @@ def kpi_history_backfill(spark: SparkSession, root: str, first: dt.date = SERIES
                          last: dt.date = SERIES_LAST) -> DataFrame:
     """Rebuild the period KPIs at the end of every day and store them as one snapshot per day.
 
-    The snapshots are a Parquet folder partitioned by day under the shared
-    checkpoint folder; the returned rows are read back from it.
+    The snapshots are a table partitioned by day under the shared checkpoint
+    folder; days outside the range stay as stored.
     """
     from boxpulse.plans import series
-    from boxpulse.plans.snapshots import write_partitioned
+    from boxpulse.schemas import struct_of
     from boxpulse.session import path_key, work_path
+    from boxpulse.store import VersionedTable
     rows = series.history_backfill(_src(spark, root), first, last)
-    path = work_path(spark, "kpi_history", path_key(root))
-    write_partitioned(rows, path, ["day"], dynamic=True)
-    return (spark.read.parquet(path)
-            .select(F.col("day").cast("date").alias("day"), "market", "segment", "metric", "period", "measure",
-                    "value")
-            .where(F.col("day").between(F.lit(first), F.lit(last))))
+    table = VersionedTable(spark, work_path(spark, "kpi_history", path_key(root)), struct_of(
+        "day date, market string, segment string, metric string, period string, measure string, value bigint"), ["day"])
+    with table.claimed():
+        version = table.write(rows)
+    return table.read(version, wanted=lambda p: str(first) <= p["day"] <= str(last))
 
 
 def late_row_audit(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
@@ -377,9 +377,7 @@ def _stored_kpis(spark: SparkSession, root: str, as_of: dt.datetime, rules: KpiR
     from boxpulse.plans import snapshots
     path = snapshot_path(spark, root)
     rows = kpi.kpi_table(_src(spark, root), as_of, rules)
-    with snapshots.exclusive_run(spark, path + "_claims"):
-        snapshots.write_snapshot(rows, path)
-    return snapshots.read_snapshot(spark, path)
+    return snapshots.write_snapshot(rows, path)
 
 
 def refresh_tick(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
@@ -428,30 +426,35 @@ def multi_market_scan(spark: SparkSession, root: str, markets: tuple[str, ...] |
 
 def validate_sources(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Count rule failures per table and rule; failing rows go to a quarantine folder by table."""
-    from boxpulse.plans.snapshots import write_partitioned
+    from boxpulse.schemas import struct_of
     from boxpulse.session import path_key, work_path
     from boxpulse.sources import quality
+    from boxpulse.store import VersionedTable
     result = quality.validate(_src(spark, root), as_of)
-    # failing rows can be many and one rule may catch most of them: no clustering, each task writes its own rows
-    path = work_path(spark, "quarantine", path_key(root))
-    write_partitioned(result.quarantine, path, ["table", "rule"], dynamic=False, cluster=False)
-    return result.summary(spark.read.schema("row string, table string, rule string").parquet(path))
+    table = VersionedTable(spark, work_path(spark, "quarantine", path_key(root)),
+                           struct_of("row string, table string, rule string"), ["table", "rule"])
+    with table.claimed():
+        # failing rows can be many and one rule may catch most of them: no clustering, each task writes its own rows
+        version = table.write(result.quarantine, replaced=lambda p: True, cluster=False)
+    return result.summary(table.read(version))
 
 
 def dedupe_source_rows(spark: SparkSession, root: str) -> DataFrame:
     """Write each duplicate-prone table without its exact repeats and report the copies removed."""
+    from boxpulse.schemas import schema_of
     from boxpulse.session import path_key, work_path
     from boxpulse.sources import quality
+    from boxpulse.store import VersionedTable
     s = _src(spark, root)
     parts = []
-    for table in quality.DUPLICATE_PRONE:
-        path = work_path(spark, "deduplicated", path_key(root), table)
-        quality.deduplicate(s.table(table)).write.mode("overwrite").parquet(path)
-        kept = spark.read.parquet(path)
-        counts = (s.table(table).select(F.lit(1).alias("stored"), F.lit(0).alias("kept"))
+    for name in quality.DUPLICATE_PRONE:
+        table = VersionedTable(spark, work_path(spark, "deduplicated", path_key(root), name), schema_of(name))
+        with table.claimed():
+            kept = table.read(table.write(quality.deduplicate(s.table(name)), replaced=lambda p: True))
+        counts = (s.table(name).select(F.lit(1).alias("stored"), F.lit(0).alias("kept"))
                   .unionByName(kept.select(F.lit(0).alias("stored"), F.lit(1).alias("kept")))
                   .agg(F.sum("stored").cast("bigint").alias("rows"), F.sum("kept").cast("bigint").alias("distinct_rows")))
-        parts.append(counts.select(F.lit(table).alias("table"), "rows", "distinct_rows",
+        parts.append(counts.select(F.lit(name).alias("table"), "rows", "distinct_rows",
                                    (F.col("rows") - F.col("distinct_rows")).alias("removed")))
     return _union(parts)
 

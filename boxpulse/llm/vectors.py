@@ -47,15 +47,16 @@ def in_blocks(rows: DataFrame, key: str, like: str | None = None) -> tuple[DataF
 
     A value of ``like`` that many rows share fills several blocks.  Small tables have a block for each core.
     """
-    like = like or "all"
-    rows = rows if like in rows.columns else rows.withColumn(like, F.lit(0))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores, code = rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(key)
+    if like is None:
+        blocks = max(cores, rows.count() // BLOCK_VECTORS + 1)
+        return rows.withColumn("block", F.pmod(code, F.lit(blocks)).cast("int")), blocks
     counts = stored(rows.groupBy(like).agg(F.count("*").alias("n")))
-    size = min(BLOCK_VECTORS, max(1, (counts.agg(F.sum("n")).first()[0] or 0) // cores + 1))
+    size = min(BLOCK_VECTORS, (counts.agg(F.sum("n")).first()[0] or 0) // cores + 1)
     parts = counts.withColumn("parts", F.ceil(F.col("n") / size))
     earlier = Window.orderBy(like).rowsBetween(Window.unboundedPreceding, -1)
     parts = stored(parts.select(like, "parts", F.coalesce(F.sum("parts").over(earlier), F.lit(0)).alias("first")))
-    block = (F.col("first") + F.pmod(F.xxhash64(key), "parts")).cast("int")
+    block = (F.col("first") + F.pmod(code, "parts")).cast("int")
     blocks = parts.agg(F.sum("parts")).first()[0] or 0
     return rows.join(small_side(parts), like).withColumn("block", block).drop(like, "parts", "first"), int(blocks)
 

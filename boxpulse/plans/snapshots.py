@@ -1,26 +1,23 @@
 """The stored KPI snapshot and the jobs that refresh it.
 
-The snapshot is a Parquet folder partitioned by ``market`` and ``period``.
-Refreshes recompute one tier of periods and replace exactly those partitions
-(dynamic partition overwrite), so the tiers can run on their own schedules:
+The snapshot is partitioned by ``market`` and ``period``.  Refreshes recompute
+one tier of periods and replace exactly those partitions, so the tiers can run
+on their own schedules:
 
 * ``tick``    every 5 minutes: ``now``, ``today`` and ``this_month``;
 * ``daily``   after midnight: ``yesterday``;
 * ``monthly`` on the 1st: ``last_month``;
-* ``boot``    on start or restart: every period, replacing the whole folder,
+* ``boot``    on start or restart: every period, replacing the whole snapshot,
   which also re-counts late rows that closed periods missed.
 
-Runs of one snapshot never overlap: each run holds a claim in a folder beside
-it for its duration, and a run that finds another live claim stops.
+Every refresh makes a new version (``boxpulse.store``): rows once returned can
+be read after later refreshes, and a crash leaves the values of the last run.
+Runs of one snapshot never overlap.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import threading
-import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +27,7 @@ from boxpulse.plans.kpi import KPI_COLUMNS, KpiRules, kpi_rows
 from boxpulse.schemas import KPI_KEY, kpi_schema
 from boxpulse.session import checkpoint_root
 from boxpulse.sources import SourceSet
+from boxpulse.store import VersionedTable
 
 TIERS: dict[str, tuple[str, ...]] = {
     "tick": ("now", "today", "this_month"),
@@ -39,100 +37,25 @@ TIERS: dict[str, tuple[str, ...]] = {
 }
 
 
-class RunInProgress(RuntimeError):
-    """Another run on the same snapshot holds its claim."""
-
-
 class RepeatedKeys(ValueError):
     """An update holds one KPI key more than once."""
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_path(spark, path)
-    return bool(fs.exists(p))
-
-
-@contextmanager
-def exclusive_run(spark: SparkSession, folder: str, stale_after: dt.timedelta = dt.timedelta(minutes=10)) -> Iterator[None]:
-    """Hold a claim in ``folder`` for the duration of a run, or raise ``RunInProgress``.
-
-    Each run creates a claim file of its own and goes on only if no other live
-    claim is there, so of two runs at least one sees the other; two that start
-    in the same instant may both stop.  A run touches its claim again
-    throughout, however long it takes, and claims of crashed runs age out after
-    ``stale_after``.  Ages are differences of the file system's own times, so
-    the clocks of the machines do not matter.  A run removes only its own claim.
-    """
-    fs, base = _hadoop_path(spark, folder)
-    fs.mkdirs(base)
-    mine = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base, uuid.uuid4().hex)
-    done = threading.Event()
-
-    def touch() -> None:
-        fs.create(mine, True).close()
-
-    def keep_alive() -> None:
-        while not done.wait(stale_after.total_seconds() / 10):
-            touch()
-
-    renewal = threading.Thread(target=keep_alive, daemon=True)
-    touch()
-    try:
-        now = fs.getFileStatus(mine).getModificationTime()
-        if any(s.getPath().getName() != mine.getName()
-               and now - s.getModificationTime() < stale_after.total_seconds() * 1000 for s in fs.listStatus(base)):
-            raise RunInProgress(f"another run on {folder} has not finished")
-        renewal.start()
-        yield
-    finally:
-        done.set()
-        if renewal.is_alive():
-            renewal.join()
-        fs.delete(mine, False)
-
-
-def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], dynamic: bool = True,
-                      cluster: bool = True) -> None:
-    """Write Parquet partitioned by ``partition_by``.
-
-    ``dynamic`` replaces only the partitions present in ``df`` and keeps the
-    rest; otherwise the folder is replaced as a whole.  Rows are first
-    clustered by the partition columns so each partition gets one file.  The
-    number of clusters is stated, so adaptive execution does not merge a small
-    result into one task that then writes every partition folder in turn.
-    Clustering sends each partition value to one task, which suits small
-    results (snapshots, series); for large outputs where one value may hold
-    much of the data, pass ``cluster=False`` and every task writes its own
-    rows of each value.
-    """
-    if cluster:
-        df = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *partition_by)
-    (df.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-     .partitionBy(*partition_by).parquet(path))
-
-
-def empty_kpi(spark: SparkSession) -> DataFrame:
-    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in kpi_schema().fields])
+def snapshot_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The KPI rows stored at ``path`` (``market, segment, metric, period, measure, value, as_of``)."""
+    return VersionedTable(spark, path, kpi_schema(), ["market", "period"])
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The stored KPI rows (``market, segment, metric, period, measure, value, as_of``)."""
-    if not path_exists(spark, path):
-        return empty_kpi(spark)
-    df = spark.read.parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in kpi_schema().fields])
+    """The KPI rows that the newest version holds."""
+    return snapshot_table(spark, path).read()
 
 
-def write_snapshot(kpi: DataFrame, path: str) -> None:
-    """Replace the (market, period) partitions present in ``kpi``; keep the others."""
-    write_partitioned(kpi.select(*kpi_schema().names), path, ["market", "period"], dynamic=True)
+def write_snapshot(kpi: DataFrame, path: str) -> DataFrame:
+    """Replace the (market, period) partitions present in ``kpi``, keep the others, and return all as stored."""
+    table = snapshot_table(kpi.sparkSession, path)
+    with table.claimed():
+        return table.read(table.write(kpi))
 
 
 def refresh(src: SourceSet, as_of: dt.datetime, tier: str, path: str, rules: KpiRules = KpiRules()) -> DataFrame:
@@ -150,12 +73,10 @@ def refresh(src: SourceSet, as_of: dt.datetime, tier: str, path: str, rules: Kpi
 
 def store_refresh(spark: SparkSession, rows: DataFrame, tier: str, path: str) -> DataFrame:
     """Replace a tier's periods in the snapshot at ``path`` by ``rows`` and return them as stored."""
-    with exclusive_run(spark, path.rstrip("/") + "_claims"):
-        if tier == "boot":
-            write_partitioned(rows.select(*kpi_schema().names), path, ["market", "period"], dynamic=False)
-        else:
-            write_snapshot(rows, path)
-    return read_snapshot(spark, path).where(F.col("period").isin(*TIERS[tier])).select(*KPI_COLUMNS)
+    table, periods = snapshot_table(spark, path), TIERS[tier]
+    with table.claimed():
+        version = table.write(rows, replaced=lambda p: tier == "boot" or p["period"] in periods)
+    return table.read(version, wanted=lambda p: p["period"] in periods).select(*KPI_COLUMNS)
 
 
 def upsert_kpi(spark: SparkSession, updates: DataFrame, path: str) -> DataFrame:
@@ -163,21 +84,15 @@ def upsert_kpi(spark: SparkSession, updates: DataFrame, path: str) -> DataFrame:
 
     New keys are inserted, existing keys take the new value and as_of, keys
     only stored are kept.  An update holding a key twice fails the job before
-    anything is written.  The updates are computed once; the merge is materialised in the shared checkpoint
-    folder first, so the table can be replaced while the merge read it.
+    anything is written.  The updates are computed once.
     """
-    key = list(KPI_KEY)
     checkpoint_root(spark)
     updates = updates.select(*kpi_schema().names).checkpoint()
-    repeated = updates.groupBy(*key).count().where(F.col("count") > 1)
-    if not repeated.isEmpty():
+    if not updates.groupBy(*KPI_KEY).count().where("count > 1").isEmpty():
         raise RepeatedKeys("the update holds some KPI keys more than once")
-    with exclusive_run(spark, path.rstrip("/") + "_claims"):
-        if path_exists(spark, path):
-            stored = spark.read.parquet(path).select(*kpi_schema().names)
-            merged = stored.join(updates.select(*key), key, "left_anti").unionByName(updates)
-            merged = merged.checkpoint(eager=True)
-        else:
-            merged = updates
-        merged.repartition(1).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*kpi_schema().names)
+    table = snapshot_table(spark, path)
+    with table.claimed():
+        either = table.read().withColumn("fresh", F.lit(False)).unionByName(updates.withColumn("fresh", F.lit(True)))
+        merged = either.groupBy(*KPI_KEY).agg(F.max_by(F.struct("value", "as_of"), "fresh").alias("row"))
+        version = table.write(merged.select(*KPI_KEY, "row.*"), replaced=lambda p: True)
+    return table.read(version)

@@ -11,6 +11,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from boxpulse import store
 from boxpulse.plans import kpi, snapshots
 from tests.conftest import data_dir, rows_of
 from tests.helpers import AS_OF, sources
@@ -57,30 +58,30 @@ def test_boot_replaces_everything(spark, src):
 
 def test_overlapping_runs_are_refused(spark, src):
     path = fresh_path(spark, "snapshot")
-    with snapshots.exclusive_run(spark, path + "_claims"):
-        with pytest.raises(snapshots.RunInProgress):
+    with snapshots.snapshot_table(spark, path).claimed():
+        with pytest.raises(store.RunInProgress):
             snapshots.refresh(src, AS_OF, "tick", path)
     snapshots.refresh(src, AS_OF, "tick", path)
 
 
 def test_a_long_run_keeps_its_claim(spark):
     folder, limit = fresh_path(spark, "claims"), dt.timedelta(seconds=2)
-    with snapshots.exclusive_run(spark, folder, limit):
+    with store.exclusive_run(spark, folder, limit):
         time.sleep(3)
-        with pytest.raises(snapshots.RunInProgress):
-            with snapshots.exclusive_run(spark, folder, limit):
+        with pytest.raises(store.RunInProgress):
+            with store.exclusive_run(spark, folder, limit):
                 pass
 
 
 def test_the_claim_of_a_crashed_run_ages_out(spark):
     folder = fresh_path(spark, "claims")
-    fs, left = snapshots._hadoop_path(spark, folder + "/left-by-a-crash")
+    fs, left = store.hadoop_path(spark, folder + "/left-by-a-crash")
     fs.create(left).close()
-    with pytest.raises(snapshots.RunInProgress):
-        with snapshots.exclusive_run(spark, folder):
+    with pytest.raises(store.RunInProgress):
+        with store.exclusive_run(spark, folder):
             pass
     time.sleep(1.5)
-    with snapshots.exclusive_run(spark, folder, dt.timedelta(seconds=1)):
+    with store.exclusive_run(spark, folder, dt.timedelta(seconds=1)):
         pass
 
 
@@ -122,4 +123,21 @@ def test_upsert_inserts_updates_keeps_and_rejects_repeats(spark):
     assert rows_of(snapshots.upsert_kpi(spark, update, path)) == first
     with pytest.raises(snapshots.RepeatedKeys):
         snapshots.upsert_kpi(spark, update.unionByName(update), path)
-    assert len(spark.read.parquet(path).collect()) == 50
+    assert rows_of(merged) == rows_of(snapshots.read_snapshot(spark, path)) == first
+
+
+def test_upserts_of_real_tables_repeat(spark):
+    from boxpulse import jobs
+    root = data_dir("sf0.001")
+    runs = [jobs.kpi_snapshot_upsert(spark, root) for _ in range(3)]
+    later = jobs.kpi_snapshot_upsert(spark, root, AS_OF + dt.timedelta(days=1))
+    first = rows_of(runs[0])
+    assert len(first) == 97 and all(rows_of(run) == first for run in runs)
+    assert {r.as_of for r in later.collect()} == {AS_OF + dt.timedelta(days=1)}
+
+
+def test_tables_for_two_dates_can_both_be_read(spark):
+    from boxpulse import jobs
+    root, day = data_dir("sf0.001"), dt.timedelta(days=1)
+    first, second = jobs.kpi_table(spark, root), jobs.kpi_table(spark, root, AS_OF - day)
+    assert {r.as_of for r in first.collect()} == {AS_OF} and {r.as_of for r in second.collect()} == {AS_OF - day}
