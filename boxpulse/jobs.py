@@ -485,38 +485,46 @@ def stream_waitlist_joins(spark: SparkSession, root: str, as_of: dt.datetime = D
     from boxpulse.streaming import queries
     state, checkpoint = _stream_paths(spark, "waitlist_joins", root)
     _drain(queries.start_waitlist_joins(spark, _src(spark, root).locations["invitations"], state, checkpoint))
-    return queries.distinct_result(spark, state, "email", as_of)
+    return queries.waitlist_joins_result(spark, state, as_of)
 
 
 def stream_cancellations(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     from boxpulse.streaming import queries
     s = _src(spark, root)
     state, checkpoint = _stream_paths(spark, "cancellations", root)
-    _drain(queries.start_cancellations(spark, s.locations["sub_cancellations"], s.subscriptions, state, checkpoint))
-    return queries.distinct_result(spark, state, "subscription_id", as_of, key_type="bigint")
+    _drain(queries.start_cancellations(spark, s.locations["sub_cancellations"], lambda: s.reread().subscriptions, state,
+                                       checkpoint))
+    return queries.cancellations_result(spark, state, as_of, s.reread().subscriptions)
 
 
 def stream_net_suspensions(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     from boxpulse.streaming import queries
     state, checkpoint = _stream_paths(spark, "net_suspensions", root)
     _drain(queries.start_net_suspensions(spark, _src(spark, root).locations["ledger_history"], state, checkpoint))
-    return queries.net_result(spark, state, "profile_id", as_of, markets=LedgerRules().markets)
+    return queries.net_suspensions_result(spark, state, as_of)
 
 
 def stream_net_cancellations(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     from boxpulse.streaming import queries
     s = _src(spark, root)
     state, checkpoint = _stream_paths(spark, "net_cancellations", root)
-    _drain(queries.start_net_cancellations(spark, s.locations["fr_history"], s.fr_lines, state, checkpoint))
-    return queries.net_result(spark, state, "order_id", as_of)
+    _drain(queries.start_net_cancellations(spark, s.locations["fr_history"], lambda: s.reread().fr_lines, state,
+                                           checkpoint))
+    return queries.net_cancellations_result(spark, state, as_of, s.reread().fr_lines)
 
 
-def stream_kpi_refresh(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Run the tick as a stream over all available source files; return the snapshot's tick rows."""
+def stream_kpi_refresh(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                       rules: KpiRules = KpiRules()) -> DataFrame:
+    """Run the tick as a stream over all available source files; return the snapshot's tick rows.
+
+    If no file is new but the snapshot stands at another ``as_of``, it is refreshed all the same.
+    """
     from boxpulse.plans import snapshots
     from boxpulse.streaming import queries
     _, checkpoint = _stream_paths(spark, "kpi_refresh", root)
-    path = snapshot_path(spark, root)
-    _drain(queries.start_kpi_refresh(_src(spark, root), root, path, checkpoint, as_of, trigger=None))
-    return (snapshots.read_snapshot(spark, path).where(F.col("period").isin(*snapshots.TIERS["tick"]))
-            .select(*kpi.KPI_COLUMNS))
+    path, src = snapshot_path(spark, root), _src(spark, root)
+    _drain(queries.start_kpi_refresh(src, root, path, checkpoint, as_of, trigger=None, rules=rules))
+    tick = snapshots.read_snapshot(spark, path).where(F.col("period").isin(*snapshots.TIERS["tick"]))
+    if {r.as_of for r in tick.select("as_of").distinct().collect()} != {as_of}:
+        return snapshots.refresh(src.reread(), as_of, "tick", path, rules)
+    return tick.select(*kpi.KPI_COLUMNS)
