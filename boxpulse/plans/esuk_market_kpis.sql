@@ -1,116 +1,7 @@
 -- Every ES and UK tile value at as_of 2027-01-10 12:00:00 (34 rows).
-WITH eu_live AS (SELECT market, sum(value) AS value FROM (
--- Live ES and UK subscriptions per market and state (union of per-state queries).
-WITH settled AS (
-    SELECT market, subscription_id, upper(box_sku) AS sku FROM ledger_boxes
-    WHERE lower(payment_status) IN ('paid_at', 'paid_at_time_of_order')),
-hist AS (SELECT DISTINCT history_id, market, profile_id, action, created_at FROM ledger_history),
-balance AS (
-    SELECT market, profile_id,
-           sum(CASE WHEN lower(action) = 'suspend' THEN -1 WHEN lower(action) = 'reactivate' THEN 1 END) AS bal
-    FROM hist WHERE lower(action) IN ('suspend', 'reactivate') AND profile_id IS NOT NULL
-    GROUP BY market, profile_id),
-rec AS (
-    SELECT s.market, s.subscription_id, s.duration FROM ledger_subs s
-    LEFT JOIN balance b ON b.market = s.market AND b.profile_id = s.profile_id
-    WHERE s.market IN ('es', 'uk') AND s.duration < 0 AND (b.bal IS NULL OR b.bal >= 0)),
-cur AS (
-    SELECT r.market, r.subscription_id, r.duration, 'current' AS state, CAST(0 AS BIGINT) AS boxes FROM rec r
-    WHERE EXISTS (SELECT 1 FROM settled x WHERE x.market = r.market AND x.subscription_id = r.subscription_id
-                  AND x.sku = 'BOX-2701')),
-nxt AS (
-    SELECT r.market, r.subscription_id, r.duration, 'next' AS state, CAST(0 AS BIGINT) AS boxes FROM rec r
-    WHERE EXISTS (SELECT 1 FROM settled x WHERE x.market = r.market AND x.subscription_id = r.subscription_id
-                  AND x.sku = 'BOX-2702')
-      AND NOT EXISTS (SELECT 1 FROM settled x WHERE x.market = r.market AND x.subscription_id = r.subscription_id
-                      AND x.sku = 'BOX-2701')),
-prog AS (
-    SELECT s.market, s.subscription_id, s.duration, 'in_progress' AS state, CAST(count(*) AS BIGINT) AS boxes
-    FROM ledger_subs s JOIN ledger_boxes b ON b.market = s.market AND b.subscription_id = s.subscription_id
-    WHERE s.market IN ('es', 'uk') AND s.duration > 0 AND lower(b.payment_status) LIKE 'paid%'
-      AND lower(b.shipping_status) IN ('shipping', 'shipped')
-    GROUP BY s.market, s.subscription_id, s.duration
-    HAVING count(*) < s.duration),
-unstarted AS (
-    SELECT s.market, s.subscription_id, s.duration, 'not_started' AS state, CAST(count(*) AS BIGINT) AS boxes
-    FROM ledger_subs s JOIN ledger_boxes b ON b.market = s.market AND b.subscription_id = s.subscription_id
-    WHERE s.market IN ('es', 'uk') AND s.duration > 0 AND lower(b.payment_status) LIKE 'paid%'
-      AND NOT EXISTS (SELECT 1 FROM ledger_boxes z WHERE z.market = s.market AND z.subscription_id = s.subscription_id
-                      AND lower(z.shipping_status) IN ('shipping', 'shipped'))
-    GROUP BY s.market, s.subscription_id, s.duration
-    HAVING count(*) < s.duration),
-cohort AS (
-    SELECT * FROM cur UNION SELECT * FROM nxt UNION SELECT * FROM prog UNION SELECT * FROM unstarted),
-markets(market) AS (VALUES ('es'), ('uk')),
-states(state) AS (VALUES ('current'), ('next'), ('in_progress'), ('not_started')),
-counts AS (SELECT market, state, count(*) AS n FROM cohort GROUP BY 1, 2)
-SELECT m.market, s.state, CAST(coalesce(c.n, 0) AS BIGINT) AS value
-FROM markets m CROSS JOIN states s LEFT JOIN counts c ON c.market = m.market AND c.state = s.state
-) GROUP BY market),
-eu_new AS (
--- New ES and UK subscriptions per period; a gift once per distinct card on the selling order.
-WITH periods(period, lo, hi) AS (VALUES
-    ('today', TIMESTAMP '2027-01-10 00:00:00', TIMESTAMP '2027-01-11 00:00:00'),
-    ('yesterday', TIMESTAMP '2027-01-09 00:00:00', TIMESTAMP '2027-01-10 00:00:00'),
-    ('this_month', TIMESTAMP '2027-01-01 00:00:00', TIMESTAMP '2027-02-01 00:00:00'),
-    ('last_month', TIMESTAMP '2026-12-01 00:00:00', TIMESTAMP '2027-01-01 00:00:00')),
-markets(market) AS (VALUES ('es'), ('uk')),
-measures(measure) AS (VALUES ('self'), ('gift')),
-cards AS (SELECT DISTINCT giftcard_id, market, order_id FROM giftcards WHERE order_id IS NOT NULL),
-joined AS (
-    SELECT s.market, s.created_at, c.giftcard_id
-    FROM ledger_subs s LEFT JOIN cards c ON c.market = s.market AND c.order_id = s.order_id
-    WHERE s.market IN ('es', 'uk')),
-counts AS (
-    SELECT j.market, p.period, CASE WHEN j.giftcard_id IS NULL THEN 'self' ELSE 'gift' END AS measure, count(*) AS n
-    FROM joined j JOIN periods p ON j.created_at >= p.lo AND j.created_at < p.hi
-    GROUP BY 1, 2, 3)
-SELECT m.market, p.period, x.measure, CAST(coalesce(c.n, 0) AS BIGINT) AS value
-FROM markets m CROSS JOIN periods p CROSS JOIN measures x
-LEFT JOIN counts c ON c.market = m.market AND c.period = p.period AND c.measure = x.measure
-),
-eu_orders AS (
--- ES and UK orders per period holding an item other than the market's own box or a gift card.
-WITH periods(period, lo, hi) AS (VALUES
-    ('today', TIMESTAMP '2027-01-10 00:00:00', TIMESTAMP '2027-01-11 00:00:00'),
-    ('yesterday', TIMESTAMP '2027-01-09 00:00:00', TIMESTAMP '2027-01-10 00:00:00'),
-    ('this_month', TIMESTAMP '2027-01-01 00:00:00', TIMESTAMP '2027-02-01 00:00:00'),
-    ('last_month', TIMESTAMP '2026-12-01 00:00:00', TIMESTAMP '2027-01-01 00:00:00')),
-markets(market) AS (VALUES ('es'), ('uk')),
-o AS (
-    SELECT DISTINCT market, order_id, created_at FROM shop_orders
-    WHERE market IN ('es', 'uk') AND lower(status) IN ('processing', 'pending', 'complete', 'closed')
-      AND EXISTS (SELECT 1 FROM shop_items i WHERE i.market = shop_orders.market AND i.order_id = shop_orders.order_id
-                  AND i.sku IS NOT NULL AND NOT starts_with(lower(i.sku), lower(i.market) || '-jbx')
-                  AND NOT starts_with(lower(i.sku), 'giftcard'))),
-counts AS (
-    SELECT o.market, p.period, count(*) AS n FROM o JOIN periods p ON o.created_at >= p.lo AND o.created_at < p.hi
-    GROUP BY 1, 2)
-SELECT m.market, p.period, CAST(coalesce(c.n, 0) AS BIGINT) AS value
-FROM markets m CROSS JOIN periods p LEFT JOIN counts c ON c.market = m.market AND c.period = p.period
-),
-eu_cancel AS (
--- ES and UK profiles whose suspensions outnumber reactivations within each period.
-WITH periods(period, lo, hi) AS (VALUES
-    ('today', TIMESTAMP '2027-01-10 00:00:00', TIMESTAMP '2027-01-11 00:00:00'),
-    ('yesterday', TIMESTAMP '2027-01-09 00:00:00', TIMESTAMP '2027-01-10 00:00:00'),
-    ('this_month', TIMESTAMP '2027-01-01 00:00:00', TIMESTAMP '2027-02-01 00:00:00'),
-    ('last_month', TIMESTAMP '2026-12-01 00:00:00', TIMESTAMP '2027-01-01 00:00:00')),
-markets(market) AS (VALUES ('es'), ('uk')),
-hist AS (SELECT DISTINCT history_id, market, profile_id, action, created_at FROM ledger_history
-         WHERE market IN ('es', 'uk') AND lower(action) IN ('suspend', 'reactivate')),
-per AS (
-    SELECT h.market, p.period, h.profile_id,
-           sum(CASE WHEN lower(h.action) = 'suspend' THEN -1 ELSE 1 END) AS net
-    FROM hist h JOIN periods p ON h.created_at >= p.lo AND h.created_at < p.hi
-    GROUP BY 1, 2, 3),
-counts AS (SELECT market, period, count(*) FILTER (WHERE net < 0) AS n FROM per GROUP BY 1, 2)
-SELECT m.market, p.period, CAST(coalesce(c.n, 0) AS BIGINT) AS value
-FROM markets m CROSS JOIN periods p LEFT JOIN counts c ON c.market = m.market AND c.period = p.period
-),
-esuk_kpis AS (
-    SELECT market, 'women' AS segment, 'live_subscribers' AS metric, 'now' AS period, 'total' AS measure, value FROM eu_live
-    UNION ALL SELECT market, 'women', 'new_subscriptions', period, measure, value FROM eu_new
-    UNION ALL SELECT market, 'women', 'orders', period, 'total', value FROM eu_orders
-    UNION ALL SELECT market, 'women', 'cancellations', period, 'total', value FROM eu_cancel)
-SELECT market, segment, metric, period, measure, CAST(value AS BIGINT) AS value FROM esuk_kpis
+SELECT market, 'women' AS segment, metric, period, measure, CAST(value AS BIGINT) AS value FROM (
+    SELECT market, 'live_subscribers' AS metric, 'now' AS period, 'total' AS measure, sum(value) AS value
+    FROM ({live_subs_ledger}) GROUP BY market
+    UNION ALL SELECT market, 'new_subscriptions', period, measure, value FROM ({new_subs_by_giftcard})
+    UNION ALL SELECT market, 'orders', period, 'total', value FROM ({orders_excluding_skus})
+    UNION ALL SELECT market, 'cancellations', period, 'total', value FROM ({net_suspensions}))

@@ -1,20 +1,13 @@
--- Live FR subscription lines as the union of the three live states.
-WITH valid AS (SELECT * FROM fr_lines WHERE order_status_id IN (1, 3)),
-cur AS (
-    SELECT l.line_id, l.order_id, l.quantity, 'current' AS state, CAST(0 AS BIGINT) AS boxes FROM valid l
-    WHERE l.quantity < 0 AND upper(l.sub_active) = 'YES'
-      AND EXISTS (SELECT 1 FROM fr_line_boxes b WHERE b.line_id = l.line_id AND b.box_id = 25
-                  AND b.payment_status_id IS NOT NULL AND b.payment_status_id <> 7)),
-prog AS (
-    SELECT l.line_id, l.order_id, l.quantity, 'in_progress' AS state, CAST(count(*) AS BIGINT) AS boxes
-    FROM valid l JOIN fr_line_boxes b ON b.line_id = l.line_id
-    WHERE l.quantity > 0 AND b.shipping_status_id IN (4, 5)
-    GROUP BY l.line_id, l.order_id, l.quantity HAVING count(*) < l.quantity),
-unstarted AS (
-    SELECT l.line_id, l.order_id, l.quantity, 'not_started' AS state, CAST(count(*) AS BIGINT) AS boxes
-    FROM valid l JOIN fr_line_boxes b ON b.line_id = l.line_id
-    WHERE l.quantity > 0 AND upper(l.sub_active) = 'YES' AND b.shipping_status_id IN (1, 2)
-      AND NOT EXISTS (SELECT 1 FROM fr_line_boxes z WHERE z.line_id = l.line_id AND z.shipping_status_id IN (4, 5))
-    GROUP BY l.line_id, l.order_id, l.quantity HAVING count(*) < l.quantity),
-cohort AS (SELECT * FROM cur UNION SELECT * FROM prog UNION SELECT * FROM unstarted)
-SELECT line_id, order_id, quantity, state, boxes FROM cohort
+-- Live FR subscription lines: each is judged once, by what its boxes add up to.
+WITH tally AS (
+    SELECT line_id, count(*) FILTER (WHERE shipping_status_id IN (4, 5)) AS sent,
+           count(*) FILTER (WHERE shipping_status_id IN (1, 2)) AS unsent,
+           count(*) FILTER (WHERE box_id = 25 AND payment_status_id <> 7) > 0 AS paid_now
+    FROM fr_line_boxes GROUP BY line_id),
+judged AS (
+    SELECT line_id, order_id, quantity, coalesce(upper(sub_active) = 'YES', false) AS active, paid_now,
+           CASE WHEN quantity < 0 THEN 'current' WHEN sent > 0 THEN 'in_progress' ELSE 'not_started' END AS state,
+           CASE WHEN quantity < 0 THEN 0 WHEN sent > 0 THEN sent ELSE unsent END AS boxes
+    FROM fr_lines JOIN tally USING (line_id) WHERE order_status_id IN (1, 3))
+SELECT line_id, order_id, quantity, state, CAST(boxes AS BIGINT) AS boxes FROM judged
+WHERE (active OR state = 'in_progress') AND CASE state WHEN 'current' THEN paid_now ELSE boxes BETWEEN 1 AND quantity - 1 END

@@ -1,82 +1,7 @@
 -- Every FR tile value at as_of 2027-01-10 12:00:00 (17 rows).
-WITH fr_live AS (SELECT sum(value) AS value FROM (
--- Live FR subscription lines per state (union of per-state queries).
-WITH valid AS (SELECT * FROM fr_lines WHERE order_status_id IN (1, 3)),
-cur AS (
-    SELECT l.line_id, l.order_id, l.quantity, 'current' AS state, CAST(0 AS BIGINT) AS boxes FROM valid l
-    WHERE l.quantity < 0 AND upper(l.sub_active) = 'YES'
-      AND EXISTS (SELECT 1 FROM fr_line_boxes b WHERE b.line_id = l.line_id AND b.box_id = 25
-                  AND b.payment_status_id IS NOT NULL AND b.payment_status_id <> 7)),
-prog AS (
-    SELECT l.line_id, l.order_id, l.quantity, 'in_progress' AS state, CAST(count(*) AS BIGINT) AS boxes
-    FROM valid l JOIN fr_line_boxes b ON b.line_id = l.line_id
-    WHERE l.quantity > 0 AND b.shipping_status_id IN (4, 5)
-    GROUP BY l.line_id, l.order_id, l.quantity HAVING count(*) < l.quantity),
-unstarted AS (
-    SELECT l.line_id, l.order_id, l.quantity, 'not_started' AS state, CAST(count(*) AS BIGINT) AS boxes
-    FROM valid l JOIN fr_line_boxes b ON b.line_id = l.line_id
-    WHERE l.quantity > 0 AND upper(l.sub_active) = 'YES' AND b.shipping_status_id IN (1, 2)
-      AND NOT EXISTS (SELECT 1 FROM fr_line_boxes z WHERE z.line_id = l.line_id AND z.shipping_status_id IN (4, 5))
-    GROUP BY l.line_id, l.order_id, l.quantity HAVING count(*) < l.quantity),
-cohort AS (SELECT * FROM cur UNION SELECT * FROM prog UNION SELECT * FROM unstarted),
-states(state) AS (VALUES ('current'), ('in_progress'), ('not_started')),
-counts AS (SELECT state, count(*) AS n FROM cohort GROUP BY 1)
-SELECT s.state, CAST(coalesce(c.n, 0) AS BIGINT) AS value FROM states s LEFT JOIN counts c ON c.state = s.state
-)),
-fr_new AS (SELECT period, measure, sum(value) AS value FROM (
--- New FR subscription lines per period in the ten term by gift tiles.
-WITH periods(period, lo, hi) AS (VALUES
-    ('today', TIMESTAMP '2027-01-10 00:00:00', TIMESTAMP '2027-01-11 00:00:00'),
-    ('yesterday', TIMESTAMP '2027-01-09 00:00:00', TIMESTAMP '2027-01-10 00:00:00'),
-    ('this_month', TIMESTAMP '2027-01-01 00:00:00', TIMESTAMP '2027-02-01 00:00:00'),
-    ('last_month', TIMESTAMP '2026-12-01 00:00:00', TIMESTAMP '2027-01-01 00:00:00')),
-tiles(measure, quantity) AS (VALUES ('gift', 1), ('gift', 3), ('gift', 6), ('gift', 12),
-    ('self', 1), ('self', 3), ('self', 6), ('self', 12), ('self', -1), ('self', -12)),
-lines AS (
-    SELECT CASE WHEN gift_card_id <> 0 THEN 'gift' ELSE 'self' END AS measure, quantity, ordered_at
-    FROM fr_lines
-    WHERE order_status_id IN (1, 3) AND upper(type) = 'SUB' AND user_id <> 1 AND gift_card_id IS NOT NULL),
-counts AS (
-    SELECT p.period, t.measure, t.quantity, count(*) AS n
-    FROM lines l JOIN tiles t ON t.measure = l.measure AND t.quantity = l.quantity
-    JOIN periods p ON l.ordered_at >= p.lo AND l.ordered_at < p.hi
-    GROUP BY 1, 2, 3)
-SELECT p.period, t.measure, t.quantity, CAST(coalesce(c.n, 0) AS BIGINT) AS value
-FROM periods p CROSS JOIN tiles t
-LEFT JOIN counts c ON c.period = p.period AND c.measure = t.measure AND c.quantity = t.quantity
-) GROUP BY period, measure),
-fr_orders AS (
--- FR orders per period with a product line.
-WITH periods(period, lo, hi) AS (VALUES
-    ('today', TIMESTAMP '2027-01-10 00:00:00', TIMESTAMP '2027-01-11 00:00:00'),
-    ('yesterday', TIMESTAMP '2027-01-09 00:00:00', TIMESTAMP '2027-01-10 00:00:00'),
-    ('this_month', TIMESTAMP '2027-01-01 00:00:00', TIMESTAMP '2027-02-01 00:00:00'),
-    ('last_month', TIMESTAMP '2026-12-01 00:00:00', TIMESTAMP '2027-01-01 00:00:00')),
-counts AS (
-    SELECT p.period, count(DISTINCT l.order_id) AS n
-    FROM fr_lines l JOIN periods p ON l.ordered_at >= p.lo AND l.ordered_at < p.hi
-    WHERE l.order_status_id IN (1, 3) AND upper(l.type) = 'PROD'
-    GROUP BY 1)
-SELECT p.period, CAST(coalesce(c.n, 0) AS BIGINT) AS value FROM periods p LEFT JOIN counts c ON c.period = p.period
-),
-fr_cancel AS (
--- FR orders whose signed history nets negative within each period.
-WITH periods(period, lo, hi) AS (VALUES
-    ('today', TIMESTAMP '2027-01-10 00:00:00', TIMESTAMP '2027-01-11 00:00:00'),
-    ('yesterday', TIMESTAMP '2027-01-09 00:00:00', TIMESTAMP '2027-01-10 00:00:00'),
-    ('this_month', TIMESTAMP '2027-01-01 00:00:00', TIMESTAMP '2027-02-01 00:00:00'),
-    ('last_month', TIMESTAMP '2026-12-01 00:00:00', TIMESTAMP '2027-01-01 00:00:00')),
-per AS (
-    SELECT p.period, l.order_id, sum(h.action) AS net
-    FROM fr_history h JOIN fr_lines l ON l.line_id = h.line_id
-    JOIN periods p ON h.created_at >= p.lo AND h.created_at < p.hi
-    GROUP BY 1, 2),
-counts AS (SELECT period, count(*) FILTER (WHERE net < 0) AS n FROM per GROUP BY 1)
-SELECT p.period, CAST(coalesce(c.n, 0) AS BIGINT) AS value FROM periods p LEFT JOIN counts c ON c.period = p.period
-),
-fr_kpis AS (
-    SELECT 'fr' AS market, 'women' AS segment, 'live_subscribers' AS metric, 'now' AS period, 'total' AS measure, value FROM fr_live
-    UNION ALL SELECT 'fr', 'women', 'new_subscriptions', period, measure, value FROM fr_new
-    UNION ALL SELECT 'fr', 'women', 'orders', period, 'total', value FROM fr_orders
-    UNION ALL SELECT 'fr', 'women', 'cancellations', period, 'total', value FROM fr_cancel)
-SELECT market, segment, metric, period, measure, CAST(value AS BIGINT) AS value FROM fr_kpis
+SELECT 'fr' AS market, 'women' AS segment, metric, period, measure, CAST(value AS BIGINT) AS value FROM (
+    SELECT 'live_subscribers' AS metric, 'now' AS period, 'total' AS measure, sum(value) AS value
+    FROM ({live_subs_order_lines})
+    UNION ALL SELECT 'new_subscriptions', period, measure, sum(value) FROM ({new_subs_by_term}) GROUP BY period, measure
+    UNION ALL SELECT 'orders', period, 'total', value FROM ({orders_with_product})
+    UNION ALL SELECT 'cancellations', period, 'total', value FROM ({net_cancellations}))

@@ -1,314 +1,3 @@
--- The long KPI table at as_of 2027-01-10 12:00:00 (97 rows).
-WITH us_live AS (SELECT segment, sum(value) AS value FROM (
--- Live US subscriptions as the ranked profile query counts them: a correlated top-1 per pool.
-WITH prio(subscription_type, priority) AS (VALUES (3, 1), (4, 2), (1, 3)),
-segs(vertical_id, segment) AS (VALUES (1, 'women'), (2, 'men')),
-measures(measure) AS (VALUES ('self'), ('gift')),
-cand AS (
-    SELECT s.*, p.priority FROM subscriptions s JOIN prio p ON p.subscription_type = s.subscription_type
-    WHERE s.profile_id IS NOT NULL AND s.vertical_id IS NOT NULL),
-counted AS (
-    SELECT c.vertical_id, CASE WHEN c.subscription_type = 4 THEN 'gift' ELSE 'self' END AS measure
-    FROM cand c
-    WHERE (c.subscription_type = 3 AND coalesce(c.status <> 0, true) AND c.id = (
-              SELECT c2.id FROM cand c2
-              WHERE c2.profile_id = c.profile_id AND c2.subscription_type = 3 AND c2.billing_status = 1
-              ORDER BY c2.priority, c2.boxes_remaining NULLS FIRST, c2.id LIMIT 1))
-       OR (c.subscription_type = 4 AND coalesce(c.status <> 0, true) AND c.id = (
-              SELECT c2.id FROM cand c2
-              WHERE c2.profile_id = c.profile_id AND c2.subscription_type = 4 AND c2.gift_status IN (2, 5)
-              ORDER BY c2.priority, c2.boxes_remaining NULLS FIRST, c2.id LIMIT 1))
-       OR (c.subscription_type = 1 AND c.status = 1 AND c.id = (
-              SELECT c2.id FROM cand c2 WHERE c2.profile_id = c.profile_id
-              ORDER BY c2.priority, c2.boxes_remaining NULLS FIRST, c2.id LIMIT 1))),
-counts AS (
-    SELECT g.segment, c.measure, count(*) AS n FROM counted c JOIN segs g ON g.vertical_id = c.vertical_id
-    GROUP BY 1, 2)
-SELECT g.segment, m.measure, CAST(coalesce(c.n, 0) AS BIGINT) AS value
-FROM segs g CROSS JOIN measures m LEFT JOIN counts c ON c.segment = g.segment AND c.measure = m.measure
-) GROUP BY segment),
-us_new AS (
--- Active US recurring (self) and gift subscriptions created per period, by segment.
-WITH periods(period, lo, hi) AS (VALUES
-    ('today', TIMESTAMP '2027-01-10 00:00:00', TIMESTAMP '2027-01-11 00:00:00'),
-    ('yesterday', TIMESTAMP '2027-01-09 00:00:00', TIMESTAMP '2027-01-10 00:00:00'),
-    ('this_month', TIMESTAMP '2027-01-01 00:00:00', TIMESTAMP '2027-02-01 00:00:00'),
-    ('last_month', TIMESTAMP '2026-12-01 00:00:00', TIMESTAMP '2027-01-01 00:00:00')),
-segs(vertical_id, segment) AS (VALUES (1, 'women'), (2, 'men')),
-measures(subscription_type, measure) AS (VALUES (3, 'self'), (4, 'gift')),
-counts AS (
-    SELECT p.period, g.segment, m.measure, count(*) AS n
-    FROM subscriptions s
-    JOIN segs g ON g.vertical_id = s.vertical_id
-    JOIN measures m ON m.subscription_type = s.subscription_type
-    JOIN periods p ON s.created_at - INTERVAL 5 HOUR >= p.lo AND s.created_at - INTERVAL 5 HOUR < p.hi
-    WHERE s.is_active = 1
-    GROUP BY 1, 2, 3)
-SELECT g.segment, p.period, m.measure, CAST(coalesce(c.n, 0) AS BIGINT) AS value
-FROM segs g CROSS JOIN periods p CROSS JOIN measures m
-LEFT JOIN counts c ON c.segment = g.segment AND c.period = p.period AND c.measure = m.measure
-),
-us_orders AS (
--- US orders per period by the exact set of stores bought from, at as_of 2027-01-10 12:00:00.
-WITH periods(period, lo, hi) AS (VALUES
-    ('today', TIMESTAMP '2027-01-10 00:00:00', TIMESTAMP '2027-01-11 00:00:00'),
-    ('yesterday', TIMESTAMP '2027-01-09 00:00:00', TIMESTAMP '2027-01-10 00:00:00'),
-    ('this_month', TIMESTAMP '2027-01-01 00:00:00', TIMESTAMP '2027-02-01 00:00:00'),
-    ('last_month', TIMESTAMP '2026-12-01 00:00:00', TIMESTAMP '2027-01-01 00:00:00')),
-segs(signature, segment) AS (VALUES ('1', 'women'), ('4', 'men'), ('1,4', 'mixed')),
-o AS (
-    SELECT DISTINCT market, order_id, created_at FROM shop_orders
-    WHERE market = 'us' AND lower(status) IN ('complete', 'processing')),
-sig AS (
-    SELECT o.order_id, o.created_at,
-           array_to_string(list_sort(list_distinct(list(i.store_id))), ',') AS signature
-    FROM o JOIN shop_items i ON i.market = o.market AND i.order_id = o.order_id
-    WHERE lower(i.product_type) IN ('simple', 'configurable') AND i.price > 0 AND i.store_id IS NOT NULL
-    GROUP BY o.order_id, o.created_at),
-counts AS (
-    SELECT p.period, s.segment, count(*) AS n
-    FROM sig JOIN segs s ON s.signature = sig.signature
-    JOIN periods p ON sig.created_at - INTERVAL 5 HOUR >= p.lo AND sig.created_at - INTERVAL 5 HOUR < p.hi
-    GROUP BY p.period, s.segment)
-SELECT s.segment, p.period, CAST(coalesce(c.n, 0) AS BIGINT) AS value
-FROM segs s CROSS JOIN periods p
-LEFT JOIN counts c ON c.segment = s.segment AND c.period = p.period
-),
-us_cancel AS (
--- Distinct US subscriptions cancelled per segment and period, reason 209 left out.
-WITH periods(period, lo, hi) AS (VALUES
-    ('today', TIMESTAMP '2027-01-10 00:00:00', TIMESTAMP '2027-01-11 00:00:00'),
-    ('yesterday', TIMESTAMP '2027-01-09 00:00:00', TIMESTAMP '2027-01-10 00:00:00'),
-    ('this_month', TIMESTAMP '2027-01-01 00:00:00', TIMESTAMP '2027-02-01 00:00:00'),
-    ('last_month', TIMESTAMP '2026-12-01 00:00:00', TIMESTAMP '2027-01-01 00:00:00')),
-segs(vertical_id, segment) AS (VALUES (1, 'women'), (2, 'men')),
-counts AS (
-    SELECT p.period, g.segment, count(DISTINCT c.subscription_id) AS n
-    FROM sub_cancellations c
-    JOIN subscriptions s ON s.id = c.subscription_id
-    JOIN segs g ON g.vertical_id = s.vertical_id
-    JOIN periods p ON c.created_at - INTERVAL 5 HOUR >= p.lo AND c.created_at - INTERVAL 5 HOUR < p.hi
-    WHERE c.reason <> 209
-    GROUP BY 1, 2)
-SELECT g.segment, p.period, CAST(coalesce(c.n, 0) AS BIGINT) AS value
-FROM segs g CROSS JOIN periods p LEFT JOIN counts c ON c.segment = g.segment AND c.period = p.period
-),
-us_lists AS (
--- Distinct lower-cased emails joining the women's (11) or men's (16) waitlist per period.
-WITH periods(period, lo, hi) AS (VALUES
-    ('today', TIMESTAMP '2027-01-10 00:00:00', TIMESTAMP '2027-01-11 00:00:00'),
-    ('yesterday', TIMESTAMP '2027-01-09 00:00:00', TIMESTAMP '2027-01-10 00:00:00'),
-    ('this_month', TIMESTAMP '2027-01-01 00:00:00', TIMESTAMP '2027-02-01 00:00:00'),
-    ('last_month', TIMESTAMP '2026-12-01 00:00:00', TIMESTAMP '2027-01-01 00:00:00')),
-lists(waitlist_id, segment) AS (VALUES (11, 'women'), (16, 'men')),
-counts AS (
-    SELECT p.period, l.segment, count(DISTINCT lower(i.email)) AS n
-    FROM invitations i
-    JOIN lists l ON l.waitlist_id = i.waitlist_id
-    JOIN periods p ON i.created_at - INTERVAL 5 HOUR >= p.lo AND i.created_at - INTERVAL 5 HOUR < p.hi
-    GROUP BY 1, 2)
-SELECT l.segment, p.period, CAST(coalesce(c.n, 0) AS BIGINT) AS value
-FROM lists l CROSS JOIN periods p LEFT JOIN counts c ON c.segment = l.segment AND c.period = p.period
-),
-us_kpis AS (
-    SELECT 'us' AS market, segment, 'live_subscribers' AS metric, 'now' AS period, 'total' AS measure, value FROM us_live
-    UNION ALL SELECT 'us', segment, 'new_subscriptions', period, measure, value FROM us_new
-    UNION ALL SELECT 'us', segment, 'orders', period, 'total', value FROM us_orders
-    UNION ALL SELECT 'us', segment, 'cancellations', period, 'total', value FROM us_cancel
-    UNION ALL SELECT 'us', segment, 'waitlist_joins', period, 'total', value FROM us_lists),
-eu_live AS (SELECT market, sum(value) AS value FROM (
--- Live ES and UK subscriptions per market and state (union of per-state queries).
-WITH settled AS (
-    SELECT market, subscription_id, upper(box_sku) AS sku FROM ledger_boxes
-    WHERE lower(payment_status) IN ('paid_at', 'paid_at_time_of_order')),
-hist AS (SELECT DISTINCT history_id, market, profile_id, action, created_at FROM ledger_history),
-balance AS (
-    SELECT market, profile_id,
-           sum(CASE WHEN lower(action) = 'suspend' THEN -1 WHEN lower(action) = 'reactivate' THEN 1 END) AS bal
-    FROM hist WHERE lower(action) IN ('suspend', 'reactivate') AND profile_id IS NOT NULL
-    GROUP BY market, profile_id),
-rec AS (
-    SELECT s.market, s.subscription_id, s.duration FROM ledger_subs s
-    LEFT JOIN balance b ON b.market = s.market AND b.profile_id = s.profile_id
-    WHERE s.market IN ('es', 'uk') AND s.duration < 0 AND (b.bal IS NULL OR b.bal >= 0)),
-cur AS (
-    SELECT r.market, r.subscription_id, r.duration, 'current' AS state, CAST(0 AS BIGINT) AS boxes FROM rec r
-    WHERE EXISTS (SELECT 1 FROM settled x WHERE x.market = r.market AND x.subscription_id = r.subscription_id
-                  AND x.sku = 'BOX-2701')),
-nxt AS (
-    SELECT r.market, r.subscription_id, r.duration, 'next' AS state, CAST(0 AS BIGINT) AS boxes FROM rec r
-    WHERE EXISTS (SELECT 1 FROM settled x WHERE x.market = r.market AND x.subscription_id = r.subscription_id
-                  AND x.sku = 'BOX-2702')
-      AND NOT EXISTS (SELECT 1 FROM settled x WHERE x.market = r.market AND x.subscription_id = r.subscription_id
-                      AND x.sku = 'BOX-2701')),
-prog AS (
-    SELECT s.market, s.subscription_id, s.duration, 'in_progress' AS state, CAST(count(*) AS BIGINT) AS boxes
-    FROM ledger_subs s JOIN ledger_boxes b ON b.market = s.market AND b.subscription_id = s.subscription_id
-    WHERE s.market IN ('es', 'uk') AND s.duration > 0 AND lower(b.payment_status) LIKE 'paid%'
-      AND lower(b.shipping_status) IN ('shipping', 'shipped')
-    GROUP BY s.market, s.subscription_id, s.duration
-    HAVING count(*) < s.duration),
-unstarted AS (
-    SELECT s.market, s.subscription_id, s.duration, 'not_started' AS state, CAST(count(*) AS BIGINT) AS boxes
-    FROM ledger_subs s JOIN ledger_boxes b ON b.market = s.market AND b.subscription_id = s.subscription_id
-    WHERE s.market IN ('es', 'uk') AND s.duration > 0 AND lower(b.payment_status) LIKE 'paid%'
-      AND NOT EXISTS (SELECT 1 FROM ledger_boxes z WHERE z.market = s.market AND z.subscription_id = s.subscription_id
-                      AND lower(z.shipping_status) IN ('shipping', 'shipped'))
-    GROUP BY s.market, s.subscription_id, s.duration
-    HAVING count(*) < s.duration),
-cohort AS (
-    SELECT * FROM cur UNION SELECT * FROM nxt UNION SELECT * FROM prog UNION SELECT * FROM unstarted),
-markets(market) AS (VALUES ('es'), ('uk')),
-states(state) AS (VALUES ('current'), ('next'), ('in_progress'), ('not_started')),
-counts AS (SELECT market, state, count(*) AS n FROM cohort GROUP BY 1, 2)
-SELECT m.market, s.state, CAST(coalesce(c.n, 0) AS BIGINT) AS value
-FROM markets m CROSS JOIN states s LEFT JOIN counts c ON c.market = m.market AND c.state = s.state
-) GROUP BY market),
-eu_new AS (
--- New ES and UK subscriptions per period; a gift once per distinct card on the selling order.
-WITH periods(period, lo, hi) AS (VALUES
-    ('today', TIMESTAMP '2027-01-10 00:00:00', TIMESTAMP '2027-01-11 00:00:00'),
-    ('yesterday', TIMESTAMP '2027-01-09 00:00:00', TIMESTAMP '2027-01-10 00:00:00'),
-    ('this_month', TIMESTAMP '2027-01-01 00:00:00', TIMESTAMP '2027-02-01 00:00:00'),
-    ('last_month', TIMESTAMP '2026-12-01 00:00:00', TIMESTAMP '2027-01-01 00:00:00')),
-markets(market) AS (VALUES ('es'), ('uk')),
-measures(measure) AS (VALUES ('self'), ('gift')),
-cards AS (SELECT DISTINCT giftcard_id, market, order_id FROM giftcards WHERE order_id IS NOT NULL),
-joined AS (
-    SELECT s.market, s.created_at, c.giftcard_id
-    FROM ledger_subs s LEFT JOIN cards c ON c.market = s.market AND c.order_id = s.order_id
-    WHERE s.market IN ('es', 'uk')),
-counts AS (
-    SELECT j.market, p.period, CASE WHEN j.giftcard_id IS NULL THEN 'self' ELSE 'gift' END AS measure, count(*) AS n
-    FROM joined j JOIN periods p ON j.created_at >= p.lo AND j.created_at < p.hi
-    GROUP BY 1, 2, 3)
-SELECT m.market, p.period, x.measure, CAST(coalesce(c.n, 0) AS BIGINT) AS value
-FROM markets m CROSS JOIN periods p CROSS JOIN measures x
-LEFT JOIN counts c ON c.market = m.market AND c.period = p.period AND c.measure = x.measure
-),
-eu_orders AS (
--- ES and UK orders per period holding an item other than the market's own box or a gift card.
-WITH periods(period, lo, hi) AS (VALUES
-    ('today', TIMESTAMP '2027-01-10 00:00:00', TIMESTAMP '2027-01-11 00:00:00'),
-    ('yesterday', TIMESTAMP '2027-01-09 00:00:00', TIMESTAMP '2027-01-10 00:00:00'),
-    ('this_month', TIMESTAMP '2027-01-01 00:00:00', TIMESTAMP '2027-02-01 00:00:00'),
-    ('last_month', TIMESTAMP '2026-12-01 00:00:00', TIMESTAMP '2027-01-01 00:00:00')),
-markets(market) AS (VALUES ('es'), ('uk')),
-o AS (
-    SELECT DISTINCT market, order_id, created_at FROM shop_orders
-    WHERE market IN ('es', 'uk') AND lower(status) IN ('processing', 'pending', 'complete', 'closed')
-      AND EXISTS (SELECT 1 FROM shop_items i WHERE i.market = shop_orders.market AND i.order_id = shop_orders.order_id
-                  AND i.sku IS NOT NULL AND NOT starts_with(lower(i.sku), lower(i.market) || '-jbx')
-                  AND NOT starts_with(lower(i.sku), 'giftcard'))),
-counts AS (
-    SELECT o.market, p.period, count(*) AS n FROM o JOIN periods p ON o.created_at >= p.lo AND o.created_at < p.hi
-    GROUP BY 1, 2)
-SELECT m.market, p.period, CAST(coalesce(c.n, 0) AS BIGINT) AS value
-FROM markets m CROSS JOIN periods p LEFT JOIN counts c ON c.market = m.market AND c.period = p.period
-),
-eu_cancel AS (
--- ES and UK profiles whose suspensions outnumber reactivations within each period.
-WITH periods(period, lo, hi) AS (VALUES
-    ('today', TIMESTAMP '2027-01-10 00:00:00', TIMESTAMP '2027-01-11 00:00:00'),
-    ('yesterday', TIMESTAMP '2027-01-09 00:00:00', TIMESTAMP '2027-01-10 00:00:00'),
-    ('this_month', TIMESTAMP '2027-01-01 00:00:00', TIMESTAMP '2027-02-01 00:00:00'),
-    ('last_month', TIMESTAMP '2026-12-01 00:00:00', TIMESTAMP '2027-01-01 00:00:00')),
-markets(market) AS (VALUES ('es'), ('uk')),
-hist AS (SELECT DISTINCT history_id, market, profile_id, action, created_at FROM ledger_history
-         WHERE market IN ('es', 'uk') AND lower(action) IN ('suspend', 'reactivate')),
-per AS (
-    SELECT h.market, p.period, h.profile_id,
-           sum(CASE WHEN lower(h.action) = 'suspend' THEN -1 ELSE 1 END) AS net
-    FROM hist h JOIN periods p ON h.created_at >= p.lo AND h.created_at < p.hi
-    GROUP BY 1, 2, 3),
-counts AS (SELECT market, period, count(*) FILTER (WHERE net < 0) AS n FROM per GROUP BY 1, 2)
-SELECT m.market, p.period, CAST(coalesce(c.n, 0) AS BIGINT) AS value
-FROM markets m CROSS JOIN periods p LEFT JOIN counts c ON c.market = m.market AND c.period = p.period
-),
-esuk_kpis AS (
-    SELECT market, 'women' AS segment, 'live_subscribers' AS metric, 'now' AS period, 'total' AS measure, value FROM eu_live
-    UNION ALL SELECT market, 'women', 'new_subscriptions', period, measure, value FROM eu_new
-    UNION ALL SELECT market, 'women', 'orders', period, 'total', value FROM eu_orders
-    UNION ALL SELECT market, 'women', 'cancellations', period, 'total', value FROM eu_cancel),
-fr_live AS (SELECT sum(value) AS value FROM (
--- Live FR subscription lines per state (union of per-state queries).
-WITH valid AS (SELECT * FROM fr_lines WHERE order_status_id IN (1, 3)),
-cur AS (
-    SELECT l.line_id, l.order_id, l.quantity, 'current' AS state, CAST(0 AS BIGINT) AS boxes FROM valid l
-    WHERE l.quantity < 0 AND upper(l.sub_active) = 'YES'
-      AND EXISTS (SELECT 1 FROM fr_line_boxes b WHERE b.line_id = l.line_id AND b.box_id = 25
-                  AND b.payment_status_id IS NOT NULL AND b.payment_status_id <> 7)),
-prog AS (
-    SELECT l.line_id, l.order_id, l.quantity, 'in_progress' AS state, CAST(count(*) AS BIGINT) AS boxes
-    FROM valid l JOIN fr_line_boxes b ON b.line_id = l.line_id
-    WHERE l.quantity > 0 AND b.shipping_status_id IN (4, 5)
-    GROUP BY l.line_id, l.order_id, l.quantity HAVING count(*) < l.quantity),
-unstarted AS (
-    SELECT l.line_id, l.order_id, l.quantity, 'not_started' AS state, CAST(count(*) AS BIGINT) AS boxes
-    FROM valid l JOIN fr_line_boxes b ON b.line_id = l.line_id
-    WHERE l.quantity > 0 AND upper(l.sub_active) = 'YES' AND b.shipping_status_id IN (1, 2)
-      AND NOT EXISTS (SELECT 1 FROM fr_line_boxes z WHERE z.line_id = l.line_id AND z.shipping_status_id IN (4, 5))
-    GROUP BY l.line_id, l.order_id, l.quantity HAVING count(*) < l.quantity),
-cohort AS (SELECT * FROM cur UNION SELECT * FROM prog UNION SELECT * FROM unstarted),
-states(state) AS (VALUES ('current'), ('in_progress'), ('not_started')),
-counts AS (SELECT state, count(*) AS n FROM cohort GROUP BY 1)
-SELECT s.state, CAST(coalesce(c.n, 0) AS BIGINT) AS value FROM states s LEFT JOIN counts c ON c.state = s.state
-)),
-fr_new AS (SELECT period, measure, sum(value) AS value FROM (
--- New FR subscription lines per period in the ten term by gift tiles.
-WITH periods(period, lo, hi) AS (VALUES
-    ('today', TIMESTAMP '2027-01-10 00:00:00', TIMESTAMP '2027-01-11 00:00:00'),
-    ('yesterday', TIMESTAMP '2027-01-09 00:00:00', TIMESTAMP '2027-01-10 00:00:00'),
-    ('this_month', TIMESTAMP '2027-01-01 00:00:00', TIMESTAMP '2027-02-01 00:00:00'),
-    ('last_month', TIMESTAMP '2026-12-01 00:00:00', TIMESTAMP '2027-01-01 00:00:00')),
-tiles(measure, quantity) AS (VALUES ('gift', 1), ('gift', 3), ('gift', 6), ('gift', 12),
-    ('self', 1), ('self', 3), ('self', 6), ('self', 12), ('self', -1), ('self', -12)),
-lines AS (
-    SELECT CASE WHEN gift_card_id <> 0 THEN 'gift' ELSE 'self' END AS measure, quantity, ordered_at
-    FROM fr_lines
-    WHERE order_status_id IN (1, 3) AND upper(type) = 'SUB' AND user_id <> 1 AND gift_card_id IS NOT NULL),
-counts AS (
-    SELECT p.period, t.measure, t.quantity, count(*) AS n
-    FROM lines l JOIN tiles t ON t.measure = l.measure AND t.quantity = l.quantity
-    JOIN periods p ON l.ordered_at >= p.lo AND l.ordered_at < p.hi
-    GROUP BY 1, 2, 3)
-SELECT p.period, t.measure, t.quantity, CAST(coalesce(c.n, 0) AS BIGINT) AS value
-FROM periods p CROSS JOIN tiles t
-LEFT JOIN counts c ON c.period = p.period AND c.measure = t.measure AND c.quantity = t.quantity
-) GROUP BY period, measure),
-fr_orders AS (
--- FR orders per period with a product line.
-WITH periods(period, lo, hi) AS (VALUES
-    ('today', TIMESTAMP '2027-01-10 00:00:00', TIMESTAMP '2027-01-11 00:00:00'),
-    ('yesterday', TIMESTAMP '2027-01-09 00:00:00', TIMESTAMP '2027-01-10 00:00:00'),
-    ('this_month', TIMESTAMP '2027-01-01 00:00:00', TIMESTAMP '2027-02-01 00:00:00'),
-    ('last_month', TIMESTAMP '2026-12-01 00:00:00', TIMESTAMP '2027-01-01 00:00:00')),
-counts AS (
-    SELECT p.period, count(DISTINCT l.order_id) AS n
-    FROM fr_lines l JOIN periods p ON l.ordered_at >= p.lo AND l.ordered_at < p.hi
-    WHERE l.order_status_id IN (1, 3) AND upper(l.type) = 'PROD'
-    GROUP BY 1)
-SELECT p.period, CAST(coalesce(c.n, 0) AS BIGINT) AS value FROM periods p LEFT JOIN counts c ON c.period = p.period
-),
-fr_cancel AS (
--- FR orders whose signed history nets negative within each period.
-WITH periods(period, lo, hi) AS (VALUES
-    ('today', TIMESTAMP '2027-01-10 00:00:00', TIMESTAMP '2027-01-11 00:00:00'),
-    ('yesterday', TIMESTAMP '2027-01-09 00:00:00', TIMESTAMP '2027-01-10 00:00:00'),
-    ('this_month', TIMESTAMP '2027-01-01 00:00:00', TIMESTAMP '2027-02-01 00:00:00'),
-    ('last_month', TIMESTAMP '2026-12-01 00:00:00', TIMESTAMP '2027-01-01 00:00:00')),
-per AS (
-    SELECT p.period, l.order_id, sum(h.action) AS net
-    FROM fr_history h JOIN fr_lines l ON l.line_id = h.line_id
-    JOIN periods p ON h.created_at >= p.lo AND h.created_at < p.hi
-    GROUP BY 1, 2),
-counts AS (SELECT period, count(*) FILTER (WHERE net < 0) AS n FROM per GROUP BY 1)
-SELECT p.period, CAST(coalesce(c.n, 0) AS BIGINT) AS value FROM periods p LEFT JOIN counts c ON c.period = p.period
-),
-fr_kpis AS (
-    SELECT 'fr' AS market, 'women' AS segment, 'live_subscribers' AS metric, 'now' AS period, 'total' AS measure, value FROM fr_live
-    UNION ALL SELECT 'fr', 'women', 'new_subscriptions', period, measure, value FROM fr_new
-    UNION ALL SELECT 'fr', 'women', 'orders', period, 'total', value FROM fr_orders
-    UNION ALL SELECT 'fr', 'women', 'cancellations', period, 'total', value FROM fr_cancel),
-kpi AS (SELECT * FROM us_kpis UNION ALL SELECT * FROM esuk_kpis UNION ALL SELECT * FROM fr_kpis)
-SELECT market, segment, metric, period, measure, CAST(value AS BIGINT) AS value, TIMESTAMP '2027-01-10 12:00:00' AS as_of FROM kpi
+-- Every dashboard value at as_of 2027-01-10 12:00:00 (97 rows).
+SELECT *, TIMESTAMP '2027-01-10 12:00:00' AS as_of
+FROM (SELECT * FROM ({us_market_kpis}) UNION ALL SELECT * FROM ({esuk_market_kpis}) UNION ALL SELECT * FROM ({fr_market_kpis}))

@@ -1,42 +1,23 @@
--- Live ES and UK subscriptions as the union of the four live states.
-WITH settled AS (
-    SELECT market, subscription_id, upper(box_sku) AS sku FROM ledger_boxes
-    WHERE lower(payment_status) IN ('paid_at', 'paid_at_time_of_order')),
-hist AS (SELECT DISTINCT history_id, market, profile_id, action, created_at FROM ledger_history),
-balance AS (
-    SELECT market, profile_id,
-           sum(CASE WHEN lower(action) = 'suspend' THEN -1 WHEN lower(action) = 'reactivate' THEN 1 END) AS bal
-    FROM hist WHERE lower(action) IN ('suspend', 'reactivate') AND profile_id IS NOT NULL
-    GROUP BY market, profile_id),
-rec AS (
-    SELECT s.market, s.subscription_id, s.duration FROM ledger_subs s
-    LEFT JOIN balance b ON b.market = s.market AND b.profile_id = s.profile_id
-    WHERE s.market IN ('es', 'uk') AND s.duration < 0 AND (b.bal IS NULL OR b.bal >= 0)),
-cur AS (
-    SELECT r.market, r.subscription_id, r.duration, 'current' AS state, CAST(0 AS BIGINT) AS boxes FROM rec r
-    WHERE EXISTS (SELECT 1 FROM settled x WHERE x.market = r.market AND x.subscription_id = r.subscription_id
-                  AND x.sku = 'BOX-2701')),
-nxt AS (
-    SELECT r.market, r.subscription_id, r.duration, 'next' AS state, CAST(0 AS BIGINT) AS boxes FROM rec r
-    WHERE EXISTS (SELECT 1 FROM settled x WHERE x.market = r.market AND x.subscription_id = r.subscription_id
-                  AND x.sku = 'BOX-2702')
-      AND NOT EXISTS (SELECT 1 FROM settled x WHERE x.market = r.market AND x.subscription_id = r.subscription_id
-                      AND x.sku = 'BOX-2701')),
-prog AS (
-    SELECT s.market, s.subscription_id, s.duration, 'in_progress' AS state, CAST(count(*) AS BIGINT) AS boxes
-    FROM ledger_subs s JOIN ledger_boxes b ON b.market = s.market AND b.subscription_id = s.subscription_id
-    WHERE s.market IN ('es', 'uk') AND s.duration > 0 AND lower(b.payment_status) LIKE 'paid%'
-      AND lower(b.shipping_status) IN ('shipping', 'shipped')
-    GROUP BY s.market, s.subscription_id, s.duration
-    HAVING count(*) < s.duration),
-unstarted AS (
-    SELECT s.market, s.subscription_id, s.duration, 'not_started' AS state, CAST(count(*) AS BIGINT) AS boxes
-    FROM ledger_subs s JOIN ledger_boxes b ON b.market = s.market AND b.subscription_id = s.subscription_id
-    WHERE s.market IN ('es', 'uk') AND s.duration > 0 AND lower(b.payment_status) LIKE 'paid%'
-      AND NOT EXISTS (SELECT 1 FROM ledger_boxes z WHERE z.market = s.market AND z.subscription_id = s.subscription_id
-                      AND lower(z.shipping_status) IN ('shipping', 'shipped'))
-    GROUP BY s.market, s.subscription_id, s.duration
-    HAVING count(*) < s.duration),
-cohort AS (
-    SELECT * FROM cur UNION SELECT * FROM nxt UNION SELECT * FROM prog UNION SELECT * FROM unstarted)
-SELECT market, subscription_id, duration, state, boxes FROM cohort
+-- Live ES and UK subscriptions: each is judged once, by what its boxes and the pauses of its profile add up to.
+-- A recurring one needs this month's box paid, or next month's, and no open pause; a fixed term needs boxes left to send.
+WITH tally AS (
+    SELECT market, subscription_id,
+           count(*) FILTER (WHERE lower(payment_status) LIKE 'paid%') AS paid,
+           count(*) FILTER (WHERE lower(shipping_status) IN ('shipping', 'shipped')) AS sent,
+           count(*) FILTER (WHERE lower(payment_status) LIKE 'paid%' AND lower(shipping_status) IN ('shipping', 'shipped')) AS paid_and_sent,
+           min(upper(box_sku)) FILTER (WHERE lower(payment_status) IN ('paid_at', 'paid_at_time_of_order')
+                                       AND upper(box_sku) IN ('BOX-2701', 'BOX-2702')) AS earliest_box
+    FROM ledger_boxes GROUP BY market, subscription_id),
+paused AS (
+    SELECT market, profile_id FROM (SELECT DISTINCT * FROM ledger_history)
+    WHERE profile_id IS NOT NULL GROUP BY market, profile_id
+    HAVING count(*) FILTER (WHERE lower(action) = 'suspend') > count(*) FILTER (WHERE lower(action) = 'reactivate')),
+judged AS (
+    SELECT market, subscription_id, duration,
+           CASE WHEN duration > 0 AND sent = 0 THEN 'not_started' WHEN duration > 0 THEN 'in_progress'
+                WHEN earliest_box = 'BOX-2701' THEN 'current' ELSE 'next' END AS state,
+           CASE WHEN duration < 0 THEN 0 WHEN sent = 0 THEN paid ELSE paid_and_sent END AS boxes,
+           duration < 0 AND earliest_box IS NOT NULL AND (market, coalesce(profile_id, -1)) NOT IN (FROM paused) AS renewing
+    FROM ledger_subs JOIN tally USING (market, subscription_id) WHERE market IN ('es', 'uk'))
+SELECT market, subscription_id, duration, state, CAST(boxes AS BIGINT) AS boxes
+FROM judged WHERE renewing OR boxes BETWEEN 1 AND duration - 1

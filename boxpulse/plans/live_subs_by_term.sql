@@ -1,69 +1,7 @@
 -- Live subscriptions per market and term, with a total row (term NULL) per market.
-WITH ledger AS (
-    WITH settled AS (
-    SELECT market, subscription_id, upper(box_sku) AS sku FROM ledger_boxes
-    WHERE lower(payment_status) IN ('paid_at', 'paid_at_time_of_order')),
-hist AS (SELECT DISTINCT history_id, market, profile_id, action, created_at FROM ledger_history),
-balance AS (
-    SELECT market, profile_id,
-           sum(CASE WHEN lower(action) = 'suspend' THEN -1 WHEN lower(action) = 'reactivate' THEN 1 END) AS bal
-    FROM hist WHERE lower(action) IN ('suspend', 'reactivate') AND profile_id IS NOT NULL
-    GROUP BY market, profile_id),
-rec AS (
-    SELECT s.market, s.subscription_id, s.duration FROM ledger_subs s
-    LEFT JOIN balance b ON b.market = s.market AND b.profile_id = s.profile_id
-    WHERE s.market IN ('es', 'uk') AND s.duration < 0 AND (b.bal IS NULL OR b.bal >= 0)),
-cur AS (
-    SELECT r.market, r.subscription_id, r.duration, 'current' AS state, CAST(0 AS BIGINT) AS boxes FROM rec r
-    WHERE EXISTS (SELECT 1 FROM settled x WHERE x.market = r.market AND x.subscription_id = r.subscription_id
-                  AND x.sku = 'BOX-2701')),
-nxt AS (
-    SELECT r.market, r.subscription_id, r.duration, 'next' AS state, CAST(0 AS BIGINT) AS boxes FROM rec r
-    WHERE EXISTS (SELECT 1 FROM settled x WHERE x.market = r.market AND x.subscription_id = r.subscription_id
-                  AND x.sku = 'BOX-2702')
-      AND NOT EXISTS (SELECT 1 FROM settled x WHERE x.market = r.market AND x.subscription_id = r.subscription_id
-                      AND x.sku = 'BOX-2701')),
-prog AS (
-    SELECT s.market, s.subscription_id, s.duration, 'in_progress' AS state, CAST(count(*) AS BIGINT) AS boxes
-    FROM ledger_subs s JOIN ledger_boxes b ON b.market = s.market AND b.subscription_id = s.subscription_id
-    WHERE s.market IN ('es', 'uk') AND s.duration > 0 AND lower(b.payment_status) LIKE 'paid%'
-      AND lower(b.shipping_status) IN ('shipping', 'shipped')
-    GROUP BY s.market, s.subscription_id, s.duration
-    HAVING count(*) < s.duration),
-unstarted AS (
-    SELECT s.market, s.subscription_id, s.duration, 'not_started' AS state, CAST(count(*) AS BIGINT) AS boxes
-    FROM ledger_subs s JOIN ledger_boxes b ON b.market = s.market AND b.subscription_id = s.subscription_id
-    WHERE s.market IN ('es', 'uk') AND s.duration > 0 AND lower(b.payment_status) LIKE 'paid%'
-      AND NOT EXISTS (SELECT 1 FROM ledger_boxes z WHERE z.market = s.market AND z.subscription_id = s.subscription_id
-                      AND lower(z.shipping_status) IN ('shipping', 'shipped'))
-    GROUP BY s.market, s.subscription_id, s.duration
-    HAVING count(*) < s.duration),
-cohort AS (
-    SELECT * FROM cur UNION SELECT * FROM nxt UNION SELECT * FROM prog UNION SELECT * FROM unstarted)
-    SELECT market, duration AS term FROM cohort),
-fr AS (
-    WITH valid AS (SELECT * FROM fr_lines WHERE order_status_id IN (1, 3)),
-cur AS (
-    SELECT l.line_id, l.order_id, l.quantity, 'current' AS state, CAST(0 AS BIGINT) AS boxes FROM valid l
-    WHERE l.quantity < 0 AND upper(l.sub_active) = 'YES'
-      AND EXISTS (SELECT 1 FROM fr_line_boxes b WHERE b.line_id = l.line_id AND b.box_id = 25
-                  AND b.payment_status_id IS NOT NULL AND b.payment_status_id <> 7)),
-prog AS (
-    SELECT l.line_id, l.order_id, l.quantity, 'in_progress' AS state, CAST(count(*) AS BIGINT) AS boxes
-    FROM valid l JOIN fr_line_boxes b ON b.line_id = l.line_id
-    WHERE l.quantity > 0 AND b.shipping_status_id IN (4, 5)
-    GROUP BY l.line_id, l.order_id, l.quantity HAVING count(*) < l.quantity),
-unstarted AS (
-    SELECT l.line_id, l.order_id, l.quantity, 'not_started' AS state, CAST(count(*) AS BIGINT) AS boxes
-    FROM valid l JOIN fr_line_boxes b ON b.line_id = l.line_id
-    WHERE l.quantity > 0 AND upper(l.sub_active) = 'YES' AND b.shipping_status_id IN (1, 2)
-      AND NOT EXISTS (SELECT 1 FROM fr_line_boxes z WHERE z.line_id = l.line_id AND z.shipping_status_id IN (4, 5))
-    GROUP BY l.line_id, l.order_id, l.quantity HAVING count(*) < l.quantity),
-cohort AS (SELECT * FROM cur UNION SELECT * FROM prog UNION SELECT * FROM unstarted)
-    SELECT 'fr' AS market, quantity AS term FROM cohort),
-alll AS (SELECT * FROM ledger UNION ALL SELECT * FROM fr),
-markets(market) AS (VALUES ('es'), ('uk'), ('fr'))
-SELECT market, term, CAST(count(*) AS BIGINT) AS value FROM alll GROUP BY market, term
+WITH live AS (
+    SELECT market, duration AS term FROM ({live_cohort_union})
+    UNION ALL SELECT 'fr', quantity FROM ({fr_live_cohort}))
+SELECT market, term, count(*) AS value FROM live GROUP BY market, term
 UNION ALL
-SELECT m.market, CAST(NULL AS INTEGER) AS term, CAST((SELECT count(*) FROM alll a WHERE a.market = m.market) AS BIGINT)
-FROM markets m
+SELECT market, NULL, count(term) FROM (SELECT unnest(['es', 'uk', 'fr']) AS market) LEFT JOIN live USING (market) GROUP BY market

@@ -1,46 +1,4 @@
--- Live ES and UK subscriptions per market and state (union of per-state queries).
-WITH settled AS (
-    SELECT market, subscription_id, upper(box_sku) AS sku FROM ledger_boxes
-    WHERE lower(payment_status) IN ('paid_at', 'paid_at_time_of_order')),
-hist AS (SELECT DISTINCT history_id, market, profile_id, action, created_at FROM ledger_history),
-balance AS (
-    SELECT market, profile_id,
-           sum(CASE WHEN lower(action) = 'suspend' THEN -1 WHEN lower(action) = 'reactivate' THEN 1 END) AS bal
-    FROM hist WHERE lower(action) IN ('suspend', 'reactivate') AND profile_id IS NOT NULL
-    GROUP BY market, profile_id),
-rec AS (
-    SELECT s.market, s.subscription_id, s.duration FROM ledger_subs s
-    LEFT JOIN balance b ON b.market = s.market AND b.profile_id = s.profile_id
-    WHERE s.market IN ('es', 'uk') AND s.duration < 0 AND (b.bal IS NULL OR b.bal >= 0)),
-cur AS (
-    SELECT r.market, r.subscription_id, r.duration, 'current' AS state, CAST(0 AS BIGINT) AS boxes FROM rec r
-    WHERE EXISTS (SELECT 1 FROM settled x WHERE x.market = r.market AND x.subscription_id = r.subscription_id
-                  AND x.sku = 'BOX-2701')),
-nxt AS (
-    SELECT r.market, r.subscription_id, r.duration, 'next' AS state, CAST(0 AS BIGINT) AS boxes FROM rec r
-    WHERE EXISTS (SELECT 1 FROM settled x WHERE x.market = r.market AND x.subscription_id = r.subscription_id
-                  AND x.sku = 'BOX-2702')
-      AND NOT EXISTS (SELECT 1 FROM settled x WHERE x.market = r.market AND x.subscription_id = r.subscription_id
-                      AND x.sku = 'BOX-2701')),
-prog AS (
-    SELECT s.market, s.subscription_id, s.duration, 'in_progress' AS state, CAST(count(*) AS BIGINT) AS boxes
-    FROM ledger_subs s JOIN ledger_boxes b ON b.market = s.market AND b.subscription_id = s.subscription_id
-    WHERE s.market IN ('es', 'uk') AND s.duration > 0 AND lower(b.payment_status) LIKE 'paid%'
-      AND lower(b.shipping_status) IN ('shipping', 'shipped')
-    GROUP BY s.market, s.subscription_id, s.duration
-    HAVING count(*) < s.duration),
-unstarted AS (
-    SELECT s.market, s.subscription_id, s.duration, 'not_started' AS state, CAST(count(*) AS BIGINT) AS boxes
-    FROM ledger_subs s JOIN ledger_boxes b ON b.market = s.market AND b.subscription_id = s.subscription_id
-    WHERE s.market IN ('es', 'uk') AND s.duration > 0 AND lower(b.payment_status) LIKE 'paid%'
-      AND NOT EXISTS (SELECT 1 FROM ledger_boxes z WHERE z.market = s.market AND z.subscription_id = s.subscription_id
-                      AND lower(z.shipping_status) IN ('shipping', 'shipped'))
-    GROUP BY s.market, s.subscription_id, s.duration
-    HAVING count(*) < s.duration),
-cohort AS (
-    SELECT * FROM cur UNION SELECT * FROM nxt UNION SELECT * FROM prog UNION SELECT * FROM unstarted),
-markets(market) AS (VALUES ('es'), ('uk')),
-states(state) AS (VALUES ('current'), ('next'), ('in_progress'), ('not_started')),
-counts AS (SELECT market, state, count(*) AS n FROM cohort GROUP BY 1, 2)
-SELECT m.market, s.state, CAST(coalesce(c.n, 0) AS BIGINT) AS value
-FROM markets m CROSS JOIN states s LEFT JOIN counts c ON c.market = m.market AND c.state = s.state
+-- Live ES and UK subscriptions per market and state.
+SELECT market, state, count(subscription_id) AS value
+FROM (SELECT unnest(['es', 'uk']) AS market) CROSS JOIN (SELECT unnest(['current', 'next', 'in_progress', 'not_started']) AS state)
+LEFT JOIN ({live_cohort_union}) USING (market, state) GROUP BY market, state

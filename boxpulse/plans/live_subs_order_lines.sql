@@ -1,22 +1,3 @@
--- Live FR subscription lines per state (union of per-state queries).
-WITH valid AS (SELECT * FROM fr_lines WHERE order_status_id IN (1, 3)),
-cur AS (
-    SELECT l.line_id, l.order_id, l.quantity, 'current' AS state, CAST(0 AS BIGINT) AS boxes FROM valid l
-    WHERE l.quantity < 0 AND upper(l.sub_active) = 'YES'
-      AND EXISTS (SELECT 1 FROM fr_line_boxes b WHERE b.line_id = l.line_id AND b.box_id = 25
-                  AND b.payment_status_id IS NOT NULL AND b.payment_status_id <> 7)),
-prog AS (
-    SELECT l.line_id, l.order_id, l.quantity, 'in_progress' AS state, CAST(count(*) AS BIGINT) AS boxes
-    FROM valid l JOIN fr_line_boxes b ON b.line_id = l.line_id
-    WHERE l.quantity > 0 AND b.shipping_status_id IN (4, 5)
-    GROUP BY l.line_id, l.order_id, l.quantity HAVING count(*) < l.quantity),
-unstarted AS (
-    SELECT l.line_id, l.order_id, l.quantity, 'not_started' AS state, CAST(count(*) AS BIGINT) AS boxes
-    FROM valid l JOIN fr_line_boxes b ON b.line_id = l.line_id
-    WHERE l.quantity > 0 AND upper(l.sub_active) = 'YES' AND b.shipping_status_id IN (1, 2)
-      AND NOT EXISTS (SELECT 1 FROM fr_line_boxes z WHERE z.line_id = l.line_id AND z.shipping_status_id IN (4, 5))
-    GROUP BY l.line_id, l.order_id, l.quantity HAVING count(*) < l.quantity),
-cohort AS (SELECT * FROM cur UNION SELECT * FROM prog UNION SELECT * FROM unstarted),
-states(state) AS (VALUES ('current'), ('in_progress'), ('not_started')),
-counts AS (SELECT state, count(*) AS n FROM cohort GROUP BY 1)
-SELECT s.state, CAST(coalesce(c.n, 0) AS BIGINT) AS value FROM states s LEFT JOIN counts c ON c.state = s.state
+-- Live FR subscription lines per state.
+SELECT state, count(line_id) AS value FROM (SELECT unnest(['current', 'in_progress', 'not_started']) AS state)
+LEFT JOIN ({fr_live_cohort}) USING (state) GROUP BY state

@@ -1,119 +1,8 @@
 -- Every US tile value at as_of 2027-01-10 12:00:00 (46 rows).
-WITH us_live AS (SELECT segment, sum(value) AS value FROM (
--- Live US subscriptions as the ranked profile query counts them: a correlated top-1 per pool.
-WITH prio(subscription_type, priority) AS (VALUES (3, 1), (4, 2), (1, 3)),
-segs(vertical_id, segment) AS (VALUES (1, 'women'), (2, 'men')),
-measures(measure) AS (VALUES ('self'), ('gift')),
-cand AS (
-    SELECT s.*, p.priority FROM subscriptions s JOIN prio p ON p.subscription_type = s.subscription_type
-    WHERE s.profile_id IS NOT NULL AND s.vertical_id IS NOT NULL),
-counted AS (
-    SELECT c.vertical_id, CASE WHEN c.subscription_type = 4 THEN 'gift' ELSE 'self' END AS measure
-    FROM cand c
-    WHERE (c.subscription_type = 3 AND coalesce(c.status <> 0, true) AND c.id = (
-              SELECT c2.id FROM cand c2
-              WHERE c2.profile_id = c.profile_id AND c2.subscription_type = 3 AND c2.billing_status = 1
-              ORDER BY c2.priority, c2.boxes_remaining NULLS FIRST, c2.id LIMIT 1))
-       OR (c.subscription_type = 4 AND coalesce(c.status <> 0, true) AND c.id = (
-              SELECT c2.id FROM cand c2
-              WHERE c2.profile_id = c.profile_id AND c2.subscription_type = 4 AND c2.gift_status IN (2, 5)
-              ORDER BY c2.priority, c2.boxes_remaining NULLS FIRST, c2.id LIMIT 1))
-       OR (c.subscription_type = 1 AND c.status = 1 AND c.id = (
-              SELECT c2.id FROM cand c2 WHERE c2.profile_id = c.profile_id
-              ORDER BY c2.priority, c2.boxes_remaining NULLS FIRST, c2.id LIMIT 1))),
-counts AS (
-    SELECT g.segment, c.measure, count(*) AS n FROM counted c JOIN segs g ON g.vertical_id = c.vertical_id
-    GROUP BY 1, 2)
-SELECT g.segment, m.measure, CAST(coalesce(c.n, 0) AS BIGINT) AS value
-FROM segs g CROSS JOIN measures m LEFT JOIN counts c ON c.segment = g.segment AND c.measure = m.measure
-) GROUP BY segment),
-us_new AS (
--- Active US recurring (self) and gift subscriptions created per period, by segment.
-WITH periods(period, lo, hi) AS (VALUES
-    ('today', TIMESTAMP '2027-01-10 00:00:00', TIMESTAMP '2027-01-11 00:00:00'),
-    ('yesterday', TIMESTAMP '2027-01-09 00:00:00', TIMESTAMP '2027-01-10 00:00:00'),
-    ('this_month', TIMESTAMP '2027-01-01 00:00:00', TIMESTAMP '2027-02-01 00:00:00'),
-    ('last_month', TIMESTAMP '2026-12-01 00:00:00', TIMESTAMP '2027-01-01 00:00:00')),
-segs(vertical_id, segment) AS (VALUES (1, 'women'), (2, 'men')),
-measures(subscription_type, measure) AS (VALUES (3, 'self'), (4, 'gift')),
-counts AS (
-    SELECT p.period, g.segment, m.measure, count(*) AS n
-    FROM subscriptions s
-    JOIN segs g ON g.vertical_id = s.vertical_id
-    JOIN measures m ON m.subscription_type = s.subscription_type
-    JOIN periods p ON s.created_at - INTERVAL 5 HOUR >= p.lo AND s.created_at - INTERVAL 5 HOUR < p.hi
-    WHERE s.is_active = 1
-    GROUP BY 1, 2, 3)
-SELECT g.segment, p.period, m.measure, CAST(coalesce(c.n, 0) AS BIGINT) AS value
-FROM segs g CROSS JOIN periods p CROSS JOIN measures m
-LEFT JOIN counts c ON c.segment = g.segment AND c.period = p.period AND c.measure = m.measure
-),
-us_orders AS (
--- US orders per period by the exact set of stores bought from, at as_of 2027-01-10 12:00:00.
-WITH periods(period, lo, hi) AS (VALUES
-    ('today', TIMESTAMP '2027-01-10 00:00:00', TIMESTAMP '2027-01-11 00:00:00'),
-    ('yesterday', TIMESTAMP '2027-01-09 00:00:00', TIMESTAMP '2027-01-10 00:00:00'),
-    ('this_month', TIMESTAMP '2027-01-01 00:00:00', TIMESTAMP '2027-02-01 00:00:00'),
-    ('last_month', TIMESTAMP '2026-12-01 00:00:00', TIMESTAMP '2027-01-01 00:00:00')),
-segs(signature, segment) AS (VALUES ('1', 'women'), ('4', 'men'), ('1,4', 'mixed')),
-o AS (
-    SELECT DISTINCT market, order_id, created_at FROM shop_orders
-    WHERE market = 'us' AND lower(status) IN ('complete', 'processing')),
-sig AS (
-    SELECT o.order_id, o.created_at,
-           array_to_string(list_sort(list_distinct(list(i.store_id))), ',') AS signature
-    FROM o JOIN shop_items i ON i.market = o.market AND i.order_id = o.order_id
-    WHERE lower(i.product_type) IN ('simple', 'configurable') AND i.price > 0 AND i.store_id IS NOT NULL
-    GROUP BY o.order_id, o.created_at),
-counts AS (
-    SELECT p.period, s.segment, count(*) AS n
-    FROM sig JOIN segs s ON s.signature = sig.signature
-    JOIN periods p ON sig.created_at - INTERVAL 5 HOUR >= p.lo AND sig.created_at - INTERVAL 5 HOUR < p.hi
-    GROUP BY p.period, s.segment)
-SELECT s.segment, p.period, CAST(coalesce(c.n, 0) AS BIGINT) AS value
-FROM segs s CROSS JOIN periods p
-LEFT JOIN counts c ON c.segment = s.segment AND c.period = p.period
-),
-us_cancel AS (
--- Distinct US subscriptions cancelled per segment and period, reason 209 left out.
-WITH periods(period, lo, hi) AS (VALUES
-    ('today', TIMESTAMP '2027-01-10 00:00:00', TIMESTAMP '2027-01-11 00:00:00'),
-    ('yesterday', TIMESTAMP '2027-01-09 00:00:00', TIMESTAMP '2027-01-10 00:00:00'),
-    ('this_month', TIMESTAMP '2027-01-01 00:00:00', TIMESTAMP '2027-02-01 00:00:00'),
-    ('last_month', TIMESTAMP '2026-12-01 00:00:00', TIMESTAMP '2027-01-01 00:00:00')),
-segs(vertical_id, segment) AS (VALUES (1, 'women'), (2, 'men')),
-counts AS (
-    SELECT p.period, g.segment, count(DISTINCT c.subscription_id) AS n
-    FROM sub_cancellations c
-    JOIN subscriptions s ON s.id = c.subscription_id
-    JOIN segs g ON g.vertical_id = s.vertical_id
-    JOIN periods p ON c.created_at - INTERVAL 5 HOUR >= p.lo AND c.created_at - INTERVAL 5 HOUR < p.hi
-    WHERE c.reason <> 209
-    GROUP BY 1, 2)
-SELECT g.segment, p.period, CAST(coalesce(c.n, 0) AS BIGINT) AS value
-FROM segs g CROSS JOIN periods p LEFT JOIN counts c ON c.segment = g.segment AND c.period = p.period
-),
-us_lists AS (
--- Distinct lower-cased emails joining the women's (11) or men's (16) waitlist per period.
-WITH periods(period, lo, hi) AS (VALUES
-    ('today', TIMESTAMP '2027-01-10 00:00:00', TIMESTAMP '2027-01-11 00:00:00'),
-    ('yesterday', TIMESTAMP '2027-01-09 00:00:00', TIMESTAMP '2027-01-10 00:00:00'),
-    ('this_month', TIMESTAMP '2027-01-01 00:00:00', TIMESTAMP '2027-02-01 00:00:00'),
-    ('last_month', TIMESTAMP '2026-12-01 00:00:00', TIMESTAMP '2027-01-01 00:00:00')),
-lists(waitlist_id, segment) AS (VALUES (11, 'women'), (16, 'men')),
-counts AS (
-    SELECT p.period, l.segment, count(DISTINCT lower(i.email)) AS n
-    FROM invitations i
-    JOIN lists l ON l.waitlist_id = i.waitlist_id
-    JOIN periods p ON i.created_at - INTERVAL 5 HOUR >= p.lo AND i.created_at - INTERVAL 5 HOUR < p.hi
-    GROUP BY 1, 2)
-SELECT l.segment, p.period, CAST(coalesce(c.n, 0) AS BIGINT) AS value
-FROM lists l CROSS JOIN periods p LEFT JOIN counts c ON c.segment = l.segment AND c.period = p.period
-),
-us_kpis AS (
-    SELECT 'us' AS market, segment, 'live_subscribers' AS metric, 'now' AS period, 'total' AS measure, value FROM us_live
-    UNION ALL SELECT 'us', segment, 'new_subscriptions', period, measure, value FROM us_new
-    UNION ALL SELECT 'us', segment, 'orders', period, 'total', value FROM us_orders
-    UNION ALL SELECT 'us', segment, 'cancellations', period, 'total', value FROM us_cancel
-    UNION ALL SELECT 'us', segment, 'waitlist_joins', period, 'total', value FROM us_lists)
-SELECT market, segment, metric, period, measure, CAST(value AS BIGINT) AS value FROM us_kpis
+SELECT 'us' AS market, segment, metric, period, measure, CAST(value AS BIGINT) AS value FROM (
+    SELECT segment, 'live_subscribers' AS metric, 'now' AS period, 'total' AS measure, sum(value) AS value
+    FROM ({live_subs_ranked}) GROUP BY segment
+    UNION ALL SELECT segment, 'new_subscriptions', period, measure, value FROM ({new_subs_by_type})
+    UNION ALL SELECT segment, 'orders', period, 'total', value FROM ({orders_by_store_mix})
+    UNION ALL SELECT segment, 'cancellations', period, 'total', value FROM ({cancellations_by_reason})
+    UNION ALL SELECT segment, 'waitlist_joins', period, 'total', value FROM ({waitlist_joins}))
