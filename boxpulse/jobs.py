@@ -101,13 +101,21 @@ def waitlist_joins(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_
 
 
 def approx_waitlist_joins(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Waitlist joins with HyperLogLog++ distinct counts (1% relative standard deviation)."""
-    return waitlist_joins(spark, root, as_of, approx_rsd=0.01)
+    """Waitlist joins from stored sketches, one per day; only files that are new since the last run are read."""
+    from boxpulse.streaming import queries
+    state, checkpoint = _stream_paths(spark, "join_sketches", root)
+    _drain(queries.start_join_sketches(spark, _src(spark, root).locations["invitations"], state, checkpoint))
+    return queries.join_sketches_result(spark, state, as_of)
 
 
 def approx_cancelled_subscriptions(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Cancelled subscriptions with HyperLogLog++ distinct counts (1% relative standard deviation)."""
-    return cancellations_by_reason(spark, root, as_of, approx_rsd=0.01)
+    """Cancelled subscriptions from stored sketches, one per day; only new cancellation files are read."""
+    from boxpulse.streaming import queries
+    s = _src(spark, root)
+    state, checkpoint = _stream_paths(spark, "cancellation_sketches", root)
+    _drain(queries.start_cancellation_sketches(spark, s.locations["sub_cancellations"], lambda: s.reread().subscriptions,
+                                               state, checkpoint))
+    return queries.cancellation_sketches_result(spark, state, as_of, s.subscriptions)
 
 
 # -- ES and UK ledger ---------------------------------------------------------------------------
@@ -415,8 +423,11 @@ def kpi_snapshot_upsert(spark: SparkSession, root: str, as_of: dt.datetime = DEF
 # -- sources and data quality -------------------------------------------------------------------
 
 def source_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Check the files that are new since the last scan, and count the rows of every table."""
+    from boxpulse.session import path_key, work_path
     from boxpulse.sources import quality
-    return quality.source_scan(_src(spark, root))
+    from boxpulse.sources.files import CheckedFiles
+    return quality.source_scan(_src(spark, root), CheckedFiles(spark, work_path(spark, "checked_files", path_key(root))))
 
 
 def multi_market_scan(spark: SparkSession, root: str, markets: tuple[str, ...] | None = None) -> DataFrame:

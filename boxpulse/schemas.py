@@ -7,7 +7,7 @@ A table read with another column type, or missing a column, is an error.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType, DataType, DateType, DecimalType, DoubleType, IntegerType, LongType, StringType,
+    BinaryType, BooleanType, DataType, DateType, DecimalType, DoubleType, IntegerType, LongType, StringType,
     StructField, StructType, TimestampNTZType,
 )
 
@@ -94,7 +94,7 @@ KPI_KEY = ("market", "segment", "metric", "period", "measure")
 
 _SIMPLE_TYPES: dict[str, DataType] = {
     "bigint": LongType(), "int": IntegerType(), "string": StringType(), "double": DoubleType(),
-    "boolean": BooleanType(), "date": DateType(), "timestamp_ntz": TimestampNTZType(),
+    "boolean": BooleanType(), "binary": BinaryType(), "date": DateType(), "timestamp_ntz": TimestampNTZType(),
     "decimal(12,4)": DecimalType(12, 4),
 }
 

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxpulse.schemas import SOURCE_TABLES, TIME_COLUMNS
-from boxpulse.sources.tables import SourceSet, whole_files
+from boxpulse.sources.files import CheckedFiles
+from boxpulse.sources.tables import SourceSet
 
 # Tables that may hold exact repeated rows, with the key that names a row.
 DUPLICATE_PRONE = {
@@ -150,17 +151,17 @@ def validate(src: SourceSet, as_of: dt.datetime, tables=SOURCE_TABLES, future_gr
     return Validation(reduce(DataFrame.unionByName, parts), seen)
 
 
-def source_scan(src: SourceSet, tables=SOURCE_TABLES) -> DataFrame:
+def source_scan(src: SourceSet, checked: CheckedFiles, tables=SOURCE_TABLES) -> DataFrame:
     """One row per table: rows stored (repeated rows included).
 
     Fails if any file lacks a declared column or stores one with another type, so jobs can build on the tables after it.
+    Files that an earlier scan has ``checked`` are neither opened nor counted again.
     """
     def rows(table: str) -> DataFrame:
-        df = src.table(table)
-        return whole_files(src.spark, table, src.locations[table]) if table in src.locations else df.select(
-            F.lit(True).alias("present"))
-    parts = [rows(t).agg(F.count("present").alias("rows")).select(F.lit(t).alias("table"), "rows") for t in tables]
-    return reduce(DataFrame.unionByName, parts)
+        if table in src.locations:
+            return checked.check(table, src.locations[table]).agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"))
+        return src.table(table).agg(F.count("*").alias("rows"))
+    return reduce(DataFrame.unionByName, [rows(t).select(F.lit(t).alias("table"), "rows") for t in tables])
 
 
 def deduplicate(df: DataFrame) -> DataFrame:

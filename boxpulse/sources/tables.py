@@ -10,10 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from boxpulse.schemas import ALL_TABLES, schema_of
 
@@ -39,37 +38,13 @@ def check_schema(table: str, actual: StructType, declared: StructType) -> None:
 
 
 def read_table(spark: SparkSession, table: str, path: str, declared: StructType | None = None) -> DataFrame:
-    """Read one table, check it against its declared schema and keep only declared columns.
+    """Read one table with its declared columns, after checking one of its files.
 
-    The footers of all its files are compared, in executors, so one file with another type fails the read before any
-    job runs.  A column that only some files lack is found by ``whole_files``.
+    Opening every file of a large table would take longer than most jobs; ``boxpulse.sources.files`` checks each file once.
     """
     declared = declared or schema_of(table)
-    try:
-        df = spark.read.option("mergeSchema", "true").parquet(path)
-    except Py4JJavaError as error:
-        if "CANNOT_MERGE_SCHEMAS" in str(error):
-            raise SchemaMismatch(f"{table}: its files store a column with different types") from error
-        raise
-    check_schema(table, df.schema, declared)
-    return df.select(*[F.col(f.name) for f in declared.fields])
-
-
-# What a column reads as in files that lack it, by type; no row of the shop holds these values.
-_ABSENT = {"bigint": f"{-2 ** 63 + 1}L", "int": str(-2 ** 31 + 1), "string": "'(column absent from file)'",
-           "timestamp_ntz": "TIMESTAMP_NTZ '0001-01-01 00:00:01'", "decimal(12,4)": "-99999999.9999BD"}
-
-
-def whole_files(spark: SparkSession, table: str, path: str) -> DataFrame:
-    """``present``, true for every row of the table; reading a row of a file that lacks a declared column fails."""
-    declared = schema_of(table)
-    absent = {f.name: _ABSENT[f.dataType.simpleString()] for f in declared.fields}
-    marked = StructType([StructField(f.name, f.dataType, True, {"CURRENT_DEFAULT": absent[f.name],
-                                                                "EXISTS_DEFAULT": absent[f.name]})
-                         for f in declared.fields])
-    missing = F.coalesce(*[F.when(F.col(name) == F.expr(value), F.lit(name)) for name, value in absent.items()])
-    return spark.read.schema(marked).parquet(path).select(F.when(missing.isNotNull(), F.raise_error(F.concat(
-        F.lit(f"{table}: a file lacks column "), missing)).cast("boolean")).otherwise(True).alias("present"))
+    check_schema(table, spark.read.parquet(path).schema, declared)
+    return spark.read.schema(declared).parquet(path).select(*[F.col(f.name) for f in declared.fields])
 
 
 class SourceSet:

@@ -101,12 +101,16 @@ def start_waitlist_joins(spark: SparkSession, location: str, state: str, checkpo
                          trigger: str | None = None,
                          rules: ProfileRules = ProfileRules()) -> StreamingQuery:
     """Keep the distinct (day, segment, lower-cased email) joins of the women's and men's waitlists."""
+    return _keep(WAITLIST_JOINS, _waitlist_rows(spark, location, rules), state, checkpoint, trigger,
+                 lambda batch, _: batch.distinct())
+
+
+def _waitlist_rows(spark: SparkSession, location: str, rules: ProfileRules) -> DataFrame:
     inv = table_stream(spark, "invitations", location)
-    rows = (inv.where(F.col("waitlist_id").isin(*rules.waitlists) & F.col("email").isNotNull()
+    return (inv.where(F.col("waitlist_id").isin(*rules.waitlists) & F.col("email").isNotNull()
                       & F.col("created_at").isNotNull())
             .select(F.to_date(event_time("created_at", rules.offset_hours)).alias("day"),
                     label("waitlist_id", rules.waitlists).alias("segment"), F.lower("email").alias("email")))
-    return _keep(WAITLIST_JOINS, rows, state, checkpoint, trigger, lambda batch, _: batch.distinct())
 
 
 def waitlist_joins_result(spark: SparkSession, state: str, as_of: dt.datetime) -> DataFrame:
@@ -125,16 +129,22 @@ def start_cancellations(spark: SparkSession, location: str, subscriptions: Calla
 
     ``subscriptions`` reads the table as it is when called; each batch calls it.
     """
+    return _keep(CANCELLATIONS, _cancellation_rows(spark, location, rules), state, checkpoint, trigger,
+                 lambda batch, before: _with_segments(batch, before, subscriptions(), rules))
+
+
+def _cancellation_rows(spark: SparkSession, location: str, rules: ProfileRules) -> DataFrame:
     canc = table_stream(spark, "sub_cancellations", location)
-    rows = (canc.where(F.col("reason").isNotNull() & (F.col("reason") != rules.not_cancelled_reason)
+    return (canc.where(F.col("reason").isNotNull() & (F.col("reason") != rules.not_cancelled_reason)
                        & F.col("created_at").isNotNull() & F.col("subscription_id").isNotNull())
             .select(F.to_date(event_time("created_at", rules.offset_hours)).alias("day"), "subscription_id"))
 
-    def part(batch: DataFrame, before: DataFrame) -> DataFrame:
-        waiting = before.where("kind = 'waiting'").select("day", "subscription_id")
-        return _matched(batch.union(waiting).distinct(), _segments(subscriptions(), rules), "subscription_id") \
-            .where("segment is not null or kind = 'waiting'")
-    return _keep(CANCELLATIONS, rows, state, checkpoint, trigger, part)
+
+def _with_segments(batch: DataFrame, before: DataFrame, subscriptions: DataFrame, rules: ProfileRules) -> DataFrame:
+    """The cancellations of a batch and those waiting, with the segment of each subscription that is known by now."""
+    waiting = before.where("kind = 'waiting'").select("day", "subscription_id")
+    return _matched(batch.union(waiting).distinct(), _segments(subscriptions, rules), "subscription_id") \
+        .where("segment is not null or kind = 'waiting'")
 
 
 def cancellations_result(spark: SparkSession, state: str, as_of: dt.datetime, subscriptions: DataFrame,
@@ -152,6 +162,74 @@ def _distinct_keys(rows: DataFrame, key: str, periods: Periods, segments: tuple[
     return tally(rows, ["period", "segment"], spine, distinct=key).select("segment", "period", "value")
 
 
+# -- approximate distinct keys: one mergeable sketch per day and segment ------------------------------
+
+# 2**14 registers: a standard error of 0.8%, and exact counts of small sets.
+SKETCH_SIZE = 14
+
+
+def _merged(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
+def _sketched(rows: DataFrame, key: str, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.hll_sketch_agg(key, SKETCH_SIZE).alias("sketch"))
+
+
+JOIN_SKETCHES = DayState("day date, segment string, sketch binary", lambda rows: _merged(rows, "day", "segment"))
+
+
+def start_join_sketches(spark: SparkSession, location: str, state: str, checkpoint: str, trigger: str | None = None,
+                        rules: ProfileRules = ProfileRules()) -> StreamingQuery:
+    """Keep a sketch of the emails that join each waitlist per day: a few kilobytes, however many there are."""
+    return _keep(JOIN_SKETCHES, _waitlist_rows(spark, location, rules), state, checkpoint, trigger,
+                 lambda batch, _: _sketched(batch, "email", "day", "segment"))
+
+
+def join_sketches_result(spark: SparkSession, state: str, as_of: dt.datetime) -> DataFrame:
+    """Approximate waitlist joins of any period, from the merged sketches of its days."""
+    periods = Periods(as_of)
+    return _estimated(_days_of(JOIN_SKETCHES, spark, state, periods), periods)
+
+
+def _cancellation_sketches(rows: DataFrame) -> DataFrame:
+    merged = _merged(rows.where("kind = 'counted'"), "kind", "day", "segment")
+    return merged.unionByName(rows.where("kind = 'waiting'").drop("sketch").distinct(), allowMissingColumns=True)
+
+
+CANCELLATION_SKETCHES = DayState("kind string, day date, segment string, subscription_id bigint, sketch binary",
+                                 _cancellation_sketches, waiting=True)
+
+
+def start_cancellation_sketches(spark: SparkSession, location: str, subscriptions: Callable[[], DataFrame], state: str,
+                                checkpoint: str, trigger: str | None = None,
+                                rules: ProfileRules = ProfileRules()) -> StreamingQuery:
+    """Keep a sketch of the subscriptions cancelled per day and segment; see ``start_cancellations``."""
+    def part(batch: DataFrame, before: DataFrame) -> DataFrame:
+        rows = _with_segments(batch, before, subscriptions(), rules)
+        sketches = _sketched(rows.where("kind = 'counted'"), "subscription_id", "kind", "day", "segment")
+        return sketches.unionByName(rows.where("kind = 'waiting'"), allowMissingColumns=True)
+    return _keep(CANCELLATION_SKETCHES, _cancellation_rows(spark, location, rules), state, checkpoint, trigger, part)
+
+
+def cancellation_sketches_result(spark: SparkSession, state: str, as_of: dt.datetime, subscriptions: DataFrame,
+                                 rules: ProfileRules = ProfileRules()) -> DataFrame:
+    """Approximate cancellations of any period, from the merged sketches of its days."""
+    periods = Periods(as_of)
+    rows = _days_of(CANCELLATION_SKETCHES, spark, state, periods)
+    late = rows.where("kind = 'waiting'").select("period", "subscription_id").join(
+        _segments(subscriptions, rules), "subscription_id").where("segment is not null")
+    sketches = rows.where("kind = 'counted'").select("period", "segment", "sketch")
+    return _estimated(sketches.unionByName(_sketched(late, "subscription_id", "period", "segment")), periods)
+
+
+def _estimated(rows: DataFrame, periods: Periods, segments: tuple[str, ...] = ("women", "men")) -> DataFrame:
+    """The estimate of each segment's and period's merged sketches, zero-filled."""
+    counts = _merged(rows, "period", "segment").select("period", "segment", F.hll_sketch_estimate("sketch").alias("n"))
+    spine = key_spine(rows.sparkSession, {"segment": segments}, periods)
+    return tally(counts, ["period", "segment"], spine, weight="n").select("segment", "period", "value")
+
+
 # -- signed sums per day and entity ------------------------------------------------------------------
 
 NET_SUSPENSIONS = DayState("day date, market string, profile_id bigint, history_id bigint, net bigint", DataFrame.distinct)

@@ -223,3 +223,15 @@ def test_the_tick_stream_follows_as_of_without_new_files(spark):
     root = data_dir("sf0.001")
     for as_of in (AS_OF, AS_OF - dt.timedelta(days=31)):
         assert rows_of(jobs.stream_kpi_refresh(spark, root, as_of)) == rows_of(jobs.refresh_tick(spark, root, as_of))
+
+
+def test_sketches_of_days_merge_to_periods_within_their_bound(spark):
+    """At most 5% from the exact count, or 2 below 40, at several dates from the same stored days."""
+    root = data_dir("sf0.1")
+    for approximate, exact in ((jobs.approx_waitlist_joins, jobs.waitlist_joins),
+                               (jobs.approx_cancelled_subscriptions, jobs.cancellations_by_reason)):
+        for as_of in (AS_OF, AS_OF - dt.timedelta(days=100)):
+            got, want = ({(r.segment, r.period): r.value for r in job(spark, root, as_of).collect()} for job in (approximate, exact))
+            assert got.keys() == want.keys()
+            for key, value in want.items():
+                assert abs(got[key] - value) <= (max(2, 0.05 * value) if value < 40 else 0.05 * value), key
