@@ -1,6 +1,6 @@
 """Reporting periods and time grains.
 
-A metric is computed per *bucket* of its event time.  Two bucketings exist:
+A metric is computed per *bucket* of its event time.  Three bucketings exist:
 
 * ``Periods(as_of)`` - the dashboard's four overlapping periods: ``today``
   (as_of's date), ``yesterday``, ``this_month`` and ``last_month``.  A row
@@ -8,6 +8,7 @@ A metric is computed per *bucket* of its event time.  Two bucketings exist:
   as_of, so one row can carry two labels (today lies inside this_month).
 * ``Grain(unit, first, last)`` - one bucket per calendar day or month, for
   series and backfills; every row gets exactly one label.
+* ``Days(days)`` - one bucket for each of some days, to compute them again.
 
 Times can be moved back by ``offset_hours`` before bucketing (the US profile
 model reports on a fixed 5-hour shift).  The shift is applied to the literal
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,3 +163,34 @@ class Grain:
         step = "1 day" if self.unit == "day" else "1 month"
         return spark.range(1).select(
             F.explode(F.sequence(F.lit(lo), F.lit(last), F.expr(f"INTERVAL {step}"))).alias(self.column))
+
+
+@dataclass(frozen=True)
+class Days:
+    """One bucket for each of some calendar days, which need not follow each other."""
+
+    days: tuple[dt.date, ...]
+    column: str = "day"
+
+    def runs(self) -> list[tuple[dt.date, dt.date]]:
+        """Half-open ranges of days that follow each other."""
+        one, runs = dt.timedelta(days=1), []
+        for day in sorted(set(self.days)):
+            if runs and runs[-1][1] == day:
+                runs[-1] = (runs[-1][0], day + one)
+            else:
+                runs.append((day, day + one))
+        return runs
+
+    def within(self, ts: str | Column, offset_hours: int = 0) -> Column:
+        return reduce(Column.__or__, [_between(ts, _at(lo, offset_hours), _at(hi, offset_hours)) for lo, hi in self.runs()])
+
+    def tags(self, ts: str | Column, offset_hours: int = 0) -> Column:
+        return F.when(self.within(ts, offset_hours), F.array(shifted_date(ts, offset_hours))) \
+            .otherwise(F.array().cast("array<date>"))
+
+    def tag(self, df: DataFrame, ts: str, offset_hours: int = 0) -> DataFrame:
+        return df.where(self.within(ts, offset_hours)).withColumn(self.column, shifted_date(ts, offset_hours))
+
+    def spine(self, spark: SparkSession) -> DataFrame:
+        return spark.range(1).select(F.explode(F.array(*[F.lit(d) for d in sorted(set(self.days))])).alias(self.column))

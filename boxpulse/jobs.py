@@ -296,6 +296,14 @@ def daily_series(spark: SparkSession, root: str, first: dt.date = SERIES_FIRST,
     return series.daily_series(_src(spark, root), first, last)
 
 
+def stored_daily_series(spark: SparkSession, root: str, first: dt.date = SERIES_FIRST,
+                        last: dt.date = SERIES_LAST) -> DataFrame:
+    """The daily series from a stored table, in which only the days that new source files touch are computed again."""
+    from boxpulse.plans import restate
+    from boxpulse.session import path_key, work_path
+    return restate.stored_daily_series(_src(spark, root), work_path(spark, "daily_series", path_key(root)), first, last)
+
+
 def monthly_series(spark: SparkSession, root: str, first: dt.date = SERIES_FIRST,
                    last: dt.date = SERIES_LAST) -> DataFrame:
     from boxpulse.plans import series
@@ -406,6 +414,13 @@ def refresh_monthly(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT
     return snapshots.refresh(_src(spark, root), as_of, "monthly", snapshot_path(spark, root), rules)
 
 
+def refresh_late_periods(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                         rules: KpiRules = KpiRules()) -> DataFrame:
+    """Recompute yesterday and last month in the snapshot if events of theirs arrived after they were stored."""
+    from boxpulse.plans import restate
+    return restate.refresh_late_periods(_src(spark, root), as_of, snapshot_path(spark, root), rules)
+
+
 def boot_recompute(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
                    rules: KpiRules = KpiRules()) -> DataFrame:
     from boxpulse.plans import snapshots

@@ -23,8 +23,8 @@ USUAL_WEEKS = 8
 SERIES_KEY = ("market", "segment", "metric", "measure")
 
 
-def event_arrival_delay(src: SourceSet) -> DataFrame:
-    """``source, delay_days, events, arrived, share``: how many events arrive within so many days.
+def logged_events(src: SourceSet) -> DataFrame:
+    """``source, key, happened, arrived`` of every event, with NULL where a time is not known.
 
     Events and arrivals meet in one aggregate per key, which also counts repeated rows once.
     """
@@ -36,8 +36,12 @@ def event_arrival_delay(src: SourceSet) -> DataFrame:
                                 F.lit(None).cast("timestamp_ntz").alias("arrived_at"))
         for table, (key, _) in LOGGED_EVENTS.items()],
         arrivals.select("source", "key", F.lit(None).cast("timestamp_ntz").alias("created_at"), "arrived_at"))
-    events = rows.groupBy("source", "key").agg(F.min("created_at").alias("happened"), F.min("arrived_at").alias("arrived"))
-    delays = (events.where(F.col("happened").isNotNull() & F.col("arrived").isNotNull())
+    return rows.groupBy("source", "key").agg(F.min("created_at").alias("happened"), F.min("arrived_at").alias("arrived"))
+
+
+def event_arrival_delay(src: SourceSet) -> DataFrame:
+    """``source, delay_days, events, arrived, share``: how many events arrive within so many days."""
+    delays = (logged_events(src).where(F.col("happened").isNotNull() & F.col("arrived").isNotNull())
               .select("source", F.date_diff(F.to_date("arrived"), F.to_date("happened")).alias("delay_days"))
               .groupBy("source", "delay_days").agg(F.count("*").alias("events")))
     source = Window.partitionBy("source")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -54,31 +55,56 @@ def rows_by_file(spark: SparkSession, table: str, paths: list[str], base: str |
     raise SchemaMismatch(f"{table}: missing column {missing[0]['lacking'][0]} in {suspects[0]}")
 
 
+@dataclass(frozen=True)
+class Listing:
+    """The files of a table at one moment, and the paths of those that are new or changed."""
+    table: str
+    files: DataFrame
+    fresh: list[str]
+    base: str | None
+
+    def new_rows(self, spark: SparkSession) -> DataFrame | None:
+        """The rows of the new files."""
+        reader = spark.read.option("basePath", self.base) if self.base else spark.read
+        return reader.schema(schema_of(self.table)).parquet(*self.fresh) if self.fresh else None
+
+
 class CheckedFiles:
-    """The source files that have been checked, with their rows, kept from run to run."""
+    """The source files that a job has dealt with, with their rows, kept from run to run."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.log = VersionedTable(spark, path, struct_of(
             "table string, file string, length bigint, modified bigint, rows bigint"), ["table"])
 
-    def check(self, table: str, location: str) -> DataFrame:
-        """``(file, rows)`` of every file of ``table`` at ``location``, after checking those that are new or changed."""
+    def list(self, table: str, location: str) -> Listing:
+        """What is at ``location`` now; if nothing is known of the table yet, all of it is new."""
+        checkpoint_root(self.spark)
         listed = self.spark.read.format("binaryFile").load(location).select(
             F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("length"),
             F.unix_micros("_metadata.file_modification_time").alias("modified"))
         known = self.log.read(wanted=lambda p: p["table"] == table)
-        files = listed.join(known.drop("table"), ["file", "length", "modified"], "left")
+        files = listed.join(known.drop("table"), ["file", "length", "modified"], "left").checkpoint()
         if known.isEmpty():
-            fresh, base = [location], None
-        else:
-            fresh = [unquote(row["file"]) for row in files.where("rows is null").select("file").collect()]
-            base = None if fresh and fresh[0].endswith(location.split(":")[-1]) else location
-        if fresh:
-            rows = rows_by_file(self.spark, table, fresh, base)
-            # A file without rows has no count.
-            seen = files.withColumnRenamed("rows", "before").join(rows, "file", "left").select(
-                F.lit(table).alias("table"), "file", "length", "modified", F.coalesce("before", "rows", F.lit(0)).alias("rows"))
-            with self.log.claimed():
-                files = self.log.read(self.log.write(seen, cluster=False), wanted=lambda p: p["table"] == table)
-        return files.select("file", "rows")
+            return Listing(table, files, [location], None)
+        fresh = [unquote(row["file"]) for row in files.where("rows is null").select("file").collect()]
+        single = fresh and fresh[0].endswith(location.split(":")[-1])
+        return Listing(table, files, fresh, None if single else location)
+
+    def remember(self, listing: Listing, rows: DataFrame | None = None) -> DataFrame:
+        """Note the listed files as dealt with, with their ``rows(file, rows)`` (default: none), and return them."""
+        files = listing.files
+        if rows is not None:
+            files = files.withColumnRenamed("rows", "before").join(rows, "file", "left") \
+                .withColumn("rows", F.coalesce("before", "rows"))
+        seen = files.select(F.lit(listing.table).alias("table"), "file", "length", "modified",
+                            F.coalesce("rows", F.lit(0)).alias("rows"))
+        with self.log.claimed():
+            return self.log.read(self.log.write(seen, cluster=False), wanted=lambda p: p["table"] == listing.table)
+
+    def check(self, table: str, location: str) -> DataFrame:
+        """``(file, rows)`` of every file of ``table`` at ``location``, after checking those that are new or changed."""
+        listing = self.list(table, location)
+        if not listing.fresh:
+            return listing.files.select("file", "rows")
+        return self.remember(listing, rows_by_file(self.spark, table, listing.fresh, listing.base)).select("file", "rows")
