@@ -7,6 +7,7 @@ out, and documents that consist of them for the most part are dropped.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxpulse.llm.columns import rewritten
+from boxpulse.llm.storage import stored
 from boxpulse.llm.suffix_automaton import SuffixAutomaton
 from boxpulse.llm.words import ALPHANUMERIC, mix, small_batches, text_bytes, word_codes
 
@@ -115,16 +117,22 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     ``hits`` are the byte ranges of hits and ``items`` the items hit, in the order of their names.  Texts that are NULL
     or have no words are never hit, and such items hit nothing.  Items that share an ``item_id`` count as one.
 
-    A benchmark of more than ``PART_WORDS`` words is taken in parts, each of which passes over the documents once, so
-    what a task holds is bounded.
+    A benchmark of more than ``PART_WORDS`` words is taken in parts, each of which passes over the documents once.  What is
+    found is written to the checkpoint folder before the next part is loaded, so a task holds one part at a time.
+    Repeated rows are searched alike.
     """
     content = [F.col("text"), F.struct(*docs.columns).alias("document")]
     found = docs.select(*content, *[F.lit(None if "array" in kind else 0).cast(kind).alias(name) for name, kind in (
         ("n_words", "bigint"), ("n_hit", "bigint"))], F.expr("cast(array() as array<struct<start: bigint, stop: bigint>>)")
         .alias("hits"), F.expr("cast(array() as array<string>)").alias("items"))
-    for part in [*_parts(items)] or [[]]:
-        shared = docs.sparkSession.sparkContext.broadcast((SuffixAutomaton.of(part, WINDOW), _Screen(part)))
-        found = found.mapInArrow(_find(shared), found.schema)
+    shared = None
+    for part in itertools.chain(_parts(items), [None]):
+        if shared and part:
+            found = stored(found)
+            shared.destroy()
+        if part or not shared:
+            shared = docs.sparkSession.sparkContext.broadcast((SuffixAutomaton.of(part or [], WINDOW), _Screen(part or [])))
+            found = found.mapInArrow(_find(shared), found.schema)
     return found
 
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxpulse.llm.columns import unit_interval
@@ -24,10 +24,12 @@ LETTERS = WordRule.of([(0x00, 0x40), (0x5B, 0x60), (0x7B, 0x7F)])
 SAMPLE_DOCUMENTS = 1000
 LONGEST_PIECE = 16
 LONGEST_WORD = 64
-# Added to every count, so that no piece rules a language out, and the probability of a byte outside all pieces.
-SMOOTHING = 0.1
+# The probability of a piece that a language was never seen with, and of a byte outside all pieces: one for all languages,
+# so that other scripts and odd words speak for none.
+UNSEEN = 1e-7
 BYTE = 1e-7
-_SCALE = 16.0
+# Probabilities are kept times this for each byte, so that those of the longest words stay within a double's range.
+_SCALE = 1000.0
 _WORD_START = np.uint64(0x632BE59BD9B4E019)
 _SLOTS = np.uint64((1 << 20) - 1)
 
@@ -36,6 +38,11 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def letters_only(text: Column) -> Column:
+    """``text`` with a space for each run of anything but letters and their marks."""
+    return F.regexp_replace(text, r"[^\p{L}\p{M}]+", " ")
+
+
 @dataclass
 class LanguageModel:
     """Piece probabilities by language: row ``i`` of ``chances`` is for the piece with the code ``codes[i]``."""
@@ -101,8 +108,7 @@ def _piece_counts(vocabulary):
         pieces = SentencePieceProcessor(model_proto=vocabulary.value)
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-                plain = re.sub(r"[\x00-\x40\x5B-\x60\x7B-\x7F]+", " ", text).lower()
-                ids, counts = np.unique(np.array(pieces.encode(plain), dtype=np.int64), return_counts=True)
+                ids, counts = np.unique(np.array(pieces.encode(text.lower()), dtype=np.int64), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(ids), pa.string()), pa.array(ids), pa.array(counts)],
                                                  names=["lang", "piece", "n"])
     return run
@@ -116,7 +122,8 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS, vocabul
     from sentencepiece import SentencePieceProcessor
     with open(vocabulary or default_vocabulary(), "rb") as file:
         content = file.read()
-    known = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
+    known = labelled.where("lang is not null and text is not null").select(
+        "doc_id", "lang", letters_only(F.col("text")).alias("text"))
     sizes = {lang: n for lang, n in known.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel([], np.zeros(0, dtype=np.uint64), np.zeros((0, 0)))
@@ -126,10 +133,10 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS, vocabul
     counts = chosen.mapInArrow(_piece_counts(shared), "lang string, piece bigint, n bigint") \
         .groupBy("lang", "piece").agg(F.sum("n").alias("n")).collect()
     pieces, languages = SentencePieceProcessor(model_proto=content), sorted(sizes)
-    table = np.full((pieces.get_piece_size(), len(languages)), SMOOTHING)
+    table = np.zeros((pieces.get_piece_size(), len(languages)))
     for lang, piece, n in counts:
-        table[piece, languages.index(lang)] += n
-    table /= table.sum(axis=0)
+        table[piece, languages.index(lang)] = n
+    table = UNSEEN + (1 - UNSEEN * len(table)) * table / np.maximum(1, table.sum(axis=0))
     names = [pieces.id_to_piece(i) for i in range(len(table))]
     usable = [i for i, name in enumerate(names) if not (pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_byte(i))
               and re.fullmatch(r"▁?[^\x00-\x40\x5B-\x60\x7B-\x7F▁]+", name)
@@ -138,8 +145,8 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS, vocabul
     codes = np.where([names[i][0] == "▁" for i in usable], codes ^ _WORD_START, codes)
     # Pieces that differ in letter case alone are one.
     codes, same = np.unique(codes, return_inverse=True)
-    chances = np.zeros((len(codes), len(languages)))
-    np.add.at(chances, same, table[usable])
+    chances = np.full((len(codes), len(languages)), UNSEEN)
+    np.add.at(chances, same, table[usable] - UNSEEN)
     return LanguageModel(languages, codes, chances)
 
 
@@ -162,8 +169,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows of ``docs(text, ...)`` in ``document``, with ``lang_pred`` and its probability ``score``.
 
     A text that is NULL or has no letter is ``und`` with score 0, as is every text if the model knows no language.
+    Repeated rows get the same answer.
     """
-    rows = docs.select(F.struct(*docs.columns).alias("document"), "text", F.lit(None).cast("string").alias("lang_pred"),
+    rows = docs.select(F.struct(*docs.columns).alias("document"), letters_only(F.col("text")).alias("text"),
+                       F.lit(None).cast("string").alias("lang_pred"),
                        F.lit(None).cast("double").alias("score"))
     if model.languages:
         rows = rows.mapInArrow(_predict(docs.sparkSession.sparkContext.broadcast(model)), rows.schema)

@@ -86,7 +86,8 @@ def judged_documents(docs: DataFrame) -> DataFrame:
     """``docs(text, ...)`` with their measures in the struct ``quality`` beside the row itself in ``document``.
 
     Words are runs of characters other than ASCII white space; a NULL or blank text has none and fails.
-    ``cleaned`` is the text without its failing lines.
+    ``cleaned`` is the text without its failing lines; lines without words count neither for nor against it.  Repeated
+    rows are judged alike.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
@@ -99,11 +100,11 @@ def judged_documents(docs: DataFrame) -> DataFrame:
         _count(F.col("whole"), SYMBOLS).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
-        F.size("lines").alias("n_lines"), good.alias("good"))
+        "lines", good.alias("good"))
     failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    left = F.char_length(F.array_join("good", "\n")) >= LEAST_KEPT_SHARE * F.char_length("whole")
-    cleaned = F.when(F.size("good") < F.col("n_lines"), F.array_join("good", "\n")).otherwise(F.col("whole"))
+    left = F.char_length(F.array_join("good", "\n")) >= LEAST_KEPT_SHARE * F.char_length(F.array_join("lines", "\n"))
+    cleaned = F.when(F.size("good") < F.size("lines"), F.array_join("good", "\n")).otherwise(F.col("whole"))
     return measured.select("document", F.struct(
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         (~failed & left).alias("kept"), cleaned.alias("cleaned")).alias("quality"))

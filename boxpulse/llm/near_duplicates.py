@@ -207,9 +207,17 @@ def _confirmed(docs: DataFrame, sets: DataFrame, families: DataFrame, words: int
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest ``doc_id``.
 
-    Of rows that repeat a kept ``doc_id``, all stay.  Rows without ``doc_id`` stay, as nothing can name them.
+    Of rows that repeat a kept ``doc_id`` and its text, one stays, as of rows without ``doc_id`` that have one text.
     """
     groups = near_duplicate_groups(docs, shingle_words, similarity_percent)
-    dropped = stored(groups.where("doc_id is not null").groupBy("doc_id").agg(F.max("kept").alias("kept"))
-                     .where("not kept").select("doc_id"))
-    return docs.join(small_side(dropped), "doc_id", "left_anti").select(docs.columns)
+    ids = stored(groups.groupBy("doc_id").agg(F.max("kept").alias("kept"), (F.count("*") > 1).alias("repeated"))
+                 .where("not kept and doc_id is not null or repeated"))
+    repeated = ids.where("repeated and (kept or doc_id is null)").select(F.col("doc_id").alias("id"))
+    dropped = ids.where("doc_id is not null and (repeated or not kept)").select("doc_id")
+    left = docs.join(small_side(dropped), "doc_id", "left_anti").select(docs.columns)
+    if repeated.isEmpty():
+        return left
+    if not repeated.where("id is null").isEmpty():
+        left = left.where("doc_id is not null")
+    again = docs.join(small_side(repeated), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
+    return left.unionByName(again.dropDuplicates(["doc_id", "text"]))

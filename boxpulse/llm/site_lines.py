@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from boxpulse.llm.storage import small_side, stored
 
 MOST_OF_SITE = 0.3
-LEAST_PAGES = 3
+# Standard errors between a line's ratio and what it is sure to exceed: 95 of 100 times.
+SURENESS = 1.645
 # What a browser doesn't show, and the tags after which it starts a new line.
 HIDDEN = r"(?is)<(script|style|template|noscript)\b.*?</\1\s*>|<!--.*?-->"
 BREAKS = (r"(?i)</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form|h[1-6]|head|header|hr|html|li|main"
@@ -35,11 +36,18 @@ def shown_lines(html: Column) -> Column:
     return F.array_remove(F.split(text, r"\s*\n\s*"), "")
 
 
-def drop_site_lines(pages: DataFrame, most: float = MOST_OF_SITE, least_pages: int = LEAST_PAGES) -> DataFrame:
+def surely(n: Column, of: Column) -> Column:
+    """The ratio that ``n`` of ``of`` pages speak for: the lower end of the confidence interval (Wilson's)."""
+    ratio, doubt = n / of, F.lit(SURENESS ** 2) / of
+    return (ratio + doubt / 2 - F.sqrt(doubt * (ratio * (1 - ratio) + doubt / 4))) / (1 + doubt)
+
+
+def drop_site_lines(pages: DataFrame, most: float = MOST_OF_SITE) -> DataFrame:
     """``(page_id, host, n_lines, n_dropped, text)`` for every row of ``pages(page_id, url, html)``.
 
-    A line goes if more than ``most`` of its host's pages hold it, and ``least_pages`` at least; on fewer pages nothing
-    tells a menu from an article.  A page counts once for a line that it repeats.  Pages without a host keep all lines.
+    A line goes if its host's pages show that more than ``most`` of them hold it.  A few pages show less than many, and a
+    single one nothing.  A page counts once for a line that it repeats, and a repeated row is a page of its own.  Pages
+    without a host keep all lines.
 
     Only hashes of lines are counted and moved.  A host has at most 1 / ``most`` times as many dropped lines as a page
     of it has lines on average, so its list stays small however many pages it has.
@@ -50,9 +58,9 @@ def drop_site_lines(pages: DataFrame, most: float = MOST_OF_SITE, least_pages: i
     # The page itself counts as one more line, so one aggregate has both counts.
     counts = hosted.select("host", F.explode(F.concat(F.array(F.lit(None).cast("long")), F.array_distinct("codes")))
                            .alias("code")).groupBy("host", "code").agg(F.count("*").alias("n"))
-    frequent = counts.where(F.col("n") >= least_pages)
+    frequent = counts.where("n > 1")
     totals = frequent.where("code is null").select("host", F.col("n").alias("pages"))
-    dropped = stored(frequent.where("code is not null").join(totals, "host").where(F.col("n") > most * F.col("pages"))
+    dropped = stored(frequent.where("code is not null").join(totals, "host").where(surely(F.col("n"), F.col("pages")) > most)
                      .groupBy("host").agg(F.collect_list("code").alias("site_lines")))
     kept = F.filter("lines", lambda line, i: ~F.coalesce(
         F.array_contains("site_lines", F.get("codes", i)), F.lit(False)))
