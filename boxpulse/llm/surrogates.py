@@ -24,19 +24,29 @@ from boxpulse.llm.words import small_batches
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àâäáèéêëìíîïòóôöùúûü", "çñ",
              "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
 _CLASS = {letter: alphabet for alphabet in ALPHABETS for letter in alphabet}
+_HEX = {digit: "0123456789abcdef" for digit in "0123456789abcdef"}
 # Given names by gender and script.
 GIVEN_NAMES = [
-    ["Anna", "Clara", "Elena", "Emma", "Hannah", "Julia", "Laura", "Louise", "Maria", "Marie", "Sarah", "Sofia"],
-    ["Carlos", "Daniel", "David", "James", "Jean", "John", "Lukas", "Michael", "Paul", "Peter", "Pierre", "Thomas"],
+    ["Alice", "Anna", "Carmen", "Catherine", "Clara", "Elena", "Elizabeth", "Emily", "Emma", "Hannah", "Isabella", "Jessica",
+     "Julia", "Katharina", "Laura", "Linda", "Louise", "Lucía", "Maria", "María", "Marie", "Mary", "Olivia", "Patricia",
+     "Sarah", "Sofia", "Sophie", "Susan", "Ursula"],
+    ["Alexander", "Andreas", "Antonio", "Carlos", "Charles", "Daniel", "David", "François", "George", "Hans", "James", "Jean",
+     "John", "José", "Juan", "Jürgen", "Klaus", "Lukas", "Michael", "Miguel", "Paul", "Peter", "Pierre", "Richard", "Robert",
+     "Stefan", "Thomas", "William", "Wolfgang"],
     ["Анна", "Елена", "Ирина", "Мария", "Наталья", "Ольга", "Светлана", "Татьяна"],
     ["Александр", "Алексей", "Дмитрий", "Иван", "Михаил", "Николай", "Павел", "Сергей"],
 ]
+_GIVEN = {name: names for names in GIVEN_NAMES for name in names}
 TITLES = r"Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra|Г-н|Г-жа"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_GROUPS = r"[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4})"
 KINDS = {
     "email": r"[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "secret": r"(?<=[\"'])[A-Za-z0-9_\-/+]{20,}={0,2}(?=[\"'])",
     "address": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\d]|\.\d)",
+    "address6": rf"(?<![\w:.])(?:{_GROUPS}{{7}}|{_GROUPS}{{0,5}}::(?:{_GROUPS}{{0,5}})?)(?![\w:])",
+    "social": r"(?<![\w.-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])",
+    "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
              r"|(?<![\w(])\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\w.-])\d{3}-\d{3}-\d{4}(?![\w-])",
     "card": r"(?<![\w.-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])",
@@ -82,8 +92,18 @@ class Surrogates:
         if kind == "person":
             return re.sub(r"[^\W\d_]+", lambda name: self._name(name[0]), value)
         if kind == "email":
-            name, _, ending = value.rpartition(".")
-            return f"{self._spelt(kind + ending.lower(), name)}.{ending}"
+            name, _, host = value.partition("@")
+            site, _, ending = host.rpartition(".")
+            return f"{self._spelt(kind + host.lower(), name)}@{self._spelt('host' + ending.lower(), site)}.{ending}"
+        if kind == "address6":
+            return self._spelt(kind, value, classes=_HEX)
+        if kind == "social":
+            while not re.fullmatch(KINDS[kind], value := self._spelt(kind, value)):
+                pass  # on in the order until the number is one that is given out
+            return value
+        if kind == "iban":
+            body = self._spelt(kind + value[:2], value[4:])
+            return f"{value[:2]}{98 - _rest(value[:2] + '00', body):02}{body}"
         if kind == "phone":
             country = re.match(r"\+\d{1,3}(?=[ .(-])|", value)[0]
             return country + self._spelt(kind + country, value[len(country):])
@@ -91,38 +111,37 @@ class Surrogates:
             return self._card(value)
         return self._spelt(kind, value, cased=True)
 
-    def _spelt(self, tweak: str, value: str, cased: bool = False) -> str:
+    def _spelt(self, tweak: str, value: str, cased: bool = False, classes: dict[str, str] = _CLASS) -> str:
         """The successor among all values with the same sequence of letter classes and other characters."""
         low = value.lower() if len(value.lower()) == len(value) else value
-        shape = "".join(_CLASS[c][0] if c in _CLASS else c for c in low)
+        shape = "".join(classes[c][0] if c in classes else c for c in low)
         number, count = 0, 1
         for c in low:
-            if c in _CLASS:
-                number, count = number * len(_CLASS[c]) + _CLASS[c].index(c), count * len(_CLASS[c])
+            if c in classes:
+                number, count = number * len(classes[c]) + classes[c].index(c), count * len(classes[c])
         if count == 1:
             return value
         # Where letter case carries meaning, values that differ in it are in different orders.
         case = "".join("A" if c.isupper() else "a" for c in value) if cased else ""
         number, out = self.successor(number, count, f"{tweak}/{shape}/{case}"), []
         for c, old in zip(reversed(low), reversed(value)):
-            if c in _CLASS:
-                number, at = divmod(number, len(_CLASS[c]))
-                c = _CLASS[c][at]
+            if c in classes:
+                number, at = divmod(number, len(classes[c]))
+                c = classes[c][at]
             out.append(c.upper() if old.isupper() else c)
         return "".join(reversed(out))
 
     def _name(self, name: str) -> str:
-        for names in GIVEN_NAMES:
-            if name in names:
-                return names[self.successor(names.index(name), len(names), "given" + names[0])]
+        given = name.capitalize()
+        if names := _GIVEN.get(given):
+            other = names[self.successor(names.index(given), len(names), "given" + names[0])]
+            return other.upper() if name.isupper() else other
         return self._spelt("name", name)
 
     def _card(self, value: str) -> str:
-        """Another number whose last digit checks, or fails to, by the same difference."""
-        places = [i for i, c in enumerate(value) if c.isdigit()]
-        off = (int(value[places[-1]]) - _check_digit(value[:places[-1]])) % 10
-        body = self._spelt("card", value[:places[-1]])
-        return f"{body}{(_check_digit(body) + off) % 10}{value[places[-1] + 1:]}"
+        """Another number whose last digit checks."""
+        body = self._spelt("card", value[:-1])
+        return f"{body}{_check_digit(body)}"
 
 
 def _check_digit(body: str) -> int:
@@ -131,33 +150,68 @@ def _check_digit(body: str) -> int:
     return -sum(d if i % 2 else d * 2 - 9 * (d > 4) for i, d in enumerate(digits)) % 10
 
 
-# A person is a name after a title.
-_FOUND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items())
-                    + rf"|\b(?:{TITLES})\.? (?P<person>[A-ZÀ-ÞА-ЯΑ-Ω][^\W\d_]+(?:[ -][A-ZÀ-ÞА-ЯΑ-Ω][^\W\d_]+)?)")
+def _rest(start: str, body: str) -> int:
+    """What an account number leaves when divided by 97; 1 if its check digits are right."""
+    return int("".join(str(int(c, 36)) for c in body + start if c != " ")) % 97
+
+
+# Whether a value is what it looks like: numbers that fail their check are something else.
+_CHECKS = {
+    "card": lambda value: int(value[-1]) == _check_digit(value[:-1]),
+    "iban": lambda value: _rest(value[:4], value[4:]) == 1,
+    "address6": lambda value: value.count(":") > 2,
+}
+_KNOWN = ("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items())
+          # What is set as a key, token or password, if it has a digit.
+          + r"|(?i:api[_-]?key|access[_-]?key|secret|token|passw(?:or)?d)[\w-]{0,20}\s?[=:]\s?"
+            r"(?P<assigned>(?=[^\s\d]*\d)[A-Za-z0-9_\-/+]{8,}={0,2})")
+_FOUND = re.compile(_KNOWN)
+_CAPITALS = r"[A-ZÀ-ÖØ-ÞА-ЯΑ-Ω][^\W\d_]+"
+_TITLED = re.compile(rf"\b(?i:{TITLES})\b\.? ({_CAPITALS})(?:[ -]({_CAPITALS}))?")
+_PAIR = re.compile(rf"\b({_CAPITALS})(?= ({_CAPITALS}))")
+
+
+def names_in(text: str) -> set[str]:
+    """The names of the persons in a text: what follows a title, and known given names with the name after them."""
+    found = {name for names in _TITLED.findall(text) for name in names if name}
+    for given, name in _PAIR.findall(text):
+        if given.capitalize() in _GIVEN:
+            found |= {given, name}
+    return found
 
 
 def replace_personal_data(text: str, surrogates: Surrogates) -> tuple[str, dict[str, int]]:
     """``text`` with surrogates, and the number of values replaced by kind.
 
-    Should two values of a text meet in one surrogate (they may if they are of different kinds), the later one moves on
-    in its order until they differ.
+    A person's names are replaced wherever they stand in the text, alone or together, always by the same ones.  Should two
+    other values of a text meet in one surrogate (they may if they are of different kinds), the later one moves on in its
+    order until they differ.
     """
-    given, taken, counts = {}, {}, {}
+    given, taken, counts, pattern = {}, {}, {}, _FOUND
+    if names := names_in(text):
+        # Longest first, or a name would be found in the beginning of another.
+        one_name = "|".join(map(re.escape, sorted({n for name in names for n in (name, name.upper(), name.capitalize())},
+                                                  key=lambda name: (-len(name), name))))
+        pattern = re.compile(rf"{_KNOWN}|\b(?P<person>(?:{one_name})(?:[ -](?:{one_name}))*)\b")
 
     def one(found: re.Match) -> str:
         kind = found.lastgroup
-        value = found[kind]
-        same = (kind, value if kind == "secret" else value.lower())
-        new = surrogates.of(kind, value)
-        if same not in given:
-            while taken.setdefault(new.lower() if kind != "secret" else new, same) != same:
-                new = surrogates.of(kind, new)
-            given[same] = new
-        elif given[same].lower() != new.lower():
-            new = given[same]
+        value, start = found[kind], found.start(kind) - found.start()
+        kind = "secret" if kind == "assigned" else kind
+        if kind in _CHECKS and not _CHECKS[kind](value):
+            return found[0]
         counts[kind] = counts.get(kind, 0) + 1
-        return found[0][:found.start(kind) - found.start()] + new
-    return _FOUND.sub(one, text), counts
+        new = surrogates.of(kind, value)
+        if kind != "person":
+            same = (kind, value if kind == "secret" else value.lower())
+            if same not in given:
+                while taken.setdefault(new.lower() if kind != "secret" else new, same) != same:
+                    new = surrogates.of(kind, new)
+                given[same] = new
+            elif given[same].lower() != new.lower():
+                new = given[same]
+        return found[0][:start] + new
+    return pattern.sub(one, text), counts
 
 
 def _replace(key: str):
@@ -179,7 +233,7 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """``docs(text, ...)`` with personal data replaced, and ``replaced``: how many values of each kind were.
 
     ``replaced`` takes the place of a column of that name.  A NULL text stays NULL; a text without personal data stays
-    as it is.  Whoever holds ``key`` can find the originals, so keep it as secret as them.
+    as it is, and repeated rows are changed alike.  Whoever holds ``key`` can find the originals, so keep it as secret as them.
     """
     rows = docs.select(F.struct(*docs.columns).alias("document"), "text",
                        F.expr("cast(map() as map<string, int>)").alias("replaced"))
