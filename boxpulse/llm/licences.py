@@ -1,10 +1,11 @@
 """Finding licence notices in texts.
 
-A logistic regression over word n-grams names the licence family of each paragraph, or ordinary text.  Its training rows
-are public notices, each with words left out in turn, and a bounded sample of the corpus's own paragraphs.  The bound on
-the probability of any licence is set so that hardly any held-out ordinary paragraph would pass.  A named family is
-confirmed by comparing the paragraph with that family's notices, and by the terms that tell it from its relatives, such
-as its version; one that reads like a licence but matches none is "unknown".
+A logistic regression over word n-grams names the licence family of each paragraph, another licence, or ordinary text.  Its
+training rows are public notices, each with words left out in turn, and a bounded sample of the corpus's own paragraphs.
+The bound on the probability of any licence is calibrated: hardly any held-out ordinary paragraph passes it, while notices
+of licences that the model was not trained with do.  A named family is confirmed by comparing the paragraph with that
+family's notices, and by the terms that tell it from its relatives, such as its version; what reads like a licence but
+matches none is "unknown".
 """
 
 from __future__ import annotations
@@ -49,6 +50,42 @@ NOTICES = {
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
 }
+# Public short notices of licences outside those families; every third one calibrates the bound.
+OTHER_NOTICES = [
+    "Distributed under the Boost Software License, Version 1.0.",
+    "Available under the Open Database License.",
+    "This is free and unencumbered software released into the public domain.",
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License"
+    " version 2 as published by the Free Software Foundation.",
+    "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public"
+    " License.",
+    "Licensed under the GNU Affero General Public License, version 3.",
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
+    "Licensed under the European Union Public Licence, version 1.2.",
+    "This Font Software is licensed under the SIL Open Font License, Version 1.1.",
+    "Released under the BSD 2-Clause License.",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+    "This software is provided as is, without any express or implied warranty. Permission is granted to anyone to use this"
+    " software for any purpose.",
+    "This package is distributed under the terms of the Artistic License 2.0.",
+    "To the extent possible under law, the author has waived all copyright and related rights to this work.",
+    "The contents of this file are subject to the terms of the Common Development and Distribution License.",
+    "This data is made available under the Public Domain Dedication and License v1.0.",
+    "Licensed under the Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    "Use of this source code is governed by a license that can be found in the LICENSE file.",
+    "This code is licensed under the zlib License.",
+    "This work is published under the GNU Free Documentation License.",
+    "The software is licensed under the PostgreSQL License.",
+]
+# Ordinary sentences with the words of notices.
+OTHER_USES = [
+    "He lost his driving licence after the accident.", "The restaurant was granted a license to serve alcohol.",
+    "A fishing license costs ten dollars at the counter.", "She was released under the terms of the agreement.",
+    "The film was released in the spring and distributed abroad.", "Permission to enter the building is granted at the desk.",
+    "The public may use the library free of charge.", "The first version of the work was published under another name.",
+    "The council will modify the conditions of the permit.", "The team played without its general manager.",
+    "The foundation gave its permission to copy the painting.", "All materials are provided by the school.",
+]
 _NC = ["nc", "noncommercial", "non commercial"]
 _ND = ["nd", "noderivatives", "noderivs", "no derivatives", "no derivs"]
 _SA = ["sa", "sharealike", "share alike"]
@@ -70,11 +107,12 @@ TELLING_TERMS = {
 }
 # The BSD licences begin alike and differ in the conditions, which may follow on lines of their own.
 CONDITIONS_FOLLOW = "(?i)redistribution and use in source and binary forms"
-CONDITION_LINES = 20
-ORDINARY = "ordinary"
+ORDINARY, OTHER = "ordinary", "other"
 SAMPLE_PARAGRAPHS = 20_000
 LEAST_ALIKE = 0.6
+# Shares of held-out ordinary paragraphs above the bound, and of notices of held-out licences below it.
 FALSE_ALARMS = 0.0005
+MISSES = 0.05
 
 
 def paragraph_terms(paragraph: Column) -> Column:
@@ -85,10 +123,14 @@ def paragraph_terms(paragraph: Column) -> Column:
 
 
 def _paragraphs(docs: DataFrame) -> DataFrame:
-    """Each line with letters, and in ``conditions`` the lines after it where they tell its licence."""
+    """Each line with letters, and in ``conditions`` the lines up to the next notice where they tell its licence."""
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("[A-Za-z]"))
+
+    def conditions(lines: Column, i: Column) -> Column:
+        return bound(F.slice(lines, i + 2, F.size(lines)), lambda rest: F.array_join(F.slice(rest, 1, F.coalesce(F.array_min(
+            F.transform(rest, lambda line, j: F.when(line.rlike(CONDITIONS_FOLLOW), j))), F.size(rest))), " "))
     told = bound(lines, lambda lines: F.transform(lines, lambda line, i: F.struct(line.alias("line"), F.when(
-        line.rlike(CONDITIONS_FOLLOW), F.array_join(F.slice(lines, i + 2, CONDITION_LINES), " ")).alias("conditions"))))
+        line.rlike(CONDITIONS_FOLLOW), conditions(lines, i)).alias("conditions"))))
     return docs.select("doc_id", F.posexplode(told).alias("paragraph", "told")).select("doc_id", "paragraph", "told.*")
 
 
@@ -101,38 +143,46 @@ class LicenceModel:
     def scored(self, paragraphs: DataFrame) -> DataFrame:
         """``paragraphs(terms, ...)`` with the likeliest ``family``, and the ``probability`` of any licence at all."""
         out = self.classes.transform(self.terms.transform(paragraphs)).withColumn("p", vector_to_array("probability"))
-        best = F.array_max(F.slice("p", 2, len(self.names) - 1))
+        best = F.array_max(F.slice("p", 2, len(self.names) - 2))  # neither ordinary text nor another licence
         family = F.element_at(F.array(*[F.lit(n) for n in self.names]), F.array_position("p", best).cast("int"))
         return out.select(*paragraphs.columns, family.alias("family"), (1 - F.col("p")[0]).alias("probability"))
 
 
+def family_notices(family: str) -> list[str]:
+    return [*NOTICES[family], f"SPDX-License-Identifier: {family}"]
+
+
 def fit_licences(docs: DataFrame, sample: int = SAMPLE_PARAGRAPHS) -> LicenceModel:
     """A model for the paragraphs of ``docs(doc_id, text)``, fitted on about ``sample`` of them and the notices."""
-    spark, names = docs.sparkSession, [ORDINARY, *sorted(NOTICES)]
-    notices = spark.createDataFrame([(float(names.index(f)), text) for f, texts in NOTICES.items() for text in texts],
-                                    "label double, line string")
+    spark, names = docs.sparkSession, [ORDINARY, *sorted(NOTICES), OTHER]
+    known = [(float(names.index(f)), text, False) for f in NOTICES for text in family_notices(f)]
+    known += [(float(names.index(OTHER)), text, i % 3 == 0) for i, text in enumerate(OTHER_NOTICES)]
     words = F.split("line", " ")
-    notices = notices.select("label", F.explode(F.concat(F.array("line"), F.transform(
-        F.sequence(F.lit(0), F.size(words) - 1), lambda out: F.array_join(F.filter(words, lambda w, i: i != out), " "))))
-        .alias("line"))
+    notices = spark.createDataFrame(known, "label double, line string, held_out boolean").select(
+        "label", F.explode(F.concat(F.array("line"), F.transform(
+            F.sequence(F.lit(0), F.size(words) - 1), lambda out: F.array_join(F.filter(words, lambda w, i: i != out), " "))))
+        .alias("line"), "held_out")
     # About one paragraph of each sampled document; those that speak of licences are not ordinary text.
     chosen = docs.where(unit_interval(F.xxhash64("doc_id", F.lit("licences"))) < F.lit(sample / max(1, docs.count())))
     place = unit_interval(F.xxhash64("doc_id", F.lit("line")))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("[A-Za-z]"))
     one = F.get(lines, F.floor(place * F.size(lines)).cast("int"))
-    ordinary = chosen.select(F.lit(0.0).alias("label"), one.alias("line"),
-                             (F.xxhash64("doc_id") % 4 == 0).alias("held_out")) \
-        .where(F.col("line").isNotNull() & ~F.lower("line").rlike("licen[cs]e")).cache()
-    rows = notices.union(ordinary.where("not held_out").select("label", "line")).select(
-        "label", paragraph_terms(F.col("line")).alias("terms")).cache()
+    ordinary = chosen.select(F.lit(0.0).alias("label"), one.alias("line"), (F.xxhash64("doc_id") % 4 == 0).alias("held_out")) \
+        .where(F.col("line").isNotNull() & ~F.lower("line").rlike("licen[cs]e"))
+    uses = spark.createDataFrame([(0.0, text, False) for text in OTHER_USES], notices.schema)
+    rows = notices.union(ordinary).union(uses).select("label", paragraph_terms(F.col("line")).alias("terms"), "held_out").cache()
     terms = CountVectorizer(inputCol="terms", outputCol="features", binary=True, vocabSize=1 << 14, minDF=2.0).fit(
-        notices.select(paragraph_terms(F.col("line")).alias("terms")))
-    classes = LogisticRegression(maxIter=40, regParam=0.001, family="multinomial").fit(terms.transform(rows))
-    model = LicenceModel(terms, classes, names, 0.5)
-    top = model.scored(ordinary.where("held_out").select(paragraph_terms(F.col("line")).alias("terms"))) \
-        .approxQuantile("probability", [1 - FALSE_ALARMS], 0.0001)
-    model.least = min(0.9, max([0.5, *top]))
-    ordinary.unpersist()
+        rows.where("label > 0"))
+
+    def fitted(rows: DataFrame, least: float) -> LicenceModel:
+        regression = LogisticRegression(maxIter=40, regParam=0.001, family="multinomial")
+        return LicenceModel(terms, regression.fit(terms.transform(rows)), names, least)
+    trial = fitted(rows.where("not held_out"), 0.5).scored(rows.where("held_out"))
+    false_alarm = trial.where("label = 0").approxQuantile("probability", [1 - FALSE_ALARMS], 0.0001)
+    missed = trial.where("label > 0").approxQuantile("probability", [MISSES], 0.001)
+    # Between the two; where they overlap, false alarms count more.
+    least = max([(sum(false_alarm) + missed[0]) / (len(false_alarm) + 1), *false_alarm])
+    model = fitted(rows.where("label > 0 or not held_out"), min(0.9, least))
     rows.unpersist()
     return model
 
@@ -142,7 +192,8 @@ def find_licences(docs: DataFrame, model: LicenceModel | None = None) -> DataFra
 
     ``paragraph`` counts the text's lines with letters from 0.  ``alike`` is the share of the nearest notice's terms
     that the paragraph holds.  Below ``LEAST_ALIKE``, or where ``TELLING_TERMS`` speak for another licence, the family is
-    ``unknown``.  ``probability`` is that of any licence.  A NULL or empty text has no rows.
+    ``unknown``.  ``probability`` is that of any licence.  A NULL or empty text has no rows, and
+    repeated rows have the same ones.
     """
     model = model or fit_licences(docs)
     rows = _paragraphs(docs).select("doc_id", "paragraph", "conditions", paragraph_terms(F.col("line")).alias("terms"))
@@ -152,7 +203,7 @@ def find_licences(docs: DataFrame, model: LicenceModel | None = None) -> DataFra
         notice = paragraph_terms(F.lit(text))
         return F.size(F.array_intersect("terms", notice)) / F.size(notice)
     alike = reduce(lambda rest, family: F.when(F.col("family") == family, F.greatest(
-        F.lit(0.0), *[share(text) for text in NOTICES[family]])).otherwise(rest), NOTICES, F.lit(0.0))
+        F.lit(0.0), *[share(text) for text in family_notices(family)])).otherwise(rest), NOTICES, F.lit(0.0))
     told = F.when(F.col("conditions").isNull(), F.col("terms")).otherwise(
         F.concat("terms", paragraph_terms(F.col("conditions"))))
 
