@@ -342,6 +342,19 @@ def kpi_alerts(spark: SparkSession, root: str, first: dt.date = SERIES_FIRST, la
     return monitoring.kpi_alerts(daily_series(spark, root, first, last), limit)
 
 
+def kpi_forecast(spark: SparkSession, root: str, cutoff: dt.date = dt.date(2026, 12, 13),
+                 last: dt.date = SERIES_LAST) -> DataFrame:
+    """Expected values of every daily KPI for the four weeks after ``cutoff``, beside the actual ones up to ``last``."""
+    from boxpulse.plans import forecast
+    return forecast.kpi_forecast(_src(spark, root), cutoff, last)
+
+
+def dashboard_replay(spark: SparkSession, root: str) -> DataFrame:
+    """What the cancellation and waitlist tiles showed after every refresh, and what they would show with all events."""
+    from boxpulse.plans import replay
+    return replay.dashboard_replay(_src(spark, root))
+
+
 # -- subscribers over time, and the dashboard's own health --------------------------------------
 
 def kpi_at_instant(spark: SparkSession, root: str, at: dt.datetime = dt.datetime(2026, 12, 1, 2)) -> DataFrame:
@@ -365,6 +378,26 @@ def suspension_recovery(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.suspension_recovery(_src(spark, root).ledger_history)
 
 
+def subscriber_movement(spark: SparkSession, root: str, first_month: dt.date = dt.date(2025, 1, 1),
+                        last_month: dt.date = dt.date(2027, 1, 1)) -> DataFrame:
+    """How the number of paying subscriptions moves from month to month."""
+    s = _src(spark, root)
+    return cohorts.subscriber_movement(s.ledger_subs, s.ledger_boxes, s.fr_lines, s.fr_line_boxes, first_month, last_month)
+
+
+def subscription_lifetime(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """After how many days recurring subscriptions are cancelled, and for which reasons."""
+    s = _src(spark, root)
+    return cohorts.subscription_lifetime(s.subscriptions, s.sub_cancellations, as_of)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Which products are bought in the same order, and how much more often than by chance."""
+    from boxpulse.plans import baskets
+    s = _src(spark, root)
+    return baskets.products_bought_together(s.shop_orders, s.shop_items)
+
+
 def event_arrival_delay(spark: SparkSession, root: str) -> DataFrame:
     """How many days after they happen events arrive."""
     return monitoring.event_arrival_delay(_src(spark, root))
