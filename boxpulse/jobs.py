@@ -64,6 +64,13 @@ def live_subs_ranked(spark: SparkSession, root: str) -> DataFrame:
     return us.live_subs_ranked(_src(spark, root).subscriptions)
 
 
+def stored_live_subs(spark: SparkSession, root: str, rules: ProfileRules = ProfileRules()) -> DataFrame:
+    """``live_subs_ranked`` from stored leaders, with which only new subscriptions and their profiles are compared."""
+    from boxpulse.plans import leaders
+    from boxpulse.session import path_key, work_path
+    return leaders.stored_live_subs(_src(spark, root), work_path(spark, "live_subs", path_key(root)), rules)
+
+
 def live_subs_one_per_profile(spark: SparkSession, root: str) -> DataFrame:
     return us.live_subs_one_per_profile(_src(spark, root).subscriptions)
 
@@ -432,7 +439,8 @@ def _stored_kpis(spark: SparkSession, root: str, as_of: dt.datetime, rules: KpiR
 def refresh_tick(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
                  rules: KpiRules = KpiRules()) -> DataFrame:
     from boxpulse.plans import snapshots
-    return snapshots.refresh(_src(spark, root), as_of, "tick", snapshot_path(spark, root), rules)
+    return snapshots.refresh(_src(spark, root), as_of, "tick", snapshot_path(spark, root), rules,
+                             us_ranked=stored_live_subs(spark, root, rules.profile))
 
 
 def refresh_daily(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,

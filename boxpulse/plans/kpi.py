@@ -139,9 +139,10 @@ def period_rows(src: SourceSet, buckets, rules: KpiRules = KpiRules(),
 
 # -- live counts ------------------------------------------------------------------------------
 
-def us_live_rows(src: SourceSet, rules: ProfileRules = ProfileRules()) -> DataFrame:
-    ranked = us.live_subs_ranked(src.subscriptions, rules).groupBy("segment").agg(F.sum("value").alias("value"))
-    return _long(ranked, None, rules.market, ("segment",), "live_subscribers")
+def us_live_rows(src: SourceSet, rules: ProfileRules = ProfileRules(), ranked: DataFrame | None = None) -> DataFrame:
+    """US live subscribers, from their counts by segment and measure if those are ``ranked`` already."""
+    ranked = us.live_subs_ranked(src.subscriptions, rules) if ranked is None else ranked
+    return _long(ranked.groupBy("segment").agg(F.sum("value").alias("value")), None, rules.market, ("segment",), "live_subscribers")
 
 
 def esuk_live_rows(src: SourceSet, rules: LedgerRules = LedgerRules()) -> DataFrame:
@@ -155,12 +156,12 @@ def fr_live_rows(src: SourceSet, rules: LineRules = LineRules()) -> DataFrame:
     return _long(live, None, rules.market, rules.segment, "live_subscribers")
 
 
-def live_rows(src: SourceSet, rules: KpiRules = KpiRules(),
-              markets: tuple[str, ...] = ("us", "es", "uk", "fr")) -> DataFrame:
+def live_rows(src: SourceSet, rules: KpiRules = KpiRules(), markets: tuple[str, ...] = ("us", "es", "uk", "fr"),
+              us_ranked: DataFrame | None = None) -> DataFrame:
     """Live subscribers now per market and segment: ``market, segment, metric, measure, value``."""
     parts = []
     if "us" in markets:
-        parts.append(us_live_rows(src, rules.profile))
+        parts.append(us_live_rows(src, rules.profile, us_ranked))
     ledger = [m for m in markets if m in rules.ledger.markets]
     if ledger:
         lr = rules.ledger if tuple(ledger) == rules.ledger.markets else replace(rules.ledger, markets=tuple(ledger))
@@ -193,14 +194,17 @@ def fr_market_kpis(src: SourceSet, as_of: dt.datetime, rules: LineRules = LineRu
 
 def kpi_rows(src: SourceSet, as_of: dt.datetime, rules: KpiRules = KpiRules(),
              periods: tuple[str, ...] | None = None, markets: tuple[str, ...] = ("us", "es", "uk", "fr"),
-             metrics: tuple[str, ...] | None = None) -> DataFrame:
-    """KPI rows without the as_of column, for the chosen periods (``now`` = live counts), markets and metrics."""
+             metrics: tuple[str, ...] | None = None, us_ranked: DataFrame | None = None) -> DataFrame:
+    """KPI rows without the as_of column, for the chosen periods (``now`` = live counts), markets and metrics.
+
+    ``us_ranked`` are the counts of ``us.live_subs_ranked``, if they are known already.
+    """
     wanted = set(periods or ("now",) + PERIODS)
     labels = tuple(p for p in PERIODS if p in wanted)
     metrics = tuple(metrics or ("live_subscribers",) + PERIOD_METRICS)
     parts = []
     if "now" in wanted and "live_subscribers" in metrics:
-        parts.append(live_rows(src, rules, markets).select(F.lit("now").alias("period"), *LONG_COLUMNS))
+        parts.append(live_rows(src, rules, markets, us_ranked).select(F.lit("now").alias("period"), *LONG_COLUMNS))
     period_metrics = tuple(m for m in metrics if m in PERIOD_METRICS)
     if labels and period_metrics:
         parts.append(period_rows(src, Periods(as_of, labels=labels), rules, markets, period_metrics))

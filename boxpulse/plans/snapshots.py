@@ -58,16 +58,18 @@ def write_snapshot(kpi: DataFrame, path: str) -> DataFrame:
         return table.read(table.write(kpi))
 
 
-def refresh(src: SourceSet, as_of: dt.datetime, tier: str, path: str, rules: KpiRules = KpiRules()) -> DataFrame:
+def refresh(src: SourceSet, as_of: dt.datetime, tier: str, path: str, rules: KpiRules = KpiRules(),
+            us_ranked: DataFrame | None = None) -> DataFrame:
     """Recompute one tier's periods at ``as_of`` and replace them in the snapshot at ``path``.
 
-    Returns the refreshed rows as stored.  ``boot`` rewrites the whole snapshot.
+    Returns the refreshed rows as stored.  ``boot`` rewrites the whole snapshot.  ``us_ranked`` are the live US counts, if
+    they are known already (``boxpulse.plans.leaders``).
     """
     if tier not in TIERS:
         raise ValueError(f"unknown tier {tier}; one of {sorted(TIERS)}")
     periods = TIERS[tier]
     spark = src.spark
-    rows = kpi_rows(src, as_of, rules, periods=periods).withColumn("as_of", F.lit(as_of).cast("timestamp_ntz"))
+    rows = kpi_rows(src, as_of, rules, periods=periods, us_ranked=us_ranked).withColumn("as_of", F.lit(as_of).cast("timestamp_ntz"))
     return store_refresh(spark, rows, tier, path)
 
 

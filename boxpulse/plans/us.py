@@ -41,6 +41,33 @@ def _measure(type_col: Column, gift_type: int) -> Column:
     return F.when(type_col == F.lit(gift_type), F.lit("gift")).otherwise(F.lit("self"))
 
 
+def _leaders(subscriptions: DataFrame, rules: ProfileRules, carry: list[str]) -> DataFrame:
+    """``profile_id, r, g, a``: who leads a profile's billing recurring subscriptions, its live gifts, and all candidates."""
+    key = _ranking(rules, carry)
+    t = F.col("subscription_type")
+    cand = subscriptions.where(F.col("profile_id").isNotNull() & F.col("vertical_id").isNotNull()
+                               & _priority(rules).isNotNull())
+    recurring_pool = (t == rules.recurring_type) & F.col("billing_status").isin(*rules.billing_live)
+    gift_pool = (t == rules.gift_type) & F.col("gift_status").isin(*rules.gift_live)
+    return cand.groupBy("profile_id").agg(
+        F.min(F.when(recurring_pool, key)).alias("r"),
+        F.min(F.when(gift_pool, key)).alias("g"),
+        F.min(key).alias("a"),
+    )
+
+
+def leading_subscriptions(subscriptions: DataFrame, rules: ProfileRules = ProfileRules()) -> DataFrame:
+    """The subscriptions that lead a ranking of their profile, three at most; ``live_subs_ranked`` depends on no others.
+
+    The leaders of several tables together are the leaders of their leaders.
+    """
+    columns = subscriptions.columns
+    found = _leaders(subscriptions, rules, columns)
+    leaders = F.array(*[F.when(F.col(name).isNotNull(), F.struct(*[F.col(f"{name}.{c}").alias(c) for c in columns]))
+                        for name in ("r", "g", "a")])
+    return found.select(F.inline(F.array_distinct(F.array_compact(leaders))))
+
+
 def live_subs_ranked(subscriptions: DataFrame, rules: ProfileRules = ProfileRules()) -> DataFrame:
     """Live subscriptions counted the way the ranked profile query counts them.
 
@@ -53,18 +80,12 @@ def live_subs_ranked(subscriptions: DataFrame, rules: ProfileRules = ProfileRule
 
     Returns ``segment, measure, value`` (measure gift for gift subscriptions).
     """
-    carry = ["id", "subscription_type", "status", "vertical_id"]
-    key = _ranking(rules, carry)
-    t = F.col("subscription_type")
-    cand = subscriptions.where(F.col("profile_id").isNotNull() & F.col("vertical_id").isNotNull()
-                               & _priority(rules).isNotNull())
-    recurring_pool = (t == rules.recurring_type) & F.col("billing_status").isin(*rules.billing_live)
-    gift_pool = (t == rules.gift_type) & F.col("gift_status").isin(*rules.gift_live)
-    per_profile = cand.groupBy("profile_id").agg(
-        F.min(F.when(recurring_pool, key)).alias("r"),
-        F.min(F.when(gift_pool, key)).alias("g"),
-        F.min(key).alias("a"),
-    )
+    return _by_segment_measure(live_leaders(subscriptions, rules), rules)
+
+
+def live_leaders(subscriptions: DataFrame, rules: ProfileRules = ProfileRules()) -> DataFrame:
+    """``profile_id, vertical_id, subscription_type`` of the subscriptions that ``live_subs_ranked`` counts."""
+    per_profile = _leaders(subscriptions, rules, ["id", "subscription_type", "status", "vertical_id"])
 
     def pick(name: str, counts: Column) -> Column:
         return F.struct(F.col(f"{name}.vertical_id").alias("vertical_id"),
@@ -77,17 +98,25 @@ def live_subs_ranked(subscriptions: DataFrame, rules: ProfileRules = ProfileRule
 
     other_live = ((F.col("a.subscription_type") == F.lit(rules.other_type))
                   & (F.col("a.status") == F.lit(rules.live_status)))
-    counted = (per_profile
-               .select(F.inline(F.array(pick("r", not_dead("r")), pick("g", not_dead("g")), pick("a", other_live))))
-               .where("counts"))
-    return _by_segment_measure(counted, rules)
+    return (per_profile
+            .select("profile_id", F.inline(F.array(pick("r", not_dead("r")), pick("g", not_dead("g")), pick("a", other_live))))
+            .where("counts").drop("counts"))
 
 
 def _by_segment_measure(rows: DataFrame, rules: ProfileRules) -> DataFrame:
-    seg = label("vertical_id", rules.verticals)
-    rows = rows.select(seg.alias("segment"), _measure(F.col("subscription_type"), rules.gift_type).alias("measure"))
+    return sum_by_segment_measure(segment_and_measure(rows, rules), rules)
+
+
+def segment_and_measure(rows: DataFrame, rules: ProfileRules, *columns: Column) -> DataFrame:
+    """``segment, measure`` of subscriptions, and further ``columns``, without those that no segment counts."""
+    return rows.select(*columns, label("vertical_id", rules.verticals).alias("segment"), _measure(
+        F.col("subscription_type"), rules.gift_type).alias("measure")).where(F.col("segment").isNotNull())
+
+
+def sum_by_segment_measure(rows: DataFrame, rules: ProfileRules, weight: str | None = None) -> DataFrame:
+    """``segment, measure, value``: rows, or the sum of ``weight``, for every segment and measure."""
     spine = key_spine(rows.sparkSession, {"segment": _segments(rules), "measure": MEASURES})
-    return tally(rows.where(F.col("segment").isNotNull()), ["segment", "measure"], spine)
+    return tally(rows, ["segment", "measure"], spine, weight=weight)
 
 
 def live_condition(rules: ProfileRules = ProfileRules()) -> Column:

@@ -91,6 +91,11 @@ class CheckedFiles:
         single = fresh and fresh[0].endswith(location.split(":")[-1])
         return Listing(table, files, fresh, None if single else location)
 
+    def lost(self, listing: Listing) -> bool:
+        """Whether a file dealt with earlier has gone or changed, so that results from its rows no longer hold."""
+        known = self.log.read(wanted=lambda p: p["table"] == listing.table)
+        return not known.join(listing.files, ["file", "length", "modified"], "left_anti").isEmpty()
+
     def remember(self, listing: Listing, rows: DataFrame | None = None) -> DataFrame:
         """Note the listed files as dealt with, with their ``rows(file, rows)`` (default: none), and return them."""
         files = listing.files
