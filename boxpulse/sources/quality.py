@@ -1,8 +1,9 @@
 """Data quality of the source tables: row counts, validation with a quarantine, de-duplication.
 
-Validation rules are columns (a row fails a rule when its predicate is true),
-all evaluated on one read of the table; key and reference rules join it with
-aggregated keys, so no rule gathers a whole table or group in one task.
+Rules on a row's own columns are predicates (true for a row that fails), all
+evaluated on one read of the table.  Key and reference rules count the keys
+alone and then look up the rows of those that fail, so sound rows stay where
+they are read and no rule gathers a whole table or group in one task.
 """
 
 from __future__ import annotations
@@ -46,6 +47,9 @@ REFERENCES = [
     ("fr_history", ["line_id"], "fr_lines", ["line_id"]),
 ]
 
+# A set of keys is looked up by marks at their hashes: 64 in each of 2 ** MARK_BITS rows at most, which fit in every task.
+MARK_BITS = 18
+
 
 def _lower_in(col: str, values) -> Column:
     return F.lower(F.col(col)).isin(*values)
@@ -114,26 +118,58 @@ def _failures(table: str, rows: DataFrame, columns: list[str], rule: Column) ->
     return rows.select(F.lit(table).alias("table"), rule.alias("rule"), F.to_json(F.struct(*columns)).alias("row"))
 
 
+def _times_stored(src: SourceSet, table: str, tables) -> DataFrame:
+    """How often ``table`` stores each key found in it or in the rows of ``tables`` that refer to it: 0 if it lacks it."""
+    keys, _ = KEYS[table]
+    found = [src.table(table).select(*keys, F.lit(1).alias("_stored"))]
+    found += [src.table(user).select(*[F.col(c).alias(k) for c, k in zip(columns, other_keys)], F.lit(0).alias("_stored"))
+              for user, columns, other, other_keys in REFERENCES if other == table and user in tables]
+    return (reduce(DataFrame.unionByName, found).where(reduce(Column.__and__, [F.col(k).isNotNull() for k in keys]))
+            .groupBy(*keys).agg(F.sum("_stored").alias("_stored")))
+
+
+def _rows_with(rows: DataFrame, columns: list[str], keys: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``columns`` hold one of ``keys``, which are distinct and have the same names and types.
+
+    Each key sets a mark at its hash.  Rows without a mark at theirs are dropped where they are read, so the join
+    shuffles little more than the rows it returns.  Many millions of keys fill the marks; then it shuffles more rows.
+    """
+    def hashed(df: DataFrame) -> DataFrame:
+        code = F.xxhash64(*columns)
+        return df.withColumns({"_at": F.shiftright(code, 64 - MARK_BITS), "_mark": F.call_function(
+            "shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(F.lit(63)).cast("int"))})
+    marks = hashed(keys).groupBy("_at").agg(F.bit_or("_mark").alias("_marks"))
+    marked = hashed(rows).join(F.broadcast(marks), "_at").where(F.col("_marks").bitwiseAND(F.col("_mark")) != 0)
+    # an inner join: Spark would move a semi join below the one with the marks
+    return marked.join(keys, columns).select(*rows.columns)
+
+
 def validate(src: SourceSet, as_of: dt.datetime, tables=SOURCE_TABLES, future_grace_days: int = 1) -> Validation:
     """Check every row against key, code, time and reference rules.
 
-    A row is judged by all rules of its table at once and stands in the quarantine once for each that it breaks.  Rows
-    that share a unique key are all set aside, as none is known to be right; of exact copies, all but one are.
+    A row stands in the quarantine once for each rule that it breaks.  Rows that share a unique key are all set aside, as
+    none is known to be right; of exact copies, all but one are.
     """
     limit = as_of + dt.timedelta(days=future_grace_days)
     references = {table: reference for table, *reference in REFERENCES}
+    referred = {references[table][1] for table in tables if table in references}
+    stored = {table: _times_stored(src, table, tables) for table, (_, unique) in KEYS.items()
+              if table in referred or unique and table in tables}
     parts, seen = [], []
     for table in tables:
-        df = rows = src.table(table)
+        df = src.table(table)
         keys, unique = KEYS[table]
         checks = [("missing_key", reduce(Column.__or__, [F.col(k).isNull() for k in keys])), *code_rules().get(table, [])]
         if table in TIME_COLUMNS:
             time = F.col(TIME_COLUMNS[table][0])
             checks += [("missing_time", time.isNull()), ("future_time", time > F.lit(limit))]
+        broken = F.array_compact(F.array(*[F.when(failing, F.lit(rule)) for rule, failing in checks]))
+        parts.append(_failures(table, df, df.columns, F.explode(broken)))
+        seen += [(table, rule) for rule, _ in checks]
         if unique:
-            repeated = df.groupBy(*keys).agg((F.count("*") > 1).alias("_repeated")).where("_repeated")
-            rows = rows.join(repeated, keys, "left")
-            checks.append(("repeated_key", F.col("_repeated")))
+            repeated = stored[table].where("_stored > 1").select(*keys)
+            parts.append(_failures(table, _rows_with(df, keys, repeated), df.columns, F.lit("repeated_key")))
+            seen.append((table, "repeated_key"))
         else:
             copies = df.groupBy(*df.columns).agg(F.count("*").alias("_copies")).where("_copies > 1")
             parts.append(_failures(table, copies.withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col("_copies")))),
@@ -141,13 +177,9 @@ def validate(src: SourceSet, as_of: dt.datetime, tables=SOURCE_TABLES, future_gr
             seen.append((table, "repeated_row"))
         if table in references:
             columns, other, other_keys = references[table]
-            known = src.table(other).select(*[F.col(k).alias(c) for k, c in zip(other_keys, columns)]).distinct()
-            rows = rows.join(known.withColumn("_known", F.lit(True)), columns, "left")
-            checks.append((f"unknown_{other}", F.col("_known").isNull() & reduce(
-                Column.__and__, [F.col(c).isNotNull() for c in columns])))
-        broken = F.array_compact(F.array(*[F.when(failing, F.lit(rule)) for rule, failing in checks]))
-        parts.append(_failures(table, rows, df.columns, F.explode(broken)))
-        seen += [(table, rule) for rule, _ in checks]
+            unknown = stored[other].where("_stored = 0").select(*[F.col(k).alias(c) for k, c in zip(other_keys, columns)])
+            parts.append(_failures(table, _rows_with(df, columns, unknown), df.columns, F.lit(f"unknown_{other}")))
+            seen.append((table, f"unknown_{other}"))
     return Validation(reduce(DataFrame.unionByName, parts), seen)
 
 

@@ -37,3 +37,36 @@ def test_each_broken_rule_sets_the_row_aside(spark):
     summary = {(r["table"], r["rule"]): r["failed"] for r in found.summary().collect()}
     assert summary["invitations", "repeated_row"] == 2 and summary["invitations", "missing_email"] == 0
     assert sum(summary.values()) == len(rows)
+
+
+def _shuffled(node, column: str) -> int:
+    """Rows that the exchanges at and below ``node`` of an executed plan wrote with ``column``."""
+    metrics, names = node.metrics(), [node.output().apply(i).name() for i in range(node.output().size())]
+    own = metrics.apply("shuffleRecordsWritten").value() if metrics.contains("shuffleRecordsWritten") and column in names else 0
+    return own + sum(_shuffled(node.children().apply(i), column) for i in range(node.children().size()))
+
+
+def test_only_rows_that_fail_are_shuffled_whole(spark):
+    item = {"market": "es", "store_id": 1, "product_type": "simple", "price": 1, "sku": "SKU-1"}
+    src = SourceSet.from_frames(spark, {
+        "shop_orders": table(spark, "shop_orders", [
+            {"order_id": i, "market": "es", "status": "complete", "created_at": DAY} for i in range(500)]),
+        "shop_items": table(spark, "shop_items", [{"item_id": i, "order_id": i // 4, **item} for i in range(2000)] + [
+            {"item_id": 7, "order_id": 3, **item}, {"item_id": 7, "order_id": None, **item},
+            {"item_id": None, "order_id": 900, **item}, {"item_id": 3000, "order_id": 901, **item},
+            {"item_id": 3001, "order_id": 901, **item}, {"item_id": 3002, "order_id": 1, **item, "market": "uk"}])})
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = validate(src, AS_OF, ["shop_items"]).quarantine
+        rows = Counter((r["rule"], json.loads(r["row"]).get("item_id")) for r in found.collect())
+        shuffled = _shuffled(found._jdf.queryExecution().executedPlan(), "sku")
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert rows == Counter({("repeated_key", 7): 3, ("missing_key", None): 1, ("unknown_shop_orders", None): 1,
+                            ("unknown_shop_orders", 3000): 1, ("unknown_shop_orders", 3001): 1,
+                            ("unknown_shop_orders", 3002): 1})
+    assert shuffled < 20
